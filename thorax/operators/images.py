@@ -250,3 +250,40 @@ def channel_histogram(images: DataFrame, image: str = "image") -> DataFrame:
     ship_package(images.sparkSession)
     partial = images.select(F.col(f"{image}.data").alias("data")).mapInPandas(_partial_histograms, HIST_TYPE)
     return partial.groupBy("channel", "bin").agg(F.sum("n").cast("long").alias("n"))
+
+
+def _preprocess(px: np.ndarray, angle: int | None, scale: float | None, fy: float, fx: float, size: int | None,
+                morphology: str) -> np.ndarray:
+    out = px
+    if angle is not None and not pd.isna(angle):
+        out = imaging.rotate(out, float(angle))
+    if scale is not None and not pd.isna(scale):
+        out = _zoom(out, float(scale), float(fy), float(fx))
+    if size is None:
+        return out
+    if morphology == "before":
+        out = imaging.morphology_channels(out, 5)
+        out = _fit(out, size)
+        return imaging.center_crop(out, size, "prepare")
+    out = _fit(out, size)
+    out = imaging.center_crop(out, size, "prepare")
+    return imaging.morphology_channels(out, 1)
+
+
+def preprocess_images(df: DataFrame, size: int | None = 320, morphology: str = "after", augment: bool = False,
+                      seed: int = 42, key: str = "file_id", image: str = "image") -> DataFrame:
+    """The preparation chain in one Arrow pass: optional random rotation and
+    zoom, then either morphology (5 iterations), aspect fit and centre crop
+    (``morphology='before'``) or fit, crop and morphology (1 iteration,
+    ``'after'``). With ``size=None`` only the augmentation runs."""
+    if morphology not in ("before", "after"):
+        raise ValueError(f"unknown morphology placement {morphology!r}")
+    if augment:
+        df = (df.withColumn("angle", rotation_angle(key, seed))
+              .withColumn("zoom", F.lit(0.8) + F.lit(0.2) * seeded_uniform_at(key, "zoom", seed, 0)))
+    else:
+        df = df.withColumn("angle", F.lit(None).cast("int")).withColumn("zoom", F.lit(None).cast("double"))
+    kernel = functools.partial(_preprocess, size=size, morphology=morphology)
+    return _apply(df, kernel, [F.col("angle"), F.col("zoom").alias("scale"),
+                               seeded_uniform_at(key, "zoom", seed, 1).alias("fy"),
+                               seeded_uniform_at(key, "zoom", seed, 2).alias("fx")], image=image)

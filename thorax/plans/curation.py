@@ -156,3 +156,109 @@ def balanced_split_by_source(spark: SparkSession, root: str, seed: int = 42) ->
     split = S.stratified_split(rows, 0.8, seed)
     return split.groupBy("split", "source").agg(
         F.count_if(F.col("y") == 1).alias("positives"), F.count_if(F.col("y") == 0).alias("negatives"))
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) for the jobs above.
+
+LABELLED_SCANS = """
+labelled AS (
+    SELECT * FROM (
+        SELECT *, CASE lower(trim(class)) WHEN 'positive' THEN 1 WHEN 'negative' THEN 0 END AS y FROM scans
+    ) WHERE y IS NOT NULL
+)"""
+
+PROJECT_MANIFEST_SQL = "SELECT scan_id, filename, class, source FROM scans"
+
+FILTER_SOURCES_SQL = """
+SELECT scan_id, list_name, patient_id, filename, class, source FROM scans WHERE source IN ('openxr', 'ricbank')"""
+
+SELECT_STRATUM_SQL = """
+SELECT scan_id, list_name, filename, class, source FROM scans WHERE lower(trim(class)) = 'positive'"""
+
+ENCODE_LABELS_SQL = f"""
+WITH {LABELLED_SCANS}
+SELECT scan_id, y, CASE y WHEN 1 THEN 'positive' ELSE 'negative' END AS class_name
+FROM labelled WHERE list_name IN ('pool', 'valid')"""
+
+RESOLVE_PATHS_SQL = "SELECT scan_id, filename, '/mnt/cxr/' || list_name || '/' || filename AS path FROM scans"
+
+AUGMENT_MANIFEST_SQL = """
+SELECT scan_id, false AS augmented, patient_id, filename, class, source FROM scans WHERE list_name = 'pool'
+UNION ALL
+SELECT scan_id, true AS augmented, patient_id, 'aug_' || filename, class, source FROM scans WHERE list_name = 'pool'"""
+
+CONCAT_MANIFESTS_SQL = "SELECT scan_id, list_name, patient_id, filename, class, source FROM scans"
+
+UNION_SELECTIONS_SQL = f"""
+WITH {LABELLED_SCANS}
+SELECT scan_id, filename, class, source FROM scans WHERE scan_id IN (
+    SELECT scan_id FROM labelled WHERE y = 1 AND source = 'openxr'
+    UNION SELECT scan_id FROM labelled WHERE y = 0 AND list_name = 'valid')"""
+
+CLASS_COUNTS_SQL = """
+SELECT list_name,
+       count(*) FILTER (WHERE lower(trim(class)) = 'positive') AS positives,
+       count(*) FILTER (WHERE lower(trim(class)) = 'negative') AS negatives,
+       count(*) FILTER (WHERE class IS NULL OR lower(trim(class)) NOT IN ('positive', 'negative')) AS other,
+       count(*) AS total
+FROM scans GROUP BY list_name"""
+
+BALANCE_REPORT_SQL = f"""
+WITH {LABELLED_SCANS}
+SELECT list_name, count(*) AS total, count(*) FILTER (WHERE y = 1) AS positives,
+       count(*) FILTER (WHERE y = 0) AS negatives,
+       (count(*) FILTER (WHERE y = 1))::DOUBLE / count(*) AS pos_share,
+       (count(*) FILTER (WHERE y = 0))::DOUBLE / count(*) AS neg_share,
+       count(*) FILTER (WHERE y = 1) = count(*) FILTER (WHERE y = 0) AS balanced
+FROM labelled GROUP BY list_name"""
+
+SOURCE_BREAKDOWN_SQL = f"""
+WITH {LABELLED_SCANS},
+domain AS (SELECT DISTINCT source FROM labelled WHERE list_name = 'pool'),
+counts AS (SELECT source, count(*) FILTER (WHERE y = 1) AS p, count(*) FILTER (WHERE y = 0) AS n
+           FROM labelled WHERE list_name = 'valid' GROUP BY source),
+rows AS (SELECT d.source, coalesce(c.p, 0) AS p, coalesce(c.n, 0) AS n
+         FROM domain d LEFT JOIN counts c ON d.source IS NOT DISTINCT FROM c.source)
+SELECT source, false AS is_total, p::BIGINT AS positives, n::BIGINT AS negatives FROM rows
+UNION ALL
+SELECT NULL, true, coalesce(sum(p), 0)::BIGINT, coalesce(sum(n), 0)::BIGINT FROM rows"""
+
+VALUE_COUNTS_SQL = """
+WITH c AS (SELECT source::VARCHAR AS value, count(*) AS n FROM scans GROUP BY source)
+SELECT value, n, n::DOUBLE / sum(n) OVER () AS share,
+       row_number() OVER (ORDER BY n DESC, value ASC NULLS LAST)::INTEGER AS rank
+FROM c"""
+
+DISTINCT_SOURCES_SQL = """
+WITH f AS (SELECT source, min(scan_id) AS first_scan_id FROM scans WHERE list_name = 'pool' GROUP BY source)
+SELECT source, first_scan_id, row_number() OVER (ORDER BY first_scan_id)::INTEGER AS "order" FROM f"""
+
+SPLIT_DISTRIBUTION_SQL = f"""
+WITH {LABELLED_SCANS},
+grid AS (SELECT s.list_name AS split, c.y FROM (SELECT DISTINCT list_name FROM scans) s,
+         (SELECT 0 AS y UNION ALL SELECT 1) c)
+SELECT g.split, g.y, count(l.scan_id) AS n
+FROM grid g LEFT JOIN labelled l ON l.list_name = g.split AND l.y = g.y
+GROUP BY g.split, g.y"""
+
+DUPLICATE_SCAN_LINES_SQL = """
+SELECT list_name, filename, count(*) AS n_lines, min(scan_id) AS first_scan_id,
+       count(DISTINCT coalesce('v' || patient_id, 'n') || chr(1) || coalesce('v' || class, 'n') || chr(1)
+             || coalesce('v' || source, 'n')) > 1 AS conflicting
+FROM scans GROUP BY list_name, filename HAVING count(*) > 1"""
+
+PATIENT_LIST_LEAKAGE_SQL = """
+SELECT patient_id, list_sort(list(DISTINCT list_name)) AS lists, count(*) AS n_scans,
+       count(DISTINCT filename) AS n_files
+FROM scans WHERE patient_id IS NOT NULL GROUP BY patient_id HAVING count(DISTINCT list_name) >= 2"""
+
+BALANCE_HEAD_SQL = f"""
+WITH {LABELLED_SCANS},
+pool AS (SELECT * FROM labelled WHERE list_name = 'pool'),
+m AS (SELECT least(count(*) FILTER (WHERE y = 1), count(*) FILTER (WHERE y = 0)) AS m FROM pool),
+ranked AS (SELECT scan_id, filename, y, row_number() OVER (PARTITION BY y ORDER BY scan_id) AS pos FROM pool)
+SELECT scan_id, filename, y FROM ranked, m WHERE pos <= m.m"""
+
+TAKE_FIRST_SQL = """
+SELECT scan_id, (row_number() OVER (ORDER BY scan_id) - 1) AS position
+FROM scans WHERE list_name = 'valid' ORDER BY scan_id LIMIT 20"""
