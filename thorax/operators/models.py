@@ -207,21 +207,24 @@ class TrainState:
 
 def _epoch_stats(data: DataFrame, model: LinearModel, dim: int, x: str = "x") -> dict:
     """One aggregation job: gradient sums over training rows and loss and
-    accuracy of both splits, at the given weights."""
+    accuracy of both splits, at the given weights. Per-row terms (logits,
+    probabilities, residual) are projected once, then summed."""
     z0, z1 = model.logits(x)
     s0, s1 = softmax2(z0, z1)
     y = F.col("y")
-    p_true = F.when(y == 1, s1).otherwise(s0)
-    loss = -F.log(F.greatest(p_true, F.lit(1e-300)))
-    correct = (F.when(s1 > s0, 1).otherwise(0) == y).cast("double")
-    residual = s1 - y.cast("double")
+    rows = data.select(x, "y", "train", s0.alias("s0"), s1.alias("s1"))
+    p_true = F.when(y == 1, F.col("s1")).otherwise(F.col("s0"))
+    terms = rows.select(
+        x, "train", (-F.log(F.greatest(p_true, F.lit(1e-300)))).alias("loss"),
+        (F.when(F.col("s1") > F.col("s0"), 1).otherwise(0) == y).cast("double").alias("correct"),
+        (F.col("s1") - y.cast("double")).alias("r"))
     tr = F.col("train")
-    aggs = [F.count_if(tr).alias("n_tr"), F.sum(F.when(tr, loss)).alias("loss_tr"),
-            F.sum(F.when(tr, correct)).alias("acc_tr"), F.count_if(~tr).alias("n_te"),
-            F.sum(F.when(~tr, loss)).alias("loss_te"), F.sum(F.when(~tr, correct)).alias("acc_te"),
-            F.sum(F.when(tr, residual)).alias("g_b")]
-    aggs += [F.sum(F.when(tr, residual * F.col(x)[j])).alias(f"g{j}") for j in range(dim)]
-    return data.agg(*aggs).first().asDict()
+    aggs = [F.count_if(tr).alias("n_tr"), F.sum(F.when(tr, F.col("loss"))).alias("loss_tr"),
+            F.sum(F.when(tr, F.col("correct"))).alias("acc_tr"), F.count_if(~tr).alias("n_te"),
+            F.sum(F.when(~tr, F.col("loss"))).alias("loss_te"), F.sum(F.when(~tr, F.col("correct"))).alias("acc_te"),
+            F.sum(F.when(tr, F.col("r"))).alias("g_b")]
+    aggs += [F.sum(F.when(tr, F.col("r") * F.col(x)[j])).alias(f"g{j}") for j in range(dim)]
+    return terms.agg(*aggs).first().asDict()
 
 
 def train_softmax(data: DataFrame, epochs: int, lr: float, patience: int | None, dim: int = 32,

@@ -178,3 +178,95 @@ def write_by_class(spark: SparkSession, root: str, out_dir: str | None = None) -
         "split", F.explode(F.array(F.lit("negative"), F.lit("positive"))).alias("class"))
     return grid.join(counts, ["split", "class"], "left").select("split", "class",
                                                                 F.coalesce("n", F.lit(0)).cast("long").alias("n"))
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) for the jobs above.
+
+LIST_IMAGE_FILES_SQL = """
+WITH f AS (SELECT path, substr(path, length('/mnt/cxr/raw/lakeview/') + 1) AS filename, length,
+                  modification_time FROM scan_files WHERE starts_with(path, '/mnt/cxr/raw/lakeview/'))
+SELECT path, filename, length, modification_time FROM f
+WHERE filename <> '' AND NOT contains(filename, '/') AND ends_with(filename, '.png')"""
+
+READ_CLASS_FOLDERS_SQL = """
+WITH p AS (SELECT path, regexp_extract(path, '^/mnt/cxr/sorted/([^/]+)/([^/]+)/([^/]+)$', 1) AS split,
+                  regexp_extract(path, '^/mnt/cxr/sorted/([^/]+)/([^/]+)/([^/]+)$', 2) AS class,
+                  regexp_extract(path, '^/mnt/cxr/sorted/([^/]+)/([^/]+)/([^/]+)$', 3) AS filename
+           FROM scan_files WHERE regexp_matches(path, '^/mnt/cxr/sorted/[^/]+/[^/]+/[^/]+$') AND ends_with(path, '.png')),
+c AS (SELECT split, class, (dense_rank() OVER (PARTITION BY split ORDER BY class) - 1)::INTEGER AS label
+      FROM (SELECT DISTINCT split, class FROM p))
+SELECT p.path, p.split, p.class, c.label, p.filename FROM p JOIN c USING (split, class)"""
+
+LABEL_BY_CATEGORY_SQL = """
+SELECT path, regexp_extract(path, '^/mnt/cxr/sorted/[^/]+/([^/]+)/[^/]+$', 1) AS category,
+       (regexp_extract(path, '^/mnt/cxr/sorted/[^/]+/([^/]+)/[^/]+$', 1) = 'positive')::INTEGER AS y
+FROM scan_files WHERE regexp_matches(path, '^/mnt/cxr/sorted/[^/]+/[^/]+/[^/]+$')"""
+
+DERIVE_OUTPUT_PATHS_SQL = """
+SELECT file_id, regexp_extract(path, '[^/]*$') AS filename,
+       regexp_extract(path, '^(.*)/[^/]*$', 1) || '_reduced' AS cache_dir,
+       regexp_extract(path, '^(.*)/[^/]*$', 1) || '_reduced/' || regexp_extract(path, '[^/]*$') AS cache_path
+FROM scan_files"""
+
+NUMBERED_MANIFEST_SQL = """
+WITH ids AS (SELECT unnest(generate_series(1, (SELECT count(*) FROM scans WHERE list_name = 'competition'))) AS row_id)
+SELECT row_id, row_id || '.png' AS filename, '/mnt/cxr/competition/' || row_id || '.png' AS path,
+       NULL::VARCHAR AS class
+FROM ids"""
+
+INGEST_MANIFEST_LINES_SQL = """
+WITH t AS (SELECT line_id, list_file, line_no, regexp_replace(line, '\\r$', '') AS text FROM manifest_lines),
+p AS (SELECT *, string_split(text, ' ') AS parts FROM t),
+s AS (SELECT *, CASE WHEN regexp_matches(text, '^\\s*$') THEN 'empty'
+                     WHEN len(parts) <> 4 OR len(list_filter(parts, lambda x: x = '')) > 0 THEN 'field_count'
+                     WHEN parts[3] NOT IN ('positive', 'negative') THEN 'bad_class'
+                     ELSE 'ok' END AS status FROM p)
+SELECT line_id, list_file, line_no,
+       CASE WHEN status = 'ok' THEN parts[1] END AS patient_id, CASE WHEN status = 'ok' THEN parts[2] END AS filename,
+       CASE WHEN status = 'ok' THEN parts[3] END AS class, CASE WHEN status = 'ok' THEN parts[4] END AS source,
+       CASE WHEN status = 'ok' THEN (parts[3] = 'positive')::INTEGER END AS y, status
+FROM s"""
+
+INGEST_RUN_LOGS_SQL = """
+WITH m AS (
+    SELECT run, line_no, regexp_extract(line, '{pattern}',
+        ['ts', 'epoch', 'train_loss', 'train_acc', 'test_loss', 'test_acc', 'train_time', 'test_time']) AS g
+    FROM run_logs WHERE regexp_matches(line, '{pattern}')
+),
+last AS (SELECT run, (g.epoch)::INTEGER AS epoch, arg_max(g, line_no) AS g FROM m GROUP BY run, (g.epoch)::INTEGER)
+SELECT run, epoch, (g.ts)::TIMESTAMP AS ts, (g.train_loss)::DOUBLE AS train_loss, (g.train_acc)::DOUBLE AS train_acc,
+       (g.train_time)::DOUBLE AS train_time, (g.test_loss)::DOUBLE AS test_loss, (g.test_acc)::DOUBLE AS test_acc,
+       (g.test_time)::DOUBLE AS test_time
+FROM last""".replace("{pattern}", L.SUMMARY.replace("'", "''"))
+
+WRITE_MANIFEST_SQL = """
+SELECT list_name AS split, row_number() OVER (PARTITION BY list_name ORDER BY scan_id) AS line_no,
+       concat_ws(' ', coalesce(patient_id, ''), coalesce(filename, ''), coalesce(class, ''), coalesce(source, ''))
+           AS line
+FROM scans"""
+
+WRITE_PREDICTION_FILES_SQL = """
+WITH eff AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY run, tag, scan_id ORDER BY written_at DESC, pred_id DESC) AS rn
+        FROM predictions) WHERE rn = 1
+)
+SELECT run, tag, count(*) AS n, string_agg(y_pred::VARCHAR, chr(10) ORDER BY scan_id) AS text
+FROM eff WHERE y_pred IN (0, 1) GROUP BY run, tag"""
+
+WRITE_HISTORY_FILES_SQL = """
+SELECT run, count(*) AS n_epochs, min(epoch) AS first_epoch, max(epoch) AS last_epoch
+FROM (SELECT DISTINCT * FROM epoch_history) GROUP BY run"""
+
+WRITE_BY_CLASS_SQL = """
+WITH lab AS (
+    SELECT * FROM (SELECT list_name, filename,
+                          CASE lower(trim(class)) WHEN 'positive' THEN 'positive' WHEN 'negative' THEN 'negative' END AS cls
+                   FROM scans) WHERE cls IS NOT NULL
+),
+names AS (SELECT DISTINCT regexp_extract(path, '[^/]*$') AS filename FROM scan_files),
+placed AS (SELECT DISTINCT list_name AS split, cls AS class, filename FROM lab WHERE filename IN (SELECT filename FROM names)),
+counts AS (SELECT split, class, count(DISTINCT filename) AS n FROM placed GROUP BY split, class),
+grid AS (SELECT s.split, c.class FROM (SELECT DISTINCT list_name AS split FROM lab) s,
+         (SELECT 'negative' AS class UNION ALL SELECT 'positive') c)
+SELECT g.split, g.class, coalesce(c.n, 0)::BIGINT AS n FROM grid g LEFT JOIN counts c USING (split, class)"""

@@ -15,7 +15,7 @@ from thorax.functions.dedupe import latest_features
 from thorax.functions.labels import labelled, scan_labels
 from thorax.operators import metrics as E
 from thorax.operators import models as MD
-from thorax.session import new_work_dir, shared_dir
+from thorax.session import new_work_dir, read_small_text, shared_dir, write_small_text
 from thorax.tables import read_table
 
 
@@ -158,18 +158,12 @@ def train_and_monitor(spark: SparkSession, root: str, run: str = "softmax-featur
             .select(F.col("embedding").cast("array<double>").alias("x"), "y",
                     (F.col("list_name") == "pool").alias("train"))
             .persist())
-    state_path = f"{out_dir}/state"
-    state = None
-    try:
-        found = spark.read.text(state_path).collect()
-        if found:
-            state = _state_from_json(found[0][0])
-    except Exception:
-        state = None
+    state_path = f"{out_dir}/state.json"
+    saved = read_small_text(state_path)
+    state = _state_from_json(saved) if saved else None
 
     def checkpoint(s: MD.TrainState) -> None:
-        spark.createDataFrame([(_state_to_json(s),)], "value string").coalesce(1).write.mode(
-            "overwrite").text(state_path)
+        write_small_text(state_path, _state_to_json(s))
 
     try:
         state = MD.train_softmax(data, epochs, lr, patience, state=state, on_epoch=checkpoint)
@@ -242,3 +236,64 @@ def extract_image_features(spark: SparkSession, root: str, make_network=None, ba
     images = _images(spark, root)
     return images.select("file_id", features(F.col("image.height"), F.col("image.width"),
                                              F.col("image.data")).alias("embedding"))
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) for the jobs above.
+
+LATEST_FEATURES = """
+feats AS (
+    SELECT scan_id, embedding FROM (
+        SELECT *, row_number() OVER (PARTITION BY scan_id ORDER BY extracted_at DESC, feature_id DESC) AS rn
+        FROM features) WHERE rn = 1 AND embedding IS NOT NULL AND len(embedding) = 32
+)"""
+
+SCORE_TABLE_SQL = f"""
+WITH {LATEST_FEATURES},
+w AS (SELECT class_index, any_value(weights) AS weights, any_value(bias) AS bias FROM model_weights
+      WHERE model = 'linear-head-a' GROUP BY class_index),
+z AS (SELECT f.scan_id,
+             (SELECT bias FROM w WHERE class_index = 0) + list_inner_product(f.embedding::DOUBLE[],
+                 (SELECT weights FROM w WHERE class_index = 0)) AS z0,
+             (SELECT bias FROM w WHERE class_index = 1) + list_inner_product(f.embedding::DOUBLE[],
+                 (SELECT weights FROM w WHERE class_index = 1)) AS z1
+      FROM feats f),
+s AS (SELECT scan_id, exp(z0 - greatest(z0, z1)) / (exp(z0 - greatest(z0, z1)) + exp(z1 - greatest(z0, z1))) AS s0,
+             exp(z1 - greatest(z0, z1)) / (exp(z0 - greatest(z0, z1)) + exp(z1 - greatest(z0, z1))) AS s1 FROM z)
+SELECT scan_id, [s0, s1] AS scores, CASE WHEN s1 > s0 THEN 1 ELSE 0 END AS y_pred,
+       CASE WHEN s1 > s0 THEN s1 ELSE s0 END AS p FROM s"""
+
+CLASS_PARAMS = f"""{LATEST_FEATURES},
+labels AS (
+    SELECT scan_id, list_name, y FROM (
+        SELECT scan_id, list_name,
+               CASE lower(trim(class)) WHEN 'positive' THEN 1 WHEN 'negative' THEN 0 END AS y FROM scans
+    ) WHERE y IS NOT NULL
+),
+pts AS (SELECT f.scan_id, f.embedding[1]::DOUBLE AS x, f.embedding[2]::DOUBLE AS yc FROM feats f)"""
+
+CLASS_ELLIPSES_SQL = f"""
+WITH {CLASS_PARAMS},
+p AS (SELECT l.y, count(*) AS n, avg(x) AS cx, avg(yc) AS cy, var_samp(x) AS a, var_samp(yc) AS c,
+             covar_samp(x, yc) AS b FROM pts JOIN labels l USING (scan_id) GROUP BY l.y),
+e AS (SELECT *, (a + c) / 2 + sqrt(pow((a - c) / 2, 2) + b * b) AS l1,
+             greatest((a + c) / 2 - sqrt(pow((a - c) / 2, 2) + b * b), 0) AS l2,
+             degrees(atan2(2 * b, a - c) / 2) AS angle_deg FROM p)
+SELECT y, k, cx, cy, 2 * k * sqrt(l1) AS axis_major, 2 * k * sqrt(l2) AS axis_minor, angle_deg, n
+FROM e, (SELECT unnest([1, 2, 3]) AS k)"""
+
+ASSIGN_BY_DENSITY_SQL = f"""
+WITH {CLASS_PARAMS},
+p AS (SELECT l.y, avg(x) AS mx, avg(yc) AS my, var_samp(x) AS a, var_samp(yc) AS c, covar_samp(x, yc) AS b
+      FROM pts JOIN labels l USING (scan_id) WHERE l.list_name = 'pool' GROUP BY l.y),
+d AS (SELECT pts.scan_id, pts.x, pts.yc, p.y AS cls,
+             CASE WHEN p.a * p.c - p.b * p.b > 0 THEN
+                 exp(-0.5 * ((pts.x - p.mx) * (pts.x - p.mx) * p.c - 2 * p.b * (pts.x - p.mx) * (pts.yc - p.my)
+                             + (pts.yc - p.my) * (pts.yc - p.my) * p.a) / (p.a * p.c - p.b * p.b))
+                 / (2 * pi() * sqrt(p.a * p.c - p.b * p.b)) ELSE 0 END AS density
+      FROM pts, p),
+best AS (SELECT scan_id, any_value(x) AS x, any_value(yc) AS y, max(density) AS density FROM d GROUP BY scan_id)
+SELECT b.scan_id, b.x, b.y,
+       CASE WHEN b.density > 0 THEN (SELECT min(d.cls) FROM d WHERE d.scan_id = b.scan_id AND d.density = b.density) + 1
+            ELSE 0 END::INTEGER AS cls,
+       CASE WHEN b.density > 0 THEN b.density ELSE 0 END AS density
+FROM best b"""

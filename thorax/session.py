@@ -101,3 +101,31 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, base))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def _filesystem(uri: str):
+    import pyarrow.fs as pafs
+    if is_local_fs(uri):
+        return pafs.LocalFileSystem(), local_path(uri)
+    return pafs.FileSystem.from_uri(uri)
+
+
+def write_small_text(uri: str, text: str) -> None:
+    """Atomically replace a small driver-side file (write, then rename)."""
+    fs, path = _filesystem(uri)
+    parent = path.rsplit("/", 1)[0]
+    fs.create_dir(parent, recursive=True)
+    tmp = f"{path}.{uuid.uuid4().hex}.tmp"
+    with fs.open_output_stream(tmp) as f:
+        f.write(text.encode("utf-8"))
+    fs.move(tmp, path)
+
+
+def read_small_text(uri: str) -> str | None:
+    """Content of a small file, or None when it does not exist."""
+    import pyarrow.fs as pafs
+    fs, path = _filesystem(uri)
+    if fs.get_file_info(path).type == pafs.FileType.NotFound:
+        return None
+    with fs.open_input_stream(path) as f:
+        return f.read().decode("utf-8")
