@@ -166,7 +166,7 @@ def test_channel_histogram_matches_numpy(spark):
     got = {(r["channel"], r["bin"]): r["n"] for r in I.channel_histogram(images.repartition(3)).collect()}
     assert len(got) == 768
     for c in range(3):
-        levels = np.concatenate([b[:, :, c].ravel() for b in base])
+        levels = np.concatenate([b[:, :, c].ravel() for b in base]).astype(np.float64)
         v = 2 * levels / 255 - 1
         bins = np.minimum(255, np.floor((v + 1) * 128)).astype(int)
         want = np.bincount(bins, minlength=256)
