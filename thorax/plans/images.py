@@ -14,10 +14,13 @@ from thorax.tables import read_table
 
 
 def image_session(spark: SparkSession) -> SparkSession:
-    """Cap Arrow batches for wide image rows (unless already lower)."""
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if int(spark.conf.get(key, "10000")) > SI.IMAGE_BATCH_ROWS:
-        spark.conf.set(key, str(SI.IMAGE_BATCH_ROWS))
+    """Cap Arrow batches and Parquet reader batches for wide image rows
+    (unless already lower): a 320 x 320 RGB image is 300 KB, so the default
+    4,096-row reader batch would hold over a gigabyte."""
+    for key, default in (("spark.sql.execution.arrow.maxRecordsPerBatch", "10000"),
+                         ("spark.sql.parquet.columnarReaderBatchSize", "4096")):
+        if int(spark.conf.get(key, default)) > SI.IMAGE_BATCH_ROWS:
+            spark.conf.set(key, str(SI.IMAGE_BATCH_ROWS))
     return spark
 
 
