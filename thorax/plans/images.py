@@ -24,8 +24,19 @@ def image_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def spread_for_cpu(df: DataFrame, per_core: int = 2) -> DataFrame:
+    """Decoding and transforms are CPU-bound per row. A scan of few large
+    files yields fewer tasks than cores; then rows are spread round-robin
+    (one shuffle of the bytes). A table of many files already has enough
+    splits and is left as it is."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores * per_core)
+    return df
+
+
 def _files(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(image_session(spark), root, "scan_files")
+    return spread_for_cpu(read_table(image_session(spark), root, "scan_files"))
 
 
 def _images(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from thorax.functions.dedupe import valid_predictions
 from thorax.functions.labels import class_name_of, labelled
 from thorax.operators import manifest as M
 from thorax.operators.catalogue import first_line_by_name
+from thorax.plans.images import spread_for_cpu
 from thorax.sinks import files as W
 from thorax.sources import images as SI
 from thorax.sources import logs as L
@@ -141,7 +142,7 @@ def _named_images(spark: SparkSession, root: str) -> DataFrame:
     named = files.withColumn("filename", M.file_name("path"))
     first = named.groupBy("filename").agg(F.min("path").alias("path"))
     chosen = named.join(first, ["filename", "path"], "left_semi")
-    return SI.decode_files(chosen, ("filename", "path")).where(F.col("readable")).select("filename", "image")
+    return SI.decode_files(spread_for_cpu(chosen), ("filename", "path")).where(F.col("readable")).select("filename", "image")
 
 
 def write_images(spark: SparkSession, root: str, variant: str = "raw", out_dir: str | None = None,

@@ -28,25 +28,30 @@ def merge_latest(target: DataFrame | None, batch: DataFrame) -> DataFrame:
     return latest_by(rows, PREDICTION_KEY, ORDER).select(*TARGET_COLUMNS)
 
 
-def upsert_into(spark: SparkSession, table_dir: str, batch: DataFrame, buckets: int = 16) -> None:
-    """Merge a batch into a Parquet table partitioned by run and a hash
-    bucket of the scan. Only partitions the batch touches are read and
-    rewritten (dynamic partition overwrite); replaying a batch rewrites the
-    same rows."""
-    keyed = batch.select(*TARGET_COLUMNS).withColumn(
-        "bucket", F.pmod(F.xxhash64("scan_id"), F.lit(buckets)).cast("int"))
+def upsert_into(spark: SparkSession, table_dir: str, batch: DataFrame, buckets: int = 1) -> None:
+    """Merge a batch into a Parquet table partitioned by run (and, for very
+    large runs, by ``buckets`` hash buckets of the scan within a run).
+
+    A scoring pass delivers one run's sets, so a delivery touches few
+    partitions; only those are read and rewritten (dynamic partition
+    overwrite). Replaying a batch rewrites the same rows. Partitions are
+    the unit of rewrite, so more buckets shrink each rewrite but multiply
+    files: keep them for runs far larger than a partition should be.
+    """
+    def bucketed(df: DataFrame) -> DataFrame:
+        return df.withColumn("bucket", F.pmod(F.xxhash64("scan_id"), F.lit(buckets)).cast("int"))
+
+    keyed = bucketed(batch.select(*TARGET_COLUMNS))
     touched = keyed.select("run", "bucket").distinct()
     try:
-        current = spark.read.parquet(table_dir)
-        current = current.join(touched, ["run", "bucket"], "left_semi")
+        current = spark.read.parquet(table_dir).join(touched, ["run", "bucket"], "left_semi")
         staged = current.select(*TARGET_COLUMNS).unionByName(keyed.select(*TARGET_COLUMNS))
     except Exception as exc:  # first batch: no table yet
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc) and "UNABLE_TO_INFER" not in str(exc):
             raise
         staged = keyed.select(*TARGET_COLUMNS)
-    merged = latest_by(staged, PREDICTION_KEY, ORDER).withColumn(
-        "bucket", F.pmod(F.xxhash64("scan_id"), F.lit(buckets)).cast("int"))
-    # Materialise before overwriting the partitions it was read from.
+    merged = bucketed(latest_by(staged, PREDICTION_KEY, ORDER))
+    # Cut the lineage before overwriting the partitions it was read from.
     merged = merged.checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run", "bucket").parquet(table_dir))
