@@ -47,10 +47,12 @@ def position(df: DataFrame, group: Sequence[str], order: Sequence[Column], bucke
 
 
 def random_position(df: DataFrame, group: Sequence[str], key: str, salt: str, seed: int,
-                    out: str = "pos", digits: int = 3) -> DataFrame:
+                    out: str = "pos", digits: int = 4) -> DataFrame:
     """1-based rank in the seeded random order of ``key`` within ``group``.
 
-    Ties of the hash (never in practice) are broken by the key itself.
+    ``digits`` leading hex digits of the hash make 16^digits buckets (65,536
+    by default: about 150,000 rows per bucket at 10^10 rows). Ties of the
+    hash (never in practice) are broken by the key itself.
     """
     h = seeded_hash(key, salt, seed)
     return position(df, group, [h, F.col(key)], seeded_bucket(key, salt, seed, digits), out)
@@ -66,12 +68,14 @@ def id_position(df: DataFrame, group: Sequence[str], key: str, width: int,
     return position(df, group, [F.col(key)], F.floor(F.col(key) / F.lit(width)), out)
 
 
-def id_bucket_width(df: DataFrame, key: str, buckets: int = 1024) -> int:
-    """Id range per bucket so that ``buckets`` buckets cover the key range.
+def id_bucket_width(df: DataFrame, key: str, rows_per_bucket: int = 100_000, min_buckets: int = 64) -> int:
+    """Id range per bucket so that a bucket holds about ``rows_per_bucket``
+    rows when ids are spread evenly (at least ``min_buckets`` buckets).
 
-    One small aggregate job returning two numbers.
+    One small aggregate job returning three numbers.
     """
-    row = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
+    row = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("n")).first()
     if row is None or row["lo"] is None:
         return 1
+    buckets = max(min_buckets, -(-int(row["n"]) // rows_per_bucket))
     return max(1, (int(row["hi"]) - int(row["lo"]) + buckets) // buckets)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thorax.functions.dedupe import effective_predictions, valid_predictions
-from thorax.functions.labels import scan_labels
+from thorax.functions.labels import labelled, scan_labels
 from thorax.functions.ranking import id_bucket_width, id_position
 
 SET_KEY = ("run", "tag")
@@ -145,8 +145,7 @@ def align_predictions(predictions: DataFrame, scans: DataFrame, runs: DataFrame,
     labels = scan_labels(scans)
     sets = pred.select("run", "tag").distinct().join(runs.select("run", "eval_list"), "run")
     sets = sets.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    lines = (scans.select("scan_id", "list_name", "class").join(labels.select("scan_id"), "scan_id", "left_semi")
-             .dropDuplicates(["scan_id"])
+    lines = (labelled(scans.select("scan_id", "list_name", "class")).select("scan_id", "list_name").distinct()
              .withColumn("__salt", F.pmod(F.xxhash64("scan_id"), F.lit(salts)).cast("int")))
     expected = sets.join(lines, (sets["eval_list"] == lines["list_name"]) & (sets["__salt"] == lines["__salt"])).select(
         "run", "tag", "scan_id")
