@@ -54,3 +54,23 @@ def image_dimension_profile(scans: DataFrame, decoded: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.min(F.least("h", "w")).cast("int").alias("min_side"),
         F.max(F.greatest("h", "w")).cast("int").alias("max_side"),
         F.count_if(F.col("w") > F.col("h")).alias("landscape"), F.sum("length").cast("long").alias("bytes"))
+
+
+def match_files(files: DataFrame, scans: DataFrame) -> DataFrame:
+    """Files of a listing that a list names (by last path segment, exact),
+    with the class of the list line: a semi join for the set, an inner join
+    on the distinct (filename, class) pairs for the class."""
+    named = files.withColumn("filename", file_name("path"))
+    classes = scans.select("filename", "class").distinct()
+    return named.join(classes, "filename")
+
+
+def audit_files(scans: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """List lines with no file (anti join), and per list the lines present
+    and missing."""
+    names = files.select(file_name("path").alias("filename")).distinct()
+    missing = scans.join(names, "filename", "left_anti")
+    summary = (scans.join(names.withColumn("__present", F.lit(True)), "filename", "left")
+               .groupBy("list_name").agg(F.count_if(F.col("__present").isNotNull()).alias("present"),
+                                         F.count_if(F.col("__present").isNull()).alias("missing")))
+    return missing, summary

@@ -161,13 +161,14 @@ def compare_prediction_sets(predictions: DataFrame, pairs: DataFrame | None = No
     """Disagreement between pairs of prediction sets.
 
     ``pairs`` has ``run_a, tag_a, run_b, tag_b``; by default every pair of
-    tags within a run (tag_a < tag_b). Each side is joined to the pair list,
+    tags delivered for a run (tag_a < tag_b), taken from a pruned distinct
+    scan rather than from the deduplicated rows. Each side is joined to the pair list,
     then the two sides meet on (pair, scan_id): work grows with the rows of
     the compared sets, and no key is coarser than one scan of one pair.
     """
     pred = valid_predictions(predictions).select("run", "tag", "scan_id", "y_pred")
     if pairs is None:
-        sets = pred.select("run", "tag").distinct()
+        sets = predictions.select("run", "tag").distinct()
         a, b = sets.alias("a"), sets.alias("b")
         pairs = a.join(b, (F.col("a.run") == F.col("b.run")) & (F.col("a.tag") < F.col("b.tag"))).select(
             F.col("a.run").alias("run_a"), F.col("a.tag").alias("tag_a"),

@@ -171,7 +171,7 @@ WITH eff AS (
         FROM predictions) WHERE rn = 1
 ),
 pred AS (SELECT run, tag, scan_id, y_pred FROM eff WHERE y_pred IN (0, 1)),
-sets AS (SELECT DISTINCT run, tag FROM pred),
+sets AS (SELECT DISTINCT run, tag FROM predictions),
 pairs AS (SELECT a.run AS run_a, a.tag AS tag_a, b.run AS run_b, b.tag AS tag_b
           FROM sets a JOIN sets b ON a.run = b.run AND a.tag < b.tag),
 a AS (SELECT p.*, x.scan_id, x.y_pred AS pa FROM pairs p JOIN pred x ON x.run = p.run_a AND x.tag = p.tag_a),

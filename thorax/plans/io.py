@@ -271,3 +271,18 @@ counts AS (SELECT split, class, count(DISTINCT filename) AS n FROM placed GROUP
 grid AS (SELECT s.split, c.class FROM (SELECT DISTINCT list_name AS split FROM lab) s,
          (SELECT 'negative' AS class UNION ALL SELECT 'positive') c)
 SELECT g.split, g.class, coalesce(c.n, 0)::BIGINT AS n FROM grid g LEFT JOIN counts c USING (split, class)"""
+
+
+def audit_files(spark: SparkSession, root: str) -> DataFrame:
+    """Per list: lines whose file is present in the listing and lines whose
+    file is missing."""
+    from thorax.operators.catalogue import audit_files as audit
+    files = read_table(spark, root, "scan_files").select("path")
+    return audit(read_table(spark, root, "scans"), files)[1]
+
+
+AUDIT_FILES_SQL = """
+WITH names AS (SELECT DISTINCT regexp_extract(path, '[^/]*$') AS filename FROM scan_files)
+SELECT list_name, count(*) FILTER (WHERE filename IN (SELECT filename FROM names)) AS present,
+       count(*) FILTER (WHERE filename NOT IN (SELECT filename FROM names)) AS missing
+FROM scans GROUP BY list_name"""

@@ -12,7 +12,7 @@ restart an epoch is logged again; the last occurrence wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _NUM = r"(-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?)"
@@ -52,3 +52,18 @@ def unparsed_counts(lines: DataFrame) -> DataFrame:
     blank = F.trim(F.col("line")) == ""
     return lines.groupBy("run").agg(F.count(F.lit(1)).alias("lines"), F.count_if(is_summary).alias("summaries"),
                                     F.count_if(~is_summary & ~blank).alias("unparsed"))
+
+
+def read_log_files(spark: SparkSession, paths: str | list[str], run_pattern: str = r"([^/]+)/[^/]+$") -> DataFrame:
+    """Raw trainer log files as ``run, line_no, line``: the run is taken from
+    the path (by default the parent folder name) and lines are numbered from
+    1 within each file. Each file is read whole (logs are per run and
+    bounded)."""
+    whole = spark.read.text(paths, wholetext=True).select(
+        F.url_decode(F.col("_metadata.file_path")).alias("file"), "value")
+    lines = whole.select(F.regexp_extract("file", run_pattern, 1).alias("run"),
+                         F.posexplode(F.split("value", "\n")).alias("i", "line"))
+    last = F.max("i").over(Window.partitionBy("run"))
+    return (lines.withColumn("__last", last)
+            .where(~((F.col("i") == F.col("__last")) & (F.col("line") == "")))
+            .select("run", (F.col("i") + 1).cast("int").alias("line_no"), F.regexp_replace("line", "\r$", "").alias("line")))

@@ -60,8 +60,8 @@ def read_manifest_text(spark: SparkSession, paths: str | list[str]) -> DataFrame
     and split; a file must fit in one task (image lists are small text
     files; very large lists should be delivered as tables with a key).
     """
-    whole = spark.read.option("wholetext", True).text(paths).select(
-        F.col("_metadata.file_path").alias("list_file"), "value")
+    whole = spark.read.text(paths, wholetext=True).select(
+        F.url_decode(F.col("_metadata.file_path")).alias("list_file"), "value")
     exploded = whole.select("list_file", F.posexplode(F.split("value", "\n")).alias("i", "line"))
     # A final newline leaves an empty last element that is not a line.
     last = F.max("i").over(Window.partitionBy("list_file"))
@@ -76,3 +76,19 @@ def read_manifest(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     schema = MANIFEST_SCHEMA.add(T.StructField("_corrupt_record", T.StringType()))
     return (spark.read.schema(schema).option("sep", " ").option("header", False)
             .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record").csv(paths))
+
+
+def read_prediction_files(spark: SparkSession, root: str) -> DataFrame:
+    """Prediction files ``root/<run>/<tag>.txt`` (one 0/1 per line, names
+    percent-encoded) as ``run, tag, row_id, y_pred``; ``row_id`` is the
+    1-based line position. A value that is not an integer gives a NULL
+    ``y_pred``. Each file is read whole, so a file must fit in one task."""
+    decode = F.url_decode
+    whole = spark.read.option("recursiveFileLookup", True).text(root, wholetext=True).select(
+        F.url_decode(F.col("_metadata.file_path")).alias("file"), "value")
+    parts = whole.select(
+        decode(F.regexp_extract("file", "/([^/]+)/[^/]+\\.txt$", 1)).alias("run"),
+        decode(F.regexp_extract("file", "/([^/]+)\\.txt$", 1)).alias("tag"),
+        F.posexplode(F.split("value", "\n")).alias("i", "v"))
+    return parts.where(F.col("v") != "").select(
+        "run", "tag", (F.col("i") + 1).cast("long").alias("row_id"), F.col("v").try_cast("int").alias("y_pred"))
