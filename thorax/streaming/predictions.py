@@ -82,25 +82,23 @@ def stream_effective_predictions(spark: SparkSession, source_dir: str, state_dir
                                  max_files_per_trigger: int = 1):
     """Start a streaming query over Parquet deliveries in ``source_dir``.
 
-    The stream keeps the effective row per key in Spark's state store
-    (``groupBy`` + ``max_by``, update mode) and each micro-batch upserts the
-    changed keys into ``sink_table``. The checkpoint folder ``state_dir``
-    records offsets and state, so a restart neither loses nor double-counts
-    rows; the upsert is idempotent, so a replayed batch is harmless.
-    Returns the running query.
+    Each micro-batch is merged into ``sink_table`` by :func:`upsert_into`,
+    which keeps the effective row per key. The keyed table is the state: it
+    is partitioned by run and only touched partitions are rewritten, so no
+    state store grows with every key ever seen (a watermark would bound one,
+    but would drop late deliveries). The checkpoint in ``state_dir`` records
+    source offsets; a restart replays at most the last batch, and replaying
+    a merge changes nothing, so rows are neither lost nor counted twice.
+    Returns the running query (``availableNow``: it stops when caught up).
     """
     stream = (spark.readStream.schema(PREDICTION_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(source_dir))
-    rest = [c for c in TARGET_COLUMNS if c not in PREDICTION_KEY]
-    latest = stream.groupBy(*PREDICTION_KEY).agg(
-        F.max_by(F.struct(*rest), F.struct(*ORDER)).alias("w")).select(
-        *PREDICTION_KEY, *[F.col(f"w.{c}").alias(c) for c in rest])
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         upsert_into(batch.sparkSession, sink_table, batch)
 
-    return (latest.writeStream.outputMode("update").option("checkpointLocation", state_dir)
-            .foreachBatch(apply).trigger(availableNow=True).start())
+    return (stream.writeStream.option("checkpointLocation", state_dir).foreachBatch(apply)
+            .trigger(availableNow=True).start())
 
 
 def live_metrics(spark: SparkSession, sink_table: str, scans: DataFrame) -> DataFrame:
