@@ -262,3 +262,8 @@ SELECT scan_id, filename, y FROM ranked, m WHERE pos <= m.m"""
 TAKE_FIRST_SQL = """
 SELECT scan_id, (row_number() OVER (ORDER BY scan_id) - 1) AS position
 FROM scans WHERE list_name = 'valid' ORDER BY scan_id LIMIT 20"""
+
+ENCODE_LABELS_REJECTS_SQL = """
+SELECT scan_id, list_name, class, CASE WHEN class IS NULL THEN 'null class' ELSE 'unknown class' END AS reason
+FROM scans WHERE list_name IN ('pool', 'valid')
+  AND (class IS NULL OR lower(trim(class)) NOT IN ('positive', 'negative'))"""

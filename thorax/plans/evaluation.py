@@ -202,3 +202,12 @@ SELECT s.run, s.tag, s.run IN (SELECT run FROM runs) AS known, s.rows, s.distinc
        s.rows - s.distinct_scans AS duplicates, s.null_pred, s.inconsistent,
        e.expected - s.distinct_scans AS missing, s.last_written
 FROM per_set s JOIN expected e USING (run)"""
+
+CLASS_COUNTS_PER_SET_SQL = """
+WITH eff AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY run, tag, scan_id ORDER BY written_at DESC, pred_id DESC) AS rn
+        FROM predictions) WHERE rn = 1
+)
+SELECT run, tag, count(*) FILTER (WHERE y_pred = 1) AS positives, count(*) FILTER (WHERE y_pred = 0) AS negatives
+FROM eff WHERE y_pred IN (0, 1) GROUP BY run, tag"""

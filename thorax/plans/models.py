@@ -297,3 +297,36 @@ SELECT b.scan_id, b.x, b.y,
             ELSE 0 END::INTEGER AS cls,
        CASE WHEN b.density > 0 THEN b.density ELSE 0 END AS density
 FROM best b"""
+
+EVALUATE_DATASETS_SQL = f"""
+WITH {LATEST_FEATURES},
+heads AS (SELECT model, class_index, any_value(weights) AS weights, any_value(bias) AS bias
+          FROM model_weights GROUP BY model, class_index),
+z AS (SELECT f.scan_id, h0.model, h0.bias + list_inner_product(f.embedding::DOUBLE[], h0.weights) AS z0,
+             h1.bias + list_inner_product(f.embedding::DOUBLE[], h1.weights) AS z1
+      FROM feats f JOIN heads h0 ON h0.class_index = 0 JOIN heads h1 ON h1.model = h0.model AND h1.class_index = 1),
+scored AS (SELECT scan_id, model,
+                  CASE WHEN exp(z1 - greatest(z0, z1)) > exp(z0 - greatest(z0, z1)) THEN 1 ELSE 0 END AS y_pred FROM z),
+labels AS (
+    SELECT scan_id, list_name, y FROM (
+        SELECT scan_id, list_name,
+               CASE lower(trim(class)) WHEN 'positive' THEN 1 WHEN 'negative' THEN 0 END AS y FROM scans
+    ) WHERE y IS NOT NULL
+),
+counts AS (SELECT l.list_name, s.model, count(*) FILTER (WHERE y = 0 AND y_pred = 0) AS tn,
+                  count(*) FILTER (WHERE y = 0 AND y_pred = 1) AS fp, count(*) FILTER (WHERE y = 1 AND y_pred = 0) AS fn,
+                  count(*) FILTER (WHERE y = 1 AND y_pred = 1) AS tp
+           FROM scored s JOIN labels l USING (scan_id) GROUP BY l.list_name, s.model),
+c AS (SELECT list_name, model, tn + fp + fn + tp AS n, tp + fn AS s1, tn + fp AS s0,
+             coalesce(tp::DOUBLE / nullif(tp + fp, 0), 0) AS p1, coalesce(tp::DOUBLE / nullif(tp + fn, 0), 0) AS r1,
+             coalesce(tn::DOUBLE / nullif(tn + fn, 0), 0) AS p0, coalesce(tn::DOUBLE / nullif(tn + fp, 0), 0) AS r0,
+             coalesce((tp + tn)::DOUBLE / nullif(tn + fp + fn + tp, 0), 0) AS acc FROM counts),
+f AS (SELECT *, coalesce(2 * p1 * r1 / nullif(p1 + r1, 0), 0) AS f1, coalesce(2 * p0 * r0 / nullif(p0 + r0, 0), 0) AS f0
+      FROM c)
+SELECT list_name, model, '0' AS label, p0 AS precision, r0 AS recall, f0 AS f1, s0 AS support FROM f
+UNION ALL SELECT list_name, model, '1', p1, r1, f1, s1 FROM f
+UNION ALL SELECT list_name, model, 'accuracy', acc, acc, acc, n FROM f
+UNION ALL SELECT list_name, model, 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, n FROM f
+UNION ALL SELECT list_name, model, 'weighted avg', coalesce((p0 * s0 + p1 * s1) / nullif(n, 0), 0),
+                 coalesce((r0 * s0 + r1 * s1) / nullif(n, 0), 0), coalesce((f0 * s0 + f1 * s1) / nullif(n, 0), 0), n
+          FROM f"""
