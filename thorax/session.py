@@ -81,9 +81,12 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per context).
 
-    Operators with Python UDFs call this; it zips the installed package on
-    the driver and adds it with ``addPyFile``, the same as ``--py-files``.
+    Operators with Python UDFs call this. The package is zipped in memory,
+    stored in the shared folder under a name derived from its content, and
+    added with ``addPyFile`` (the same as ``--py-files``).
     """
+    import hashlib
+    import io
     import zipfile
 
     sc = spark.sparkContext
@@ -92,16 +95,20 @@ def ship_package(spark: SparkSession) -> None:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     base = os.path.dirname(pkg_dir)
-    archive = os.path.join(tempfile.mkdtemp(prefix="thorax-pkg-"), "thorax.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _dirs, files in os.walk(pkg_dir):
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, dirs, files in sorted(os.walk(pkg_dir)):
+            dirs.sort()
             if "__pycache__" in folder:
                 continue
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+            for name in sorted(files):
+                if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, base))
-    sc.addPyFile(archive)
+    data = buf.getvalue()
+    target = f"{shared_dir(spark)}/thorax/packages/thorax-{hashlib.md5(data).hexdigest()[:16]}.zip"
+    write_small_bytes(target, data)
+    sc.addPyFile(target)
     _SHIPPED.add(app)
 
 
@@ -112,17 +119,21 @@ def _filesystem(uri: str):
     return pafs.FileSystem.from_uri(uri)
 
 
-def write_small_text(uri: str, text: str) -> None:
-    """Atomically replace a small driver-side file (write, then rename)."""
+def write_small_bytes(uri: str, data: bytes) -> None:
+    """Atomically replace a small file written by the driver (write, then rename)."""
     fs, path = _filesystem(uri)
     parent = path.rsplit("/", 1)[0]
     fs.create_dir(parent, recursive=True)
     tmp = f"{path}.{uuid.uuid4().hex}.tmp"
     with fs.open_output_stream(tmp) as f:
-        f.write(text.encode("utf-8"))
+        f.write(data)
     fs.move(tmp, path)
 
 
+def write_small_text(uri: str, text: str) -> None:
+    write_small_bytes(uri, text.encode("utf-8"))
+
+
 def read_small_text(uri: str) -> str | None:
     """Content of a small file, or None when it does not exist."""
     import pyarrow.fs as pafs
