@@ -11,13 +11,14 @@ from thorax.operators.manifest import file_name
 def catalogue_files(scans: DataFrame, decoded: DataFrame) -> DataFrame:
     """Classify every name seen in the lists or the listing.
 
-    ``decoded`` holds ``path, readable, image`` per file. Per name: the
+    ``decoded`` holds ``path, readable, height, width`` per file (see
+    :func:`thorax.sources.images.probe_files`). Per name: the
     number of list lines and files, the smallest path, its size when
     readable, and a status: matched, unreadable, missing or unlisted.
     """
     lines = scans.groupBy("filename").agg(F.count(F.lit(1)).alias("n_lines"))
     files = decoded.select(file_name("path").alias("filename"), "path", "readable",
-                           F.col("image.height").alias("h"), F.col("image.width").alias("w"))
+                           F.col("height").alias("h"), F.col("width").alias("w"))
     per_name = files.groupBy("filename").agg(
         F.count(F.lit(1)).alias("n_files"),
         F.min_by(F.struct("path", "readable", "h", "w"), F.col("path")).alias("f"))
@@ -42,11 +43,11 @@ def first_line_by_name(scans: DataFrame, columns: tuple[str, ...]) -> DataFrame:
 def image_dimension_profile(scans: DataFrame, decoded: DataFrame) -> DataFrame:
     """Per (source, kind): file count, smallest and largest short and long
     sides, landscape count and bytes. ``decoded`` holds ``path, length,
-    readable, stored_channels, image``; a file's source is that of its first
-    list line (NULL when unlisted)."""
+    readable, stored_channels, height, width``; a file's source is that of
+    its first list line (NULL when unlisted)."""
     src = first_line_by_name(scans, ("source",))
     files = decoded.select(file_name("path").alias("filename"), "length", "readable", "stored_channels",
-                           F.col("image.height").alias("h"), F.col("image.width").alias("w"))
+                           F.col("height").alias("h"), F.col("width").alias("w"))
     j = files.join(src, "filename", "left")
     kind = (F.when(~F.col("readable"), F.lit("unreadable"))
             .when(F.col("stored_channels") == 1, F.lit("gray")).otherwise(F.lit("rgb")))

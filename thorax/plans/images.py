@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from thorax.operators import catalogue as K
 from thorax.operators import images as I
 from thorax.sources import images as SI
-from thorax.session import ship_package
 from thorax.tables import read_table
 
 
@@ -54,16 +53,13 @@ def read_images_rejected(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalogue_image_files(spark: SparkSession, root: str) -> DataFrame:
-    decoded = SI.decode_files(_files(spark, root).select("file_id", "path", "content"), ("path",))
-    return K.catalogue_files(read_table(spark, root, "scans"), decoded)
+    probed = SI.probe_files(_files(spark, root).select("file_id", "path", "content"), ("path",))
+    return K.catalogue_files(read_table(spark, root, "scans"), probed)
 
 
 def image_dimension_profile(spark: SparkSession, root: str) -> DataFrame:
-    files = _files(spark, root).select("path", "length", "content")
-    ship_package(spark)
-    decoded = files.select("path", "length", SI.decode_column("content").alias("d")).select(
-        "path", "length", "d.readable", "d.stored_channels", "d.image")
-    return K.image_dimension_profile(read_table(spark, root, "scans"), decoded)
+    probed = SI.probe_files(_files(spark, root).select("path", "length", "content"), ("path", "length"))
+    return K.image_dimension_profile(read_table(spark, root, "scans"), probed)
 
 
 def dilate_images(spark: SparkSession, root: str, iterations: int = 1) -> DataFrame:

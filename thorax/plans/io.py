@@ -170,8 +170,10 @@ def write_by_class(spark: SparkSession, root: str, out_dir: str | None = None) -
     lab = labelled(read_table(spark, root, "scans").select("list_name", "filename", "class"))
     placed = lab.select(F.col("list_name").alias("split"), class_name_of("y").alias("class"), "filename").distinct()
     files = read_table(spark, root, "scan_files").select(M.file_name("path").alias("filename"), "path", "content")
-    first = files.groupBy("filename").agg(F.min_by(F.struct("path", "content"), F.col("path")).alias("f"))
-    laid = placed.join(first, "filename").select("split", "class", "filename", F.col("f.content").alias("content"))
+    # Choose one file per name on metadata only, then bring in its bytes.
+    first = files.groupBy("filename").agg(F.min("path").alias("path"))
+    chosen = files.join(first, ["filename", "path"], "left_semi")
+    laid = placed.join(chosen, "filename").select("split", "class", "filename", "content")
     laid.write.mode("overwrite").partitionBy("split", "class").parquet(f"{out_dir}/layout")
     back = spark.read.parquet(f"{out_dir}/layout")
     counts = back.groupBy("split", "class").agg(F.count_distinct("filename").alias("n"))

@@ -56,6 +56,37 @@ def _decode_batch(content: pd.Series) -> pd.DataFrame:
 
 decode_png = F.pandas_udf(_decode_batch, DECODED_TYPE)
 
+PROBED_TYPE = T.StructType([
+    T.StructField("readable", T.BooleanType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("stored_channels", T.IntegerType()),
+    T.StructField("height", T.IntegerType()),
+    T.StructField("width", T.IntegerType()),
+])
+
+
+def _probe_batch(content: pd.Series) -> pd.DataFrame:
+    out = []
+    for data in content:
+        try:
+            px, ch = png.decode(data)
+            out.append((True, None, ch, px.shape[0], px.shape[1]))
+        except png.PngError as exc:
+            out.append((False, str(exc), None, None, None))
+    return pd.DataFrame(out, columns=[f.name for f in PROBED_TYPE.fields])
+
+
+probe_png = F.pandas_udf(_probe_batch, PROBED_TYPE)
+
+
+def probe_files(files: DataFrame, keep: tuple[str, ...] = ("file_id", "path")) -> DataFrame:
+    """Every file with readability, reason, stored channels and size. The
+    file is fully decoded (that is what readable means) but no pixels are
+    returned, so only a few numbers per file leave Python."""
+    ship_package(files.sparkSession)
+    d = files.select(*keep, probe_png(F.col("content")).alias("__p"))
+    return d.select(*keep, "__p.readable", "__p.reason", "__p.stored_channels", "__p.height", "__p.width")
+
 
 def decode_column(content: Column | str = "content") -> Column:
     """``struct<readable, reason, stored_channels, image>`` for PNG bytes."""
