@@ -267,3 +267,23 @@ ENCODE_LABELS_REJECTS_SQL = """
 SELECT scan_id, list_name, class, CASE WHEN class IS NULL THEN 'null class' ELSE 'unknown class' END AS reason
 FROM scans WHERE list_name IN ('pool', 'valid')
   AND (class IS NULL OR lower(trim(class)) NOT IN ('positive', 'negative'))"""
+
+
+def balance_top_up(spark: SparkSession, root: str, donor: str = "stonecrest", seed: int = 42) -> DataFrame:
+    """Labelled pool lines of every non-donor source plus as many random
+    donor positives as the base has more negatives than positives."""
+    lab = labelled(_list(spark, root, "pool").select("scan_id", "source", "class"))
+    rows, _deficit = S.balance_top_up(lab, donor, seed)
+    return rows.select("scan_id", "source", "y")
+
+
+def stratified_split(spark: SparkSession, root: str, train_fraction: float = 0.8, seed: int = 42) -> DataFrame:
+    """Labelled pool lines split per class: ceil(f n) random lines to train,
+    the rest to eval."""
+    lab = labelled(_list(spark, root, "pool").select("scan_id", "class"))
+    return S.stratified_split(lab, train_fraction, seed).select("scan_id", "y", "split")
+
+
+def shuffle_rows(spark: SparkSession, root: str, list_name: str = "valid", seed: int = 42) -> DataFrame:
+    """A seeded random permutation of a list's lines, numbered from 0."""
+    return S.shuffle_positions(_list(spark, root, list_name).select("scan_id"), [], seed)

@@ -288,3 +288,37 @@ WITH names AS (SELECT DISTINCT regexp_extract(path, '[^/]*$') AS filename FROM s
 SELECT list_name, count(*) FILTER (WHERE filename IN (SELECT filename FROM names)) AS present,
        count(*) FILTER (WHERE filename NOT IN (SELECT filename FROM names)) AS missing
 FROM scans GROUP BY list_name"""
+
+
+def match_files(spark: SparkSession, root: str) -> DataFrame:
+    """Files of the listing that an image list names, with each class the
+    lists give that name (as stored)."""
+    from thorax.operators.catalogue import match_files as match
+    files = read_table(spark, root, "scan_files").select("file_id", "path")
+    return match(files, read_table(spark, root, "scans")).select("file_id", "path", "filename", "class")
+
+
+def read_manifest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Round trip of the four-field list format: every list is written as
+    text and read back with the declared-schema reader; lines whose fields
+    hold spaces come back in ``_corrupt_record``."""
+    out_dir = out_dir or new_work_dir(spark, "read_manifest")
+    scans = read_table(spark, root, "scans").withColumnRenamed("list_name", "split")
+    W.write_manifest(scans, out_dir)
+    return SM.read_manifest(spark, out_dir).select("patient_id", "filename", "class", "source", "_corrupt_record",
+                                                  "split")
+
+
+def read_predictions(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Round trip of prediction files: every prediction set is written as
+    one-value-per-line text and read back with line positions."""
+    out_dir = out_dir or new_work_dir(spark, "read_predictions")
+    texts = W.prediction_texts(valid_predictions(read_table(spark, root, "predictions")))
+    W.write_prediction_files(texts, out_dir).count()
+    return SM.read_prediction_files(spark, out_dir)
+
+
+MATCH_FILES_SQL = """
+WITH f AS (SELECT file_id, path, regexp_extract(path, '[^/]*$') AS filename FROM scan_files),
+c AS (SELECT DISTINCT filename, class FROM scans)
+SELECT f.file_id, f.path, f.filename, c.class FROM f JOIN c USING (filename)"""
