@@ -159,3 +159,24 @@ def test_comparison_matrix_rejects_unknown_method(spark):
         C.comparison_matrix(df, runs, method="median")
     got = C.comparison_matrix(df, runs, method="worst").where(F.col("metric") == "test_acc").first()
     assert got["value"] == 0.4
+
+
+def test_comparison_grid_pivots_column_keys(spark):
+    df = spark.createDataFrame([("r1", 1, 0.1, 0.2, 0.3, 0.4), ("r2", 1, 0.5, 0.6, 0.7, 0.8)],
+                               "run string, epoch int, train_loss double, train_acc double, test_loss double, test_acc double")
+    runs = spark.createDataFrame([("r1", "a", "sgd"), ("r2", "a", "adam")], "run string, arch string, optimizer string")
+    wide = C.comparison_grid(C.comparison_matrix(df, runs), ["adam", "sgd"])
+    row = wide.where(F.col("metric") == "test_acc").first()
+    assert (row["row_key"], row["adam"], row["sgd"]) == ("a", 0.8, 0.4)
+
+
+def test_strict_label_encoding_fails_on_unknown_class(spark):
+    from thorax.operators import manifest as M
+    # Made-up list lines for the test: one with an unknown class word.
+    scans = spark.createDataFrame([(1, "pool", "positive"), (2, "pool", "viral")],
+                                  "scan_id long, list_name string, class string")
+    with pytest.raises(Exception, match="unknown class for scan 2"):
+        M.encode_labels_strict(scans).collect()
+    encoded, rejected = M.encode_labels(scans)
+    assert [r["scan_id"] for r in encoded.collect()] == [1]
+    assert [(r["scan_id"], r["reason"]) for r in rejected.collect()] == [(2, "unknown class")]
