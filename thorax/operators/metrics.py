@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thorax.functions.dedupe import effective_predictions, valid_predictions
+from thorax.functions.joins import broadcast_if_small
 from thorax.functions.labels import labelled, scan_labels
 from thorax.functions.ranking import id_bucket_width, id_position
 
@@ -144,7 +145,7 @@ def align_predictions(predictions: DataFrame, scans: DataFrame, runs: DataFrame,
     pred = valid_predictions(predictions).select("run", "tag", "scan_id", "y_pred")
     labels = scan_labels(scans)
     sets = pred.select("run", "tag").distinct().join(runs.select("run", "eval_list"), "run")
-    sets = sets.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    sets = broadcast_if_small(sets.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))))
     lines = (labelled(scans.select("scan_id", "list_name", "class")).select("scan_id", "list_name").distinct()
              .withColumn("__salt", F.pmod(F.xxhash64("scan_id"), F.lit(salts)).cast("int")))
     expected = sets.join(lines, (sets["eval_list"] == lines["list_name"]) & (sets["__salt"] == lines["__salt"])).select(
@@ -173,7 +174,7 @@ def compare_prediction_sets(predictions: DataFrame, pairs: DataFrame | None = No
         pairs = a.join(b, (F.col("a.run") == F.col("b.run")) & (F.col("a.tag") < F.col("b.tag"))).select(
             F.col("a.run").alias("run_a"), F.col("a.tag").alias("tag_a"),
             F.col("b.run").alias("run_b"), F.col("b.tag").alias("tag_b"))
-    pairs = pairs.withColumn("pair", F.struct("run_a", "tag_a", "run_b", "tag_b"))
+    pairs = broadcast_if_small(pairs.withColumn("pair", F.struct("run_a", "tag_a", "run_b", "tag_b")))
     side_a = pairs.join(pred, (pairs["run_a"] == pred["run"]) & (pairs["tag_a"] == pred["tag"])).select(
         "pair", "scan_id", F.col("y_pred").alias("pa"))
     side_b = pairs.join(pred, (pairs["run_b"] == pred["run"]) & (pairs["tag_b"] == pred["tag"])).select(
