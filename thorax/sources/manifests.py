@@ -73,7 +73,7 @@ def read_manifest_text(spark: SparkSession, paths: str | list[str]) -> DataFrame
 def read_manifest(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Headerless four-field lists through the CSV reader with a declared
     schema; malformed lines land in ``_corrupt_record``."""
-    schema = MANIFEST_SCHEMA.add(T.StructField("_corrupt_record", T.StringType()))
+    schema = T.StructType(MANIFEST_SCHEMA.fields + [T.StructField("_corrupt_record", T.StringType())])
     return (spark.read.schema(schema).option("sep", " ").option("header", False)
             .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record").csv(paths))
 
