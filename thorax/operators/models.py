@@ -205,26 +205,51 @@ class TrainState:
     winner_bias: list[float] | None = None
 
 
+def _partial_stats(weights: list[list[float]], bias: list[float], dim: int, x: str = "x"):
+    """Per partition: gradient sums over training rows and loss and accuracy
+    sums of both splits, with NumPy over Arrow batches; one row out."""
+    def run(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        w = np.asarray(weights, dtype=np.float64)
+        b = np.asarray(bias, dtype=np.float64)
+        acc = np.zeros(7 + dim)
+        for rb in batches:
+            if rb.num_rows == 0:
+                continue
+            xs = np.asarray(rb.column(x).values.to_numpy(zero_copy_only=False), dtype=np.float64).reshape(-1, dim)
+            y = rb.column("y").to_numpy(zero_copy_only=False).astype(np.float64)
+            tr = rb.column("train").to_numpy(zero_copy_only=False).astype(bool)
+            z = xs @ w.T + b
+            e = np.exp(z - z.max(axis=1, keepdims=True))
+            p = e / e.sum(axis=1, keepdims=True)
+            loss = -np.log(np.maximum(np.where(y == 1, p[:, 1], p[:, 0]), 1e-300))
+            correct = ((p[:, 1] > p[:, 0]).astype(np.float64) == y).astype(np.float64)
+            r = p[:, 1] - y
+            acc[:7] += [tr.sum(), loss[tr].sum(), correct[tr].sum(), (~tr).sum(), loss[~tr].sum(),
+                        correct[~tr].sum(), r[tr].sum()]
+            acc[7:] += r[tr] @ xs[tr]
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(acc.size, dtype=np.int32)), pa.array(acc)], ["i", "v"])
+
+    return run
+
+
+STAT_NAMES = ("n_tr", "loss_tr", "acc_tr", "n_te", "loss_te", "acc_te", "g_b")
+
+
 def _epoch_stats(data: DataFrame, model: LinearModel, dim: int, x: str = "x") -> dict:
-    """One aggregation job: gradient sums over training rows and loss and
-    accuracy of both splits, at the given weights. Per-row terms (logits,
-    probabilities, residual) are projected once, then summed."""
-    z0, z1 = model.logits(x)
-    s0, s1 = softmax2(z0, z1)
-    y = F.col("y")
-    rows = data.select(x, "y", "train", s0.alias("s0"), s1.alias("s1"))
-    p_true = F.when(y == 1, F.col("s1")).otherwise(F.col("s0"))
-    terms = rows.select(
-        x, "train", (-F.log(F.greatest(p_true, F.lit(1e-300)))).alias("loss"),
-        (F.when(F.col("s1") > F.col("s0"), 1).otherwise(0) == y).cast("double").alias("correct"),
-        (F.col("s1") - y.cast("double")).alias("r"))
-    tr = F.col("train")
-    aggs = [F.count_if(tr).alias("n_tr"), F.sum(F.when(tr, F.col("loss"))).alias("loss_tr"),
-            F.sum(F.when(tr, F.col("correct"))).alias("acc_tr"), F.count_if(~tr).alias("n_te"),
-            F.sum(F.when(~tr, F.col("loss"))).alias("loss_te"), F.sum(F.when(~tr, F.col("correct"))).alias("acc_te"),
-            F.sum(F.when(tr, F.col("r"))).alias("g_b")]
-    aggs += [F.sum(F.when(tr, F.col("r") * F.col(x)[j])).alias(f"g{j}") for j in range(dim)]
-    return terms.agg(*aggs).first().asDict()
+    """One job: each partition reduces its rows with NumPy (a matrix product
+    for the gradient) to a few sums, emitted as (index, value) rows, and
+    Spark adds them up per index; only the final sums reach the driver."""
+    from thorax.session import ship_package
+
+    ship_package(data.sparkSession)
+    partials = data.select(x, "y", "train").mapInArrow(_partial_stats(model.weights, model.bias, dim, x),
+                                                       "i int, v double")
+    sums = {r["i"]: r["v"] for r in partials.groupBy("i").agg(F.sum("v").alias("v")).collect()}
+    names = list(STAT_NAMES) + [f"g{j}" for j in range(dim)]
+    return {n: sums.get(i, 0.0) for i, n in enumerate(names)}
 
 
 def train_softmax(data: DataFrame, epochs: int, lr: float, patience: int | None, dim: int = 32,
