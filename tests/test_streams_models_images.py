@@ -6,7 +6,6 @@ import tempfile
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from thorax.functions import imaging, png
 from thorax.operators import images as I
