@@ -12,14 +12,24 @@ from thorax.sources import images as SI
 from thorax.tables import read_table
 
 
+IMAGE_BATCH_BYTES = 64 << 20
+
+
 def image_session(spark: SparkSession) -> SparkSession:
-    """Cap Arrow batches and Parquet reader batches for wide image rows
-    (unless already lower): a 320 x 320 RGB image is 300 KB, so the default
-    4,096-row reader batch would hold over a gigabyte."""
-    for key, default in (("spark.sql.execution.arrow.maxRecordsPerBatch", "10000"),
-                         ("spark.sql.parquet.columnarReaderBatchSize", "4096")):
-        if int(spark.conf.get(key, default)) > SI.IMAGE_BATCH_ROWS:
-            spark.conf.set(key, str(SI.IMAGE_BATCH_ROWS))
+    """Cap batches for wide image rows (unless already lower).
+
+    A 320 x 320 RGB image is 300 KB and a raw radiograph several MB, so the
+    default 4,096-row Parquet reader batch and 10,000-row Arrow batch would
+    hold gigabytes. Arrow input batches are capped by bytes and rows (rows
+    too, because transforms enlarge small inputs), reader batches by rows.
+    These are session settings: later jobs in the same session keep them.
+    """
+    caps = (("spark.sql.execution.arrow.maxRecordsPerBatch", "10000", SI.IMAGE_BATCH_ROWS),
+            ("spark.sql.parquet.columnarReaderBatchSize", "4096", SI.IMAGE_BATCH_ROWS),
+            ("spark.sql.execution.arrow.maxBytesPerBatch", str(2 ** 31 - 1), IMAGE_BATCH_BYTES))
+    for key, default, cap in caps:
+        if int(spark.conf.get(key, default)) > cap:
+            spark.conf.set(key, str(cap))
     return spark
 
 
