@@ -96,3 +96,14 @@ def test_holdout_batches_and_take_first(spark):
     assert all(r["batch_id"] == (r["scan_id"] - 1) // 8 for r in fixed)
     first = S.take_first(df, 3, batch_size=4).collect()
     assert sorted((r["scan_id"], r["position"]) for r in first) == [(i + 1, i) for i in range(12)]
+
+
+def test_global_position_equals_row_number_on_skewed_values(spark):
+    from thorax.functions.ranking import global_position
+    rows = [(f"v{i % 997:04d}" if i % 3 else None if i % 7 == 0 else f"u{i}", 1 + (i % 5 == 0) * (i % 4))
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "value string, n long").dropDuplicates(["value"])
+    order = [F.desc("n"), F.asc_nulls_last("value")]
+    got = global_position(df, order, partitions=7).select("value", "pos")
+    want = df.select("value", F.row_number().over(Window.orderBy(*order)).alias("pos"))
+    assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)

@@ -79,3 +79,18 @@ def id_bucket_width(df: DataFrame, key: str, rows_per_bucket: int = 100_000, min
         return 1
     buckets = max(min_buckets, -(-int(row["n"]) // rows_per_bucket))
     return max(1, (int(row["hi"]) - int(row["lo"]) + buckets) // buckets)
+
+
+def global_position(df: DataFrame, order: Sequence[Column], partitions: int | None = None,
+                    out: str = "pos") -> DataFrame:
+    """1-based position of every row in one global order, without a window
+    over the whole table.
+
+    Rows are range-partitioned by the order (Spark samples the bounds, so
+    partitions are balanced even when most rows share a prefix); the
+    partition id is then a bucket that is monotone in the order, and
+    :func:`position` turns per-bucket counts into offsets.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).withColumn("__range", F.spark_partition_id())
+    return position(ranged, [], order, F.col("__range"), out).drop("__range")
