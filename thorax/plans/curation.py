@@ -56,10 +56,12 @@ def encode_labels_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolve_paths(spark: SparkSession, root: str, image_root: str = "/mnt/cxr", variant: str = "raw") -> DataFrame:
+    """Absolute image paths from a root, a folder per dataset variant and list, and the filename."""
     return M.resolve_paths(_scans(spark, root), image_root, variant)
 
 
 def augment_manifest(spark: SparkSession, root: str, list_name: str = "pool") -> DataFrame:
+    """Every line of a list plus a twin naming its augmented image with the prefix aug_."""
     return M.augment_manifest(_list(spark, root, list_name))
 
 
@@ -82,42 +84,52 @@ def union_selections(spark: SparkSession, root: str) -> DataFrame:
 
 
 def class_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Positives, negatives, other (unknown or missing class) and all lines per list."""
     return P.class_counts(_scans(spark, root))
 
 
 def balance_report(spark: SparkSession, root: str) -> DataFrame:
+    """Totals, class counts, shares and a balanced flag per list, over labelled lines."""
     return P.balance_report(_scans(spark, root))
 
 
 def source_breakdown(spark: SparkSession, root: str, target_list: str = "valid") -> DataFrame:
+    """Class counts of the target list per source of the pool, with a total row."""
     return P.source_breakdown(_scans(spark, root), "pool", target_list)
 
 
 def value_counts(spark: SparkSession, root: str, column: str = "source") -> DataFrame:
+    """Frequency, share and rank of each value of a manifest column."""
     return P.value_counts(_scans(spark, root), column)
 
 
 def distinct_sources(spark: SparkSession, root: str, list_name: str = "pool") -> DataFrame:
+    """Sources of a list in order of first appearance."""
     return P.distinct_values(_list(spark, root, list_name), "source", "scan_id")
 
 
 def split_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled lines per (list, class) over the full grid, zeros included."""
     return P.split_distribution(_scans(spark, root))
 
 
 def duplicate_scan_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Filenames listed more than once per list, and whether the repeats disagree."""
     return P.duplicate_scan_lines(_scans(spark, root))
 
 
 def patient_list_leakage(spark: SparkSession, root: str) -> DataFrame:
+    """Patients whose images appear in more than one list (leakage between training and validation)."""
     return P.patient_list_leakage(_scans(spark, root))
 
 
 def approx_distinct_patients(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct patients (HyperLogLog++, about 1 % error) and exact line counts per list and source."""
     return P.approx_distinct_patients(_scans(spark, root))
 
 
 def balance_head(spark: SparkSession, root: str, list_name: str = "pool") -> DataFrame:
+    """The first m labelled lines of each class of a list, m the smaller class size."""
     return S.balance_head(_scans(spark, root), list_name)
 
 
@@ -134,16 +146,19 @@ def undersample(spark: SparkSession, root: str, n: int | None = None, seed: int
 
 def holdout_split(spark: SparkSession, root: str, fraction: float = 0.05, seed: int = 42,
                   list_name: str = "pool") -> DataFrame:
+    """An unstratified, seeded hold-out: exactly floor(f n) lines to validation."""
     return S.holdout_split(_list(spark, root, list_name).select("scan_id"), fraction, seed)
 
 
 def assign_batches(spark: SparkSession, root: str, batch_size: int = 8, epochs: int = 3, shuffle: bool = True,
                    seed: int = 42, list_name: str = "valid") -> DataFrame:
+    """Mini-batch numbers per epoch for a list's lines: a fresh seeded permutation each epoch, or file order."""
     return S.assign_batches(_list(spark, root, list_name).select("scan_id"), batch_size, epochs, shuffle, seed)
 
 
 def take_first(spark: SparkSession, root: str, k: int = 20, batch_size: int | None = None,
                list_name: str = "valid") -> DataFrame:
+    """The first k lines of a list in file order (or the lines of the first k batches), with positions."""
     return S.take_first(_list(spark, root, list_name).select("scan_id"), k, batch_size)
 
 

@@ -15,44 +15,54 @@ def _pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and shares of every (truth, prediction) cell per prediction set."""
     return E.confusion_matrix(_pairs(spark, root))
 
 
 def binary_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy and precision, recall and F1 of class 1 per prediction set."""
     return E.binary_metrics(_pairs(spark, root))
 
 
 def weighted_score(spark: SparkSession, root: str) -> DataFrame:
+    """The weighted competition score in both orientations per prediction set."""
     return E.weighted_score(_pairs(spark, root))
 
 
 def classification_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support with accuracy, macro and weighted rows per prediction set."""
     return E.classification_report(_pairs(spark, root))
 
 
 def epoch_loss(spark: SparkSession, root: str, batch_size: int = 50) -> DataFrame:
+    """Mean over batches of 50 of the batch mean of minus the true-class score, per prediction set."""
     scored = E.scored_pairs(read_table(spark, root, "predictions"), read_table(spark, root, "scans"))
     return E.epoch_loss(scored, batch_size)
 
 
 def top_class(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted class and its probability from the scores, and whether it agrees with the stored label."""
     return E.top_class(read_table(spark, root, "predictions"))
 
 
 def align_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Predictions paired with truth per (run, tag, scan), flagging missing labels and missing predictions."""
     return E.align_predictions(read_table(spark, root, "predictions"), read_table(spark, root, "scans"),
                                read_table(spark, root, "runs"))
 
 
 def compare_run_predictions(spark: SparkSession, root: str, pairs: DataFrame | None = None) -> DataFrame:
+    """Scans on which pairs of prediction sets disagree (default: every pair of tags of a run)."""
     return E.compare_prediction_sets(read_table(spark, root, "predictions"), pairs)
 
 
 def prediction_set_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery checks per prediction set: duplicates, nulls, inconsistent scores, missing scans, last delivery."""
     return E.prediction_set_audit(read_table(spark, root, "predictions"), read_table(spark, root, "runs"))
 
 
 def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 5/25/50/75/95 % quantiles of the class-1 score per prediction set."""
     return E.approx_score_quantiles(read_table(spark, root, "predictions"))
 
 

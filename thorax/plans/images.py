@@ -63,65 +63,80 @@ def read_images_rejected(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalogue_image_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file and listed name classified as matched, unreadable, missing or unlisted."""
     probed = SI.probe_files(_files(spark, root).select("file_id", "path", "content"), ("path",))
     return K.catalogue_files(read_table(spark, root, "scans"), probed)
 
 
 def image_dimension_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Image counts, sizes, orientation and bytes per source and colour kind."""
     probed = SI.probe_files(_files(spark, root).select("path", "length", "content"), ("path", "length"))
     return K.image_dimension_profile(read_table(spark, root, "scans"), probed)
 
 
 def dilate_images(spark: SparkSession, root: str, iterations: int = 1) -> DataFrame:
+    """Grey dilation of each image with a 5 x 5 square."""
     return I.dilate_images(_images(spark, root), iterations)
 
 
 def erode_images(spark: SparkSession, root: str, iterations: int = 1) -> DataFrame:
+    """Grey erosion of each image with a 5 x 5 square."""
     return I.erode_images(_images(spark, root), iterations)
 
 
 def morphology_channels(spark: SparkSession, root: str, iterations: int = 5) -> DataFrame:
+    """Three-channel images built from the eroded, dilated and original image."""
     return I.morphology_channels(_images(spark, root), iterations)
 
 
 def fit_images(spark: SparkSession, root: str, short: int = 320) -> DataFrame:
+    """Each image resized so its short side is S, aspect kept."""
     out = I.fit_images(_images(spark, root), short)
     return out.select("file_id", F.col("image.height").alias("height"), F.col("image.width").alias("width"), "image")
 
 
 def center_crop(spark: SparkSession, root: str, size: int = 320, mode: str = "prepare") -> DataFrame:
+    """The central square of each image, zero-padded when the image is smaller."""
     return I.center_crop(_images(spark, root), size, mode)
 
 
 def resize_images(spark: SparkSession, root: str, height: int = 224, width: int = 224) -> DataFrame:
+    """Each image resized to a fixed height and width."""
     out = I.resize_images(_images(spark, root), height, width)
     return out.select("file_id", F.col("image.height").alias("height"), F.col("image.width").alias("width"), "image")
 
 
 def flip_images(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Each image mirrored left to right with probability one half (seeded)."""
     return I.flip_images(_images(spark, root), seed).select("file_id", "flipped", "image")
 
 
 def rotate_images(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Each image rotated by a seeded whole-degree angle about its centre."""
     return I.rotate_images(_images(spark, root), seed).select("file_id", "angle", "image")
 
 
 def zoom_images(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """A random box of 0.8-1 times each side, resized back to the input size."""
     return I.zoom_images(_images(spark, root), seed).select("file_id", "zoom", "image")
 
 
 def resized_crop(spark: SparkSession, root: str, size: int = 224, seed: int = 42) -> DataFrame:
+    """A random box of 8-100 % of each image's area, resized to a square."""
     return I.resized_crop(_images(spark, root), size, seed).select("file_id", "image")
 
 
 def normalize_images(spark: SparkSession, root: str) -> DataFrame:
+    """Channels-first float tensors, scaled and standardised per channel."""
     return I.normalize_images(_images(spark, root)).select("file_id", "tensor", "shape")
 
 
 def add_noise(spark: SparkSession, root: str, probability: float = 0.5, mean: float = 0.0, std: float = 0.1,
               seed: int = 42) -> DataFrame:
+    """Normalised tensors with seeded Gaussian noise added to a random half of the images."""
     return I.add_noise(_images(spark, root), probability, mean, std, seed).select("file_id", "noisy", "tensor", "shape")
 
 
 def channel_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """A 256-bin histogram of normalised pixel values per colour channel over all images."""
     return I.channel_histogram(_images(spark, root))

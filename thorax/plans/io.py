@@ -54,10 +54,12 @@ def read_class_folders(spark: SparkSession, root: str, tree: str = "/mnt/cxr/sor
 
 
 def label_by_category(spark: SparkSession, root: str, target: str = "positive") -> DataFrame:
+    """1 for files under one category folder, 0 for the others."""
     return M.label_by_category(read_table(spark, root, "scan_files").select("path"), "/mnt/cxr/sorted", target)
 
 
 def derive_output_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Each file's name and the sibling cache folder for processed copies."""
     return M.derive_output_paths(read_table(spark, root, "scan_files").select("file_id", "path"))
 
 
