@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thorax.functions.dedupe import valid_predictions
+from thorax.functions.joins import broadcast_if_small
 from thorax.functions.labels import class_name_of, labelled
 from thorax.operators import manifest as M
 from thorax.operators.catalogue import first_line_by_name
@@ -139,11 +140,22 @@ def write_history_files(spark: SparkSession, root: str, out_dir: str | None = No
                                    F.max("epoch").alias("last_epoch"))
 
 
+def first_paths(files: DataFrame) -> DataFrame:
+    """``filename, path``: the smallest path per file name, from the path
+    column alone (no bytes are read or moved)."""
+    return files.select("path").groupBy(M.file_name("path").alias("filename")).agg(F.min("path").alias("path"))
+
+
+def files_at(files: DataFrame, paths: DataFrame) -> DataFrame:
+    """The rows of a listing (bytes included) whose path is in ``paths``:
+    one semi join on the path, with the path list broadcast when a count
+    shows it is small, so the bytes are not shuffled."""
+    return files.join(broadcast_if_small(paths.select("path")), "path", "left_semi")
+
+
 def _named_images(spark: SparkSession, root: str) -> DataFrame:
     files = read_table(spark, root, "scan_files").select("file_id", "path", "content")
-    named = files.withColumn("filename", M.file_name("path"))
-    first = named.groupBy("filename").agg(F.min("path").alias("path"))
-    chosen = named.join(first, ["filename", "path"], "left_semi")
+    chosen = files_at(files, first_paths(files)).withColumn("filename", M.file_name("path"))
     return SI.decode_files(spread_for_cpu(chosen), ("filename", "path")).where(F.col("readable")).select("filename", "image")
 
 
@@ -171,10 +183,10 @@ def write_by_class(spark: SparkSession, root: str, out_dir: str | None = None) -
     out_dir = out_dir or new_work_dir(spark, "write_by_class")
     lab = labelled(read_table(spark, root, "scans").select("list_name", "filename", "class"))
     placed = lab.select(F.col("list_name").alias("split"), class_name_of("y").alias("class"), "filename").distinct()
-    files = read_table(spark, root, "scan_files").select(M.file_name("path").alias("filename"), "path", "content")
-    # Choose one file per name on metadata only, then bring in its bytes.
-    first = files.groupBy("filename").agg(F.min("path").alias("path"))
-    chosen = files.join(first, ["filename", "path"], "left_semi")
+    files = read_table(spark, root, "scan_files").select("path", "content")
+    # Choose one file per placed name on metadata only, then bring in its bytes.
+    wanted = first_paths(files).join(placed.select("filename").distinct(), "filename", "left_semi")
+    chosen = files_at(files, wanted).withColumn("filename", M.file_name("path"))
     laid = placed.join(chosen, "filename").select("split", "class", "filename", "content")
     laid.write.mode("overwrite").partitionBy("split", "class").parquet(f"{out_dir}/layout")
     back = spark.read.parquet(f"{out_dir}/layout")
