@@ -9,12 +9,15 @@ table is the same for any batching, order or replay of batches.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from thorax.functions.dedupe import PREDICTION_KEY, latest_by
 from thorax.functions.labels import scan_labels
+from thorax.session import remove_own_folder
 
 ORDER = ("written_at", "pred_id")
 TARGET_COLUMNS = ("run", "tag", "scan_id", "pred_id", "y_pred", "scores", "written_at")
@@ -51,10 +54,13 @@ def upsert_into(spark: SparkSession, table_dir: str, batch: DataFrame, buckets:
             raise
         staged = keyed.select(*TARGET_COLUMNS)
     merged = bucketed(latest_by(staged, PREDICTION_KEY, ORDER))
-    # Cut the lineage before overwriting the partitions it was read from.
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Cut the lineage before overwriting the partitions it was read from: the
+    # merge is written to a staging folder of this call, then copied in.
+    staging = f"{table_dir}.staging/{uuid.uuid4().hex}"
+    merged.write.parquet(staging)
+    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run", "bucket").parquet(table_dir))
+    remove_own_folder(spark, staging)
 
 
 def confusion_from_effective(effective: DataFrame, labels: DataFrame) -> DataFrame:
