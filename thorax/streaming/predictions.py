@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from thorax.functions.dedupe import PREDICTION_KEY, latest_by
 from thorax.functions.labels import scan_labels
-from thorax.session import remove_own_folder
+from thorax.session import folder_exists, remove_own_folder
 
 ORDER = ("written_at", "pred_id")
 TARGET_COLUMNS = ("run", "tag", "scan_id", "pred_id", "y_pred", "scores", "written_at")
@@ -46,12 +46,10 @@ def upsert_into(spark: SparkSession, table_dir: str, batch: DataFrame, buckets:
 
     keyed = bucketed(batch.select(*TARGET_COLUMNS))
     touched = keyed.select("run", "bucket").distinct()
-    try:
+    if folder_exists(spark, table_dir):
         current = spark.read.parquet(table_dir).join(touched, ["run", "bucket"], "left_semi")
         staged = current.select(*TARGET_COLUMNS).unionByName(keyed.select(*TARGET_COLUMNS))
-    except Exception as exc:  # first batch: no table yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc) and "UNABLE_TO_INFER" not in str(exc):
-            raise
+    else:  # first batch: no table yet
         staged = keyed.select(*TARGET_COLUMNS)
     merged = bucketed(latest_by(staged, PREDICTION_KEY, ORDER))
     # Cut the lineage before overwriting the partitions it was read from: the
