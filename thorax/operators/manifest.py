@@ -105,7 +105,7 @@ def union_selections(scans: DataFrame, *selections: DataFrame, key: str = "scan_
 
 def label_by_category(files: DataFrame, root: str = "/mnt/cxr/sorted", target: str = "positive") -> DataFrame:
     """Files under ``root/<split>/<category>/<name>``: y = 1 for the target category."""
-    pattern = "^" + _regex_quote(root.rstrip("/")) + "/[^/]+/([^/]+)/[^/]+$"
+    pattern = "^" + regex_quote(root.rstrip("/")) + "/[^/]+/([^/]+)/[^/]+$"
     cat = F.regexp_extract("path", pattern, 1)
     return (files.where(F.col("path").rlike(pattern))
             .select("path", cat.alias("category"))
@@ -126,7 +126,8 @@ def file_name(path: Column | str = "path") -> Column:
     return F.substring_index(F.col(path) if isinstance(path, str) else path, "/", -1)
 
 
-def _regex_quote(text: str) -> str:
+def regex_quote(text: str) -> str:
+    """``text`` with regular-expression metacharacters escaped."""
     out = []
     for ch in text:
         out.append("\\" + ch if ch in ".^$*+?()[]{}|\\" else ch)

@@ -21,10 +21,6 @@ from thorax.session import new_work_dir
 from thorax.tables import read_table
 
 
-def _quote(text: str) -> str:
-    return M._regex_quote(text)
-
-
 def list_image_files(spark: SparkSession, root: str, directory: str = "/mnt/cxr/raw/lakeview",
                      suffix: str = ".png") -> DataFrame:
     """Files directly in ``directory`` whose names end with ``suffix``
@@ -43,7 +39,7 @@ def read_class_folders(spark: SparkSession, root: str, tree: str = "/mnt/cxr/sor
     """Files ``tree/<split>/<class>/<name>``: class from the parent folder,
     label = its 0-based rank among the sorted class names of that split.
     The rank is computed on the small table of (split, class) folders."""
-    pattern = "^" + _quote(tree.rstrip("/")) + "/([^/]+)/([^/]+)/([^/]+)$"
+    pattern = "^" + M.regex_quote(tree.rstrip("/")) + "/([^/]+)/([^/]+)/([^/]+)$"
     files = read_table(spark, root, "scan_files").select("path").where(
         F.col("path").rlike(pattern) & F.col("path").endswith(suffix))
     parts = files.select("path", F.regexp_extract("path", pattern, 1).alias("split"),
