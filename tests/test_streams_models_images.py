@@ -170,3 +170,21 @@ def test_channel_histogram_matches_numpy(spark):
         bins = np.minimum(255, np.floor((v + 1) * 128)).astype(int)
         want = np.bincount(bins, minlength=256)
         assert [got[(c, b)] for b in range(256)] == want.tolist()
+
+
+def test_user_steps_compose_in_one_pass(spark):
+    import functools
+    images = SI.readable_images(_image_table(spark))
+    base = {r["file_id"]: _pixels(r["image"]) for r in images.collect()}
+    steps = [functools.partial(imaging.erode, iterations=1), lambda p: p[::2, ::2]]
+    got = {r["file_id"]: _pixels(r["image"]) for r in I.apply_image_steps(images, steps).collect()}
+    for k, px in base.items():
+        assert np.array_equal(got[k], imaging.erode(px)[::2, ::2])
+
+
+def test_epoch_loss_takes_a_row_loss(spark):
+    from thorax.operators import metrics as E
+    rows = [("r", "t", i, 1, [0.5, 0.5]) for i in range(4)]
+    df = spark.createDataFrame(rows, "run string, tag string, scan_id long, y int, scores array<double>")
+    got = E.epoch_loss(df, 2, row_loss=E.log_loss).first()
+    assert got["loss"] == pytest.approx(np.log(2))

@@ -287,3 +287,17 @@ def preprocess_images(df: DataFrame, size: int | None = 320, morphology: str = "
     return _apply(df, kernel, [F.col("angle"), F.col("zoom").alias("scale"),
                                seeded_uniform_at(key, "zoom", seed, 1).alias("fy"),
                                seeded_uniform_at(key, "zoom", seed, 2).alias("fx")], image=image)
+
+
+def _chain(px: np.ndarray, steps) -> np.ndarray:
+    for step in steps:
+        px = step(px)
+    return px
+
+
+def apply_image_steps(df: DataFrame, steps: Sequence[Callable[[np.ndarray], np.ndarray]],
+                      image: str = "image") -> DataFrame:
+    """Compose user-supplied per-image steps (``uint8[h, w, 3]`` in and out)
+    into one Arrow pass, like the built-in preparation chain; for example
+    ``[partial(imaging.erode, iterations=2), lambda p: p[::2, ::2]]``."""
+    return _apply(df, functools.partial(_chain, steps=tuple(steps)), image=image)

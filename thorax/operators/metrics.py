@@ -110,14 +110,26 @@ def classification_report(pairs: DataFrame, by: Sequence[str] = SET_KEY) -> Data
     return c.select(*by, F.inline(rows))
 
 
+def probability_loss(scores: Column, y: Column) -> Column:
+    """Minus the score of the true class (scores used as given)."""
+    return -F.element_at(scores, y + 1)
+
+
+def log_loss(scores: Column, y: Column) -> Column:
+    """Cross-entropy: minus the log of the true-class probability."""
+    return -F.log(F.element_at(scores, y + 1))
+
+
 def epoch_loss(scored: DataFrame, batch_size: int = 50, by: Sequence[str] = SET_KEY,
-               key: str = "scan_id") -> DataFrame:
-    """Mean over batches of the batch mean of ``-scores[y]`` (rows in key
-    order, batches of ``batch_size``, the last may be short), the plain mean
-    over rows, and the row count. Input: ``by, key, y, scores``."""
+               key: str = "scan_id", row_loss=probability_loss) -> DataFrame:
+    """Mean over batches of the batch mean of a row loss (rows in key order,
+    batches of ``batch_size``, the last may be short), the plain mean over
+    rows, and the row count. Input: ``by, key, y, scores``. ``row_loss``
+    maps (scores, y) columns to a loss column: minus the true-class score by
+    default, or :func:`log_loss`, or any expression."""
     ranked = id_position(scored, list(by), key, id_bucket_width(scored, key))
     rows = ranked.select(*by, F.floor((F.col("pos") - 1) / F.lit(batch_size)).alias("batch"),
-                         (-F.element_at("scores", F.col("y") + 1)).alias("loss"))
+                         row_loss(F.col("scores"), F.col("y")).alias("loss"))
     batches = rows.groupBy(*by, "batch").agg(F.avg("loss").alias("bl"), F.count(F.lit(1)).alias("bn"),
                                              F.sum("loss").alias("bs"))
     return batches.groupBy(*by).agg(F.sum("bn").cast("long").alias("n"), F.avg("bl").alias("loss"),
