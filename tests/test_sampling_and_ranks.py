@@ -107,3 +107,29 @@ def test_global_position_equals_row_number_on_skewed_values(spark):
     got = global_position(df, order, partitions=7).select("value", "pos")
     want = df.select("value", F.row_number().over(Window.orderBy(*order)).alias("pos"))
     assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+
+
+def test_published_balancing_and_split_sizes(spark):
+    """Rows generated with the per-source class counts of a published
+    dataset; the donor is the large positive-only source."""
+    counts = {"cohen": (270, 297), "actmed": (25, 107), "fig1": (24, 0), "sirm": (943, 0), "ricord": (896, 0),
+              "rsna": (0, 13389), "stonybrook": (14132, 0), "bimcv": (200, 0), "rnsa": (0, 199)}
+    rows, i = [], 0
+    for source, (pos, neg) in counts.items():
+        for y, n in ((1, pos), (0, neg)):
+            for _ in range(n):
+                i += 1
+                rows.append((i, source, y))
+    df = spark.createDataFrame(rows, "scan_id long, source string, y int")
+    topped, d = S.balance_top_up(df, "stonybrook", seed=42)
+    assert d == 11634
+    per_class = {r["y"]: r["n"] for r in topped.groupBy("y").agg(F.count("*").alias("n")).collect()}
+    assert per_class == {0: 13992, 1: 13992}
+    split = S.stratified_split(topped, 0.8, seed=42)
+    sizes = {(r["y"], r["split"]): r["n"] for r in split.groupBy("y", "split").agg(F.count("*").alias("n")).collect()}
+    assert sizes == {(0, "train"): 11194, (0, "eval"): 2798, (1, "train"): 11194, (1, "eval"): 2798}
+    ricord = df.where(F.col("source") == "ricord").select("scan_id")
+    pair = ricord.unionByName(df.where(F.col("source") == "rsna").select("scan_id").limit(896))
+    hold = S.holdout_split(pair, 0.05, seed=42)
+    assert {r["split"]: r["n"] for r in hold.groupBy("split").agg(F.count("*").alias("n")).collect()} == {
+        "valid": 89, "train": 1703}
