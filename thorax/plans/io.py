@@ -332,3 +332,32 @@ MATCH_FILES_SQL = """
 WITH f AS (SELECT file_id, path, regexp_extract(path, '[^/]*$') AS filename FROM scan_files),
 c AS (SELECT DISTINCT filename, class FROM scans)
 SELECT f.file_id, f.path, f.filename, c.class FROM f JOIN c USING (filename)"""
+
+
+def run_log_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per run found in either source: epochs in its trainer log, epochs in
+    its history table, and how many appear only in one of them, to reconcile
+    the two records of a run."""
+    logged = L.logs_to_history(read_table(spark, root, "run_logs").select("run", "line_no", "line")).select(
+        "run", "epoch", F.lit(True).alias("in_log"))
+    stored = read_table(spark, root, "epoch_history").select("run", "epoch").distinct().withColumn(
+        "in_history", F.lit(True))
+    both = logged.join(stored, ["run", "epoch"], "full")
+    return both.groupBy("run").agg(
+        F.count_if(F.col("in_log").isNotNull()).alias("log_epochs"),
+        F.count_if(F.col("in_history").isNotNull()).alias("history_epochs"),
+        F.count_if(F.col("in_history").isNull()).alias("only_in_log"),
+        F.count_if(F.col("in_log").isNull()).alias("only_in_history"))
+
+
+RUN_LOG_GAPS_SQL = """
+WITH logged AS (
+    SELECT DISTINCT run, regexp_extract(line, '{pattern}', 2)::INTEGER AS epoch
+    FROM run_logs WHERE regexp_matches(line, '{pattern}')
+),
+stored AS (SELECT DISTINCT run, epoch FROM epoch_history),
+paired AS (SELECT coalesce(l.run, s.run) AS run, l.epoch AS le, s.epoch AS se
+         FROM logged l FULL JOIN stored s ON l.run = s.run AND l.epoch = s.epoch)
+SELECT run, count(le) AS log_epochs, count(se) AS history_epochs,
+       count(*) FILTER (WHERE se IS NULL) AS only_in_log, count(*) FILTER (WHERE le IS NULL) AS only_in_history
+FROM paired GROUP BY run""".replace("{pattern}", L.SUMMARY.replace("'", "''"))
