@@ -1,0 +1,18 @@
+"""Cutting lineage through the shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from thorax.session import shared_dir
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and continue from its copy in the shared folder.
+
+    The copy outlives lost executors, and later steps do not repeat the work
+    behind it. Spark deletes it with the reference when
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
