@@ -33,10 +33,10 @@ def link_replies(messages: DataFrame, id_col: str = "message_id", text_col: str
     ``position`` in the thread by depth and id, ``n_quoted`` lines and ``text``
     without quotations and the lines that announce them.
 
-    A message answers the one that wrote its quotation. The whole quotation, with
-    one quote level taken off, is looked up first among whole messages, then the
-    lines of the first level among texts without quotations; of equal texts the
-    first sent counts, and only earlier messages can be answered. Null and empty
+    A message answers the one that wrote its quotation. Its first two quote
+    levels are looked up together, as the text and first quote level of another
+    message; where that finds nothing, the first level is looked up alone. Of
+    equal texts the first sent counts, and only earlier messages can be answered. Null and empty
     texts and quotations of unknown origin start threads of their own. Ids must
     be unique and not null; other columns are ignored.
     """
@@ -44,24 +44,23 @@ def link_replies(messages: DataFrame, id_col: str = "message_id", text_col: str
                         lambda x: F.struct(quote_level(x).alias("level"), x.alias("line")))
     said = lambda level: lambda x: x["level"] == level
     bare = lambda x: F.regexp_replace(x["line"], r"^(?:[ \t]*>)*[ \t]?", "")
-    one_off = lambda x: F.regexp_replace(x["line"], r"^[ \t]*>[ \t]?", "")
     announced = lambda x: ~bare(x).rlike(ATTRIBUTION)
+    passage = lambda *levels: passage_hash(F.flatten(F.array(*[
+        F.transform(F.filter("lines", said(level)), bare) for level in levels])))
     parsed = stored(
         messages.select(F.col(id_col).cast("bigint").alias("message_id"), F.filter(lines, announced).alias("lines"))
         .select("message_id",
                 F.array_join(F.transform(F.filter("lines", said(0)), lambda x: x["line"]), "\n").alias("text"),
                 F.size(F.filter("lines", lambda x: x["level"] > 0)).alias("n_quoted"),
-                passage_hash(F.transform("lines", lambda x: x["line"])).alias("whole"),
-                passage_hash(F.transform(F.filter("lines", said(0)), bare)).alias("own"),
-                passage_hash(F.transform(F.filter("lines", lambda x: x["level"] > 0), one_off)).alias("quoted_whole"),
-                passage_hash(F.transform(F.filter("lines", said(1)), bare)).alias("quoted_own")))
-    links = parsed.select("message_id", "quoted_whole", "quoted_own").where("n_quoted > 0")
-    for key in ("whole", "own"):
+                passage(0).alias("own"), passage(0, 1).alias("answer"),
+                passage(1).alias("quoted_own"), passage(1, 2).alias("quoted_answer")))
+    links = parsed.select("message_id", "quoted_answer", "quoted_own").where("n_quoted > 0")
+    for key in ("answer", "own"):
         first = parsed.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(f"quoted_{key}")).agg(
             F.min("message_id").alias(key))
         links = links.join(first, f"quoted_{key}", "left")
     earlier = lambda c: F.when(F.col(c) < F.col("message_id"), F.col(c))
-    parents = links.select("message_id", F.coalesce(earlier("whole"), earlier("own")).alias("parent_id"))
+    parents = links.select("message_id", F.coalesce(earlier("answer"), earlier("own")).alias("parent_id"))
     tree = stored(parsed.select("message_id").join(parents, "message_id", "left")
                   .withColumn("up", F.col("parent_id")).withColumn("depth", F.col("parent_id").isNotNull().cast("int"))
                   .withColumn("thread_id", F.coalesce("parent_id", "message_id")))
