@@ -89,9 +89,12 @@ def score_quality(docs: DataFrame, model: RuleModel, text_col: str = "text", out
     text, so scoring needs neither Python workers nor a shuffle. Null and empty
     texts are scored like any other.
     """
-    stats = "__stats"
-    logit = F.lit(model.bias)
-    for rule, weight in model.rules:
-        logit += weight * holds(rule, F.col(stats))
-    return (docs.withColumn(stats, F.array(*statistics(F.col(text_col))))
-            .withColumn(out, 1 / (1 + F.exp(-logit))).drop(stats))
+    def score(stats: Column) -> Column:
+        logit = F.lit(model.bias)
+        for rule, weight in model.rules:
+            logit += weight * holds(rule, stats)
+        return 1 / (1 + F.exp(-logit))
+
+    # Bound as a variable, the statistics are computed once per row, also where a
+    # filter on the score is moved towards the scan.
+    return docs.withColumn(out, F.transform(F.array(F.array(*statistics(F.col(text_col)))), score)[0])
