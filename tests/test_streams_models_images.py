@@ -47,9 +47,9 @@ def test_upsert_is_the_same_for_any_batching_and_replay(spark):
     for order in ([0, 1, 2], [2, 1, 0, 2, 0]):
         table = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "t")
         for b in order:
-            SP.upsert_into(spark, table, _df(spark, [r for i, r in enumerate(rows) if i % 3 == b]))
+            SP.upsert_into(spark, table, _df(spark, [r for i, r in enumerate(rows) if i % 3 == b]), f"b{b}")
         got = {(r["run"], r["tag"], r["scan_id"]): (r["pred_id"], r["y_pred"])
-               for r in spark.read.parquet(table).collect()}
+               for r in SP.read_latest(spark, table).collect()}
         assert got == want
 
 
@@ -61,7 +61,7 @@ def test_stream_restart_neither_loses_nor_double_counts(spark):
     SP.stream_effective_predictions(spark, src + "/*", state, sink).awaitTermination()
     _df(spark, rows[50:]).write.parquet(os.path.join(src, "b"))
     SP.stream_effective_predictions(spark, src + "/*", state, sink).awaitTermination()  # restart
-    got = {(r["run"], r["tag"], r["scan_id"]): (r["pred_id"], r["y_pred"]) for r in spark.read.parquet(sink).collect()}
+    got = {(r["run"], r["tag"], r["scan_id"]): (r["pred_id"], r["y_pred"]) for r in SP.read_latest(spark, sink).collect()}
     assert got == _brute_latest(rows)
 
 

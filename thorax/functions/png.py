@@ -1,6 +1,6 @@
 """PNG decoding and encoding with zlib and NumPy, for use inside tasks.
 
-Only what image lists hold is accepted: 8-bit grey or RGB, not interlaced.
+Only what image lists hold is accepted: 8-bit grey or RGB, interlaced or not.
 Anything else is reported with a reason rather than raised, so one bad file
 never fails a job.
 """
@@ -15,6 +15,8 @@ import numpy as np
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
 # Channels per accepted PNG colour type: 0 grey, 2 RGB.
 CHANNELS = {0: 1, 2: 3}
+# First row, first column, row step and column step of the interlacing passes.
+INTERLACE = [(0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1)]
 
 
 class PngError(ValueError):
@@ -39,45 +41,48 @@ def _chunks(data: bytes):
         pos = end
 
 
-def _paeth(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
-    p = a + b - c
-    pa, pb, pc = np.abs(p - a), np.abs(p - b), np.abs(p - c)
-    return np.where((pa <= pb) & (pa <= pc), a, np.where(pb <= pc, b, c))
-
-
 def _unfilter(rows: np.ndarray, bpp: int) -> np.ndarray:
-    """Undo the per-scanline filters (types 0-4)."""
+    """Undo the per-scanline filters (types 0-4).
+
+    A pixel depends on its left, upper and upper-left neighbours, so all pixels
+    of one diagonal can be restored together.
+    """
     kinds = rows[:, 0]
-    body = rows[:, 1:].astype(np.int32)
+    if kinds.max(initial=0) > 4:
+        raise PngError("bad filter")
     if not kinds.any():
-        return body.astype(np.uint8)
-    h, stride = body.shape
-    out = np.zeros((h, stride), dtype=np.int32)
-    prior = np.zeros(stride, dtype=np.int32)
-    for r in range(h):
-        f, line = kinds[r], body[r]
-        if f == 0:
-            cur = line
-        elif f == 1:
-            cur = np.cumsum(line.reshape(-1, bpp), axis=0).reshape(-1) & 255
-        elif f == 2:
-            cur = (line + prior) & 255
-        elif f in (3, 4):
-            cur = np.zeros(stride, dtype=np.int32)
-            for x in range(0, stride, bpp):
-                left = cur[x - bpp:x] if x else np.zeros(bpp, dtype=np.int32)
-                up = prior[x:x + bpp]
-                if f == 3:
-                    pred = (left + up) >> 1
-                else:
-                    ul = prior[x - bpp:x] if x else np.zeros(bpp, dtype=np.int32)
-                    pred = _paeth(left, up, ul)
-                cur[x:x + bpp] = (line[x:x + bpp] + pred) & 255
-        else:
-            raise PngError("bad filter")
-        out[r] = cur
-        prior = cur
-    return out.astype(np.uint8)
+        return rows[:, 1:]
+    h, w = len(rows), (rows.shape[1] - 1) // bpp
+    body = rows[:, 1:].reshape(h, w, bpp)
+    out = np.zeros((h + 1, w + 1, bpp), dtype=np.int16)
+    for diagonal in range(h + w - 1):
+        r = np.arange(max(0, diagonal - w + 1), min(h, diagonal + 1))
+        x = diagonal - r
+        left, up, corner = out[r + 1, x], out[r, x + 1], out[r, x]
+        to_left, to_up, to_corner = np.abs(up - corner), np.abs(left - corner), np.abs(left + up - 2 * corner)
+        nearest = np.where((to_left <= to_up) & (to_left <= to_corner), left, np.where(to_up <= to_corner, up, corner))
+        guess = np.choose(kinds[r][:, None], [0, left, up, (left + up) >> 1, nearest])
+        out[r + 1, x + 1] = (body[r, x] + guess) & 255
+    return out[1:, 1:].astype(np.uint8).reshape(h, w * bpp)
+
+
+def _pixels(raw: np.ndarray, height: int, width: int, channels: int, interlaced: bool) -> np.ndarray:
+    """Pixels from decompressed scanlines; an interlaced image holds one smaller
+    image per entry of ``INTERLACE``."""
+    out = np.zeros((height, width, channels), dtype=np.uint8)
+    at = 0
+    for y, x, dy, dx in INTERLACE if interlaced else [(0, 0, 1, 1)]:
+        h, w = -(-(height - y) // dy), -(-(width - x) // dx)
+        if h <= 0 or w <= 0:
+            continue
+        size = h * (w * channels + 1)
+        if at + size > len(raw):
+            raise PngError("bad image data")
+        out[y::dy, x::dx] = _unfilter(raw[at:at + size].reshape(h, -1), channels).reshape(h, w, channels)
+        at += size
+    if at != len(raw):
+        raise PngError("bad image data")
+    return out
 
 
 def decode(data: bytes | None) -> tuple[np.ndarray, int]:
@@ -91,13 +96,15 @@ def decode(data: bytes | None) -> tuple[np.ndarray, int]:
     header, parts = None, []
     for ctype, body in _chunks(data):
         if ctype == b"IHDR":
+            if len(body) != 13:
+                raise PngError("bad header")
             header = struct.unpack(">IIBBBBB", body)
         elif ctype == b"IDAT":
             parts.append(body)
     if header is None:
         raise PngError("no header")
     width, height, depth, colour, _comp, _filt, interlace = header
-    if depth != 8 or colour not in CHANNELS or interlace != 0:
+    if depth != 8 or colour not in CHANNELS or interlace > 1:
         raise PngError("unsupported format")
     if width == 0 or height == 0:
         raise PngError("empty image")
@@ -106,10 +113,9 @@ def decode(data: bytes | None) -> tuple[np.ndarray, int]:
         raw = zlib.decompress(b"".join(parts))
     except zlib.error as exc:
         raise PngError("bad image data") from exc
-    stride = width * ch
-    if len(raw) != height * (stride + 1):
+    if len(raw) < height * width * ch:  # a header may claim any size
         raise PngError("bad image data")
-    px = _unfilter(np.frombuffer(raw, dtype=np.uint8).reshape(height, stride + 1), ch).reshape(height, width, ch)
+    px = _pixels(np.frombuffer(raw, dtype=np.uint8), height, width, ch, bool(interlace))
     if ch == 1:
         px = np.repeat(px, 3, axis=2)
     return px, ch

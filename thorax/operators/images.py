@@ -173,19 +173,21 @@ def zoom_images(df: DataFrame, seed: int = 42, key: str = "file_id", low: float
                               seeded_uniform_at(key, "zoom", seed, 2).alias("fx")], image=image)
 
 
-def _resized_crop(px: np.ndarray, seed: int, size: int) -> np.ndarray:
-    rng = np.random.default_rng(int(seed) & 0x7FFFFFFFFFFFFFFF)
-    top, left, bh, bw = imaging.random_resized_box(px.shape[0], px.shape[1], rng)
+def _resized_crop(px: np.ndarray, share: float, shape: float, fy: float, fx: float, size: int) -> np.ndarray:
+    h, w = px.shape[:2]
+    bh, bw = imaging.box_of_share(h, w, float(share), float(shape))
+    top, left = int(float(fy) * (h - bh + 1)), int(float(fx) * (w - bw + 1))
     return imaging.crop_resize(px, top, left, bh, bw, size, size)
 
 
 def resized_crop(df: DataFrame, size: int = 224, seed: int = 42, key: str = "file_id",
                  image: str = "image") -> DataFrame:
     """Random box of 8-100 % of the area with aspect 3/4 to 4/3, resized to
-    ``size`` square. The draws come from a generator seeded by a hash of the
-    key, so they are repeatable and partition-independent."""
-    draw_seed = F.xxhash64(F.col(key), F.lit(seed), F.lit("resized_crop"))
-    return _apply(df, functools.partial(_resized_crop, size=size), [draw_seed.alias("seed")], image=image)
+    ``size`` square. Area, aspect and place are seeded hashes of the key, so
+    they are repeatable and partition-independent."""
+    draws = [seeded_uniform_at(key, "resized_crop", seed, i).alias(name)
+             for i, name in enumerate(("share", "shape", "fy", "fx"))]
+    return _apply(df, functools.partial(_resized_crop, size=size), draws, image=image)
 
 
 def _normalize(px: np.ndarray, mean, std) -> dict:
@@ -259,15 +261,11 @@ def _preprocess(px: np.ndarray, angle: int | None, scale: float | None, fy: floa
         out = imaging.rotate(out, float(angle))
     if scale is not None and not pd.isna(scale):
         out = _zoom(out, float(scale), float(fy), float(fx))
-    if size is None:
-        return out
     if morphology == "before":
         out = imaging.morphology_channels(out, 5)
-        out = _fit(out, size)
-        return imaging.center_crop(out, size, "prepare")
-    out = _fit(out, size)
-    out = imaging.center_crop(out, size, "prepare")
-    return imaging.morphology_channels(out, 1)
+    if size is not None:
+        out = imaging.center_crop(_fit(out, size), size, "prepare")
+    return imaging.morphology_channels(out, 1) if morphology == "after" else out
 
 
 def preprocess_images(df: DataFrame, size: int | None = 320, morphology: str = "after", augment: bool = False,
@@ -275,7 +273,7 @@ def preprocess_images(df: DataFrame, size: int | None = 320, morphology: str = "
     """The preparation chain in one Arrow pass: optional random rotation and
     zoom, then either morphology (5 iterations), aspect fit and centre crop
     (``morphology='before'``) or fit, crop and morphology (1 iteration,
-    ``'after'``). With ``size=None`` only the augmentation runs."""
+    ``'after'``). With ``size=None`` images keep their size."""
     if morphology not in ("before", "after"):
         raise ValueError(f"unknown morphology placement {morphology!r}")
     if augment:

@@ -9,14 +9,14 @@ driver; rows never do. Scoring is a JVM-side expression (``zip_with`` and
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_MODEL_ROWS = 10_000
-
 
 def dot(vec: Column | str, weights: Sequence[float] | Column) -> Column:
     """Dot product of an array column with a literal (or array column)."""
@@ -39,14 +39,12 @@ class LinearModel:
 def load_linear_models(model_weights: DataFrame, names: Sequence[str] | None = None) -> dict[str, LinearModel]:
     """Read linear heads from a ``model, class_index, weights, bias`` table.
 
-    A model is a handful of rows, so its parameters are collected; the read
-    is capped to refuse a table that is not a model."""
+    For a few models picked by name; to apply all models of a table, pass the
+    table to :func:`score_many`."""
     df = model_weights.dropDuplicates(["model", "class_index"])
     if names is not None:
         df = df.where(F.col("model").isin(list(names)))
-    rows = df.limit(MAX_MODEL_ROWS + 1).collect()
-    if len(rows) > MAX_MODEL_ROWS:
-        raise ValueError("model table too large to be a set of linear heads")
+    rows = df.collect()
     models: dict[str, dict[int, tuple[list[float], float]]] = {}
     for r in rows:
         models.setdefault(r["model"], {})[int(r["class_index"])] = (list(r["weights"]), float(r["bias"]))
@@ -76,19 +74,39 @@ def score_linear(features: DataFrame, model: LinearModel, x: str = "embedding")
             .withColumn("p", F.col("scores")[F.col("y_pred")]).drop("__s"))
 
 
-def score_many(features: DataFrame, models: dict[str, LinearModel], x: str = "embedding") -> DataFrame:
-    """Every row scored by every model (``model`` column), by exploding the
-    literal parameter list; no join."""
-    params = F.array(*[F.struct(F.lit(name).alias("model"),
-                                F.lit([float(v) for v in m.weights[0]]).alias("w0"), F.lit(m.bias[0]).alias("b0"),
-                                F.lit([float(v) for v in m.weights[1]]).alias("w1"), F.lit(m.bias[1]).alias("b1"))
-                       for name, m in sorted(models.items())])
-    per = features.withColumn("__m", F.explode(params))
-    z0 = F.col("__m.b0") + dot(x, F.col("__m.w0"))
-    z1 = F.col("__m.b1") + dot(x, F.col("__m.w1"))
-    s0, s1 = softmax2(z0, z1)
-    return (per.withColumn("model", F.col("__m.model")).withColumn("p1", s1).withColumn("p0", s0)
-            .withColumn("y_pred", F.when(F.col("p1") > F.col("p0"), 1).otherwise(0)).drop("__m"))
+def score_many(features: DataFrame, model_weights: DataFrame, x: str = "embedding") -> DataFrame:
+    """Every row scored by every linear head of a ``model, class_index,
+    weights, bias`` table, with ``model, p0, p1, y_pred``.
+
+    The heads stay a table of any length: one row per model meets every
+    feature row, and the larger logit decides."""
+    of = lambda c, k: F.max_by(c, F.when(F.col("class_index") == k, 1))
+    heads = model_weights.groupBy("model").agg(of("weights", 0).alias("__w0"), of("bias", 0).alias("__b0"),
+                                               of("weights", 1).alias("__w1"), of("bias", 1).alias("__b1"))
+    scored = features.crossJoin(heads).withColumn("__z0", F.col("__b0") + dot(x, F.col("__w0"))).withColumn(
+        "__z1", F.col("__b1") + dot(x, F.col("__w1")))
+    p0, p1 = softmax2(F.col("__z0"), F.col("__z1"))
+    return (scored.withColumns({"p0": p0, "p1": p1, "y_pred": (F.col("__z1") > F.col("__z0")).cast("int")})
+            .drop("__w0", "__b0", "__w1", "__b1", "__z0", "__z1"))
+
+
+def score_with(features: DataFrame, load_model: Callable[[], Callable[[np.ndarray], np.ndarray]],
+               x: str = "embedding") -> DataFrame:
+    """Score rows with any model: adds ``scores`` and ``y_pred``, the class of
+    the largest score (the first on ties).
+
+    ``load_model`` is called once per task and returns a function from a matrix
+    of feature rows to a matrix of class scores. Rows without a vector get null.
+    """
+    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        model = load_model()
+        for vectors in batches:
+            known = vectors.notna()
+            scores = iter(np.asarray(model(np.stack(vectors[known].tolist())), dtype=float) if known.any() else ())
+            yield pd.Series([next(scores) if k else None for k in known], dtype=object)
+
+    scored = features.withColumn("scores", F.pandas_udf(predict, "array<double>")(F.col(x)))
+    return scored.withColumn("y_pred", (F.array_position("scores", F.array_max("scores")) - 1).cast("int"))
 
 
 # ---------------------------------------------------------------- densities
@@ -270,6 +288,8 @@ def train_softmax(data: DataFrame, epochs: int, lr: float, patience: int | None,
         state = TrainState(weights=[[0.0] * dim, [0.0] * dim], bias=[0.0, 0.0])
     pending: EpochRecord | None = None
     start = len(state.records)
+    if start >= epochs:
+        return state
     for epoch in range(start + 1, epochs + 2):
         if state.stopped:
             break

@@ -105,7 +105,7 @@ def ingest_run_logs(spark: SparkSession, root: str, out_dir: str | None = None)
     (history.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run").parquet(f"{out_dir}/history"))
     L.unparsed_counts(lines).write.mode("overwrite").parquet(f"{out_dir}/unparsed")
-    return spark.read.parquet(f"{out_dir}/history").select(
+    return spark.read.schema(history.schema).parquet(f"{out_dir}/history").select(
         "run", "epoch", "ts", "train_loss", "train_acc", "train_time", "test_loss", "test_acc", "test_time")
 
 
@@ -166,8 +166,8 @@ def write_images(spark: SparkSession, root: str, variant: str = "raw", out_dir:
         F.lit(variant).alias("variant"), F.coalesce("list_name", F.lit("unlisted")).alias("split"), "filename", "image")
     W.write_images(images, f"{out_dir}/images")
     if export:
-        W.export_png(spark.read.parquet(f"{out_dir}/images"), f"{out_dir}/png").count()
-    back = spark.read.parquet(f"{out_dir}/images")
+        W.export_png(spark.read.schema(images.schema).parquet(f"{out_dir}/images"), f"{out_dir}/png").count()
+    back = spark.read.schema(images.schema).parquet(f"{out_dir}/images")
     return back.select("variant", "split", "filename", F.col("image.height").alias("height"),
                        F.col("image.width").alias("width"))
 
@@ -185,7 +185,7 @@ def write_by_class(spark: SparkSession, root: str, out_dir: str | None = None) -
     chosen = files_at(files, wanted).withColumn("filename", M.file_name("path"))
     laid = placed.join(chosen, "filename").select("split", "class", "filename", "content")
     laid.write.mode("overwrite").partitionBy("split", "class").parquet(f"{out_dir}/layout")
-    back = spark.read.parquet(f"{out_dir}/layout")
+    back = spark.read.schema(laid.schema).parquet(f"{out_dir}/layout")
     counts = back.groupBy("split", "class").agg(F.count_distinct("filename").alias("n"))
     grid = lab.select(F.col("list_name").alias("split")).distinct().select(
         "split", F.explode(F.array(F.lit("negative"), F.lit("positive"))).alias("class"))

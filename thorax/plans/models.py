@@ -39,13 +39,12 @@ def evaluate_datasets(spark: SparkSession, root: str, out_dir: str | None = None
     folder under the shared folder)."""
     out_dir = out_dir or new_work_dir(spark, "evaluate_datasets")
     scans = read_table(spark, root, "scans")
-    heads = MD.load_linear_models(read_table(spark, root, "model_weights"))
     feats = _features(spark, root).join(scans.select("scan_id", "list_name"), "scan_id")
-    scored = MD.score_many(feats, heads).select("list_name", "model", "scan_id", "p0", "p1", "y_pred")
+    scored = MD.score_many(feats, read_table(spark, root, "model_weights")).select("list_name", "model", "scan_id", "p0", "p1", "y_pred")
     scored.write.mode("overwrite").partitionBy("model").parquet(f"{out_dir}/predictions")
     (scans.join(_features(spark, root).select("scan_id"), "scan_id", "left_anti")
      .select("scan_id", "list_name", "filename").write.mode("overwrite").parquet(f"{out_dir}/without_features"))
-    written = spark.read.parquet(f"{out_dir}/predictions")
+    written = spark.read.schema(scored.schema).parquet(f"{out_dir}/predictions")
     pairs = written.join(scan_labels(scans), "scan_id")
     return E.classification_report(pairs, ("list_name", "model"))
 
@@ -149,7 +148,9 @@ def train_and_monitor(spark: SparkSession, root: str, run: str = "softmax-featur
     folder resumes from the last finished epoch.
     """
     if out_dir is None:
-        ident = hashlib.md5(f"{root}|{epochs}|{lr}|{patience}".encode()).hexdigest()[:12]
+        content = tuple(read_table(spark, root, table).agg(
+            F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first() for table in ("scans", "features"))
+        ident = hashlib.md5(f"{root}|{content}|{epochs}|{lr}|{patience}".encode()).hexdigest()[:12]
         out_dir = f"{shared_dir(spark)}/thorax/train_and_monitor/{run}-{ident}"
     scans = read_table(spark, root, "scans")
     feats = _features(spark, root)

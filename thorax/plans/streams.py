@@ -47,5 +47,5 @@ def upsert_predictions(spark: SparkSession, root: str, out_dir: str | None = Non
     table = f"{out_dir}/table"
     order = list(range(batches - 1, -1, -1)) + [batches - 1]
     for b in order:
-        SP.upsert_into(spark, table, preds.where(slot == b))
-    return spark.read.parquet(table).select(*SP.TARGET_COLUMNS)
+        SP.upsert_into(spark, table, preds.where(slot == b), f"batch-{b}")
+    return SP.read_latest(spark, table)

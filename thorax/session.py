@@ -142,19 +142,3 @@ def read_small_text(uri: str) -> str | None:
         return None
     with fs.open_input_stream(path) as f:
         return f.read().decode("utf-8")
-
-
-def remove_own_folder(spark: SparkSession, uri: str) -> None:
-    """Delete a folder that the calling job created in this run (a staging
-    folder), through the Hadoop file system that wrote it. Never used on
-    paths that come from arguments, settings or data."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(uri)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-
-
-def folder_exists(spark: SparkSession, uri: str) -> bool:
-    """Whether a folder exists, through the Hadoop file system of its URI."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(uri)
-    return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path))

@@ -31,7 +31,7 @@ def parse_manifest_lines(lines: DataFrame) -> DataFrame:
     exactly ``positive`` or ``negative``. Otherwise the status says why:
     ``empty``, ``field_count`` or ``bad_class``; the fields are then NULL.
     """
-    text = F.regexp_replace("line", "\r$", "")
+    text = F.regexp_replace("line", r"\r\z", "")
     parts = F.split(text, " ", -1)
     four = (F.size(parts) == 4) & F.forall(parts, lambda p: F.length(p) > 0)
     cls = F.element_at(parts, 3)

@@ -9,15 +9,12 @@ table is the same for any batching, order or replay of batches.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from thorax.functions.dedupe import PREDICTION_KEY, latest_by
 from thorax.functions.labels import scan_labels
-from thorax.session import folder_exists, remove_own_folder
 
 ORDER = ("written_at", "pred_id")
 TARGET_COLUMNS = ("run", "tag", "scan_id", "pred_id", "y_pred", "scores", "written_at")
@@ -31,34 +28,22 @@ def merge_latest(target: DataFrame | None, batch: DataFrame) -> DataFrame:
     return latest_by(rows, PREDICTION_KEY, ORDER).select(*TARGET_COLUMNS)
 
 
-def upsert_into(spark: SparkSession, table_dir: str, batch: DataFrame, buckets: int = 1) -> None:
-    """Merge a batch into a Parquet table partitioned by run (and, for very
-    large runs, by ``buckets`` hash buckets of the scan within a run).
+def upsert_into(spark: SparkSession, table_dir: str, batch: DataFrame, name: str) -> None:
+    """Add a batch to a keyed table, as the folder ``name`` of its own.
 
-    A scoring pass delivers one run's sets, so a delivery touches few
-    partitions; only those are read and rewritten (dynamic partition
-    overwrite). Replaying a batch rewrites the same rows. Partitions are
-    the unit of rewrite, so more buckets shrink each rewrite but multiply
-    files: keep them for runs far larger than a partition should be.
+    Earlier batches are never read or rewritten; :func:`read_latest` picks the
+    effective rows. Replaying a batch under its name replaces the folder with
+    the same rows, so a stop at any point loses and repeats nothing once the
+    batch has been replayed.
     """
-    def bucketed(df: DataFrame) -> DataFrame:
-        return df.withColumn("bucket", F.pmod(F.xxhash64("scan_id"), F.lit(buckets)).cast("int"))
-
-    keyed = bucketed(batch.select(*TARGET_COLUMNS))
-    touched = keyed.select("run", "bucket").distinct()
-    if folder_exists(spark, table_dir):
-        current = spark.read.parquet(table_dir).join(touched, ["run", "bucket"], "left_semi")
-        staged = current.select(*TARGET_COLUMNS).unionByName(keyed.select(*TARGET_COLUMNS))
-    else:  # first batch: no table yet
-        staged = keyed.select(*TARGET_COLUMNS)
-    merged = bucketed(latest_by(staged, PREDICTION_KEY, ORDER))
-    # Cut the lineage before overwriting the partitions it was read from: the
-    # merge is written to a staging folder of this call, then copied in.
-    staging = f"{table_dir}.staging/{uuid.uuid4().hex}"
-    merged.write.parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run", "bucket").parquet(table_dir))
-    remove_own_folder(spark, staging)
+    batch.select(*TARGET_COLUMNS).write.mode("overwrite").parquet(f"{table_dir}/{name}")
+
+
+def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The effective row per key over all batches of a keyed table."""
+    schema = T.StructType([PREDICTION_SCHEMA[c] for c in TARGET_COLUMNS])
+    rows = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(table_dir)
+    return latest_by(rows, PREDICTION_KEY, ORDER).select(*TARGET_COLUMNS)
 
 
 def confusion_from_effective(effective: DataFrame, labels: DataFrame) -> DataFrame:
@@ -86,20 +71,19 @@ def stream_effective_predictions(spark: SparkSession, source_dir: str, state_dir
                                  max_files_per_trigger: int = 1):
     """Start a streaming query over Parquet deliveries in ``source_dir``.
 
-    Each micro-batch is merged into ``sink_table`` by :func:`upsert_into`,
-    which keeps the effective row per key. The keyed table is the state: it
-    is partitioned by run and only touched partitions are rewritten, so no
+    Each micro-batch is written once to a folder of ``sink_table`` named after
+    its number, and :func:`read_latest` gives the effective row per key. No
     state store grows with every key ever seen (a watermark would bound one,
     but would drop late deliveries). The checkpoint in ``state_dir`` records
-    source offsets; a restart replays at most the last batch, and replaying
-    a merge changes nothing, so rows are neither lost nor counted twice.
+    source offsets; a restart replays at most the last batch into its own
+    folder, so rows are neither lost nor counted twice.
     Returns the running query (``availableNow``: it stops when caught up).
     """
     stream = (spark.readStream.schema(PREDICTION_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(source_dir))
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        upsert_into(batch.sparkSession, sink_table, batch)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        upsert_into(batch.sparkSession, sink_table, batch, f"batch-{batch_id}")
 
     return (stream.writeStream.option("checkpointLocation", state_dir).foreachBatch(apply)
             .trigger(availableNow=True).start())
@@ -107,4 +91,4 @@ def stream_effective_predictions(spark: SparkSession, source_dir: str, state_dir
 
 def live_metrics(spark: SparkSession, sink_table: str, scans: DataFrame) -> DataFrame:
     """Current confusion counts from the merged table."""
-    return confusion_from_effective(spark.read.parquet(sink_table), scan_labels(scans))
+    return confusion_from_effective(read_latest(spark, sink_table), scan_labels(scans))
