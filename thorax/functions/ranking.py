@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thorax.functions.hashing import seeded_bucket, seeded_hash
+from thorax.session import shared_dir
 
 
 def position(df: DataFrame, group: Sequence[str], order: Sequence[Column], bucket: Column,
@@ -93,4 +94,7 @@ def global_position(df: DataFrame, order: Sequence[Column], partitions: int | No
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).withColumn("__range", F.spark_partition_id())
-    return position(ranged, [], order, F.col("__range"), out).drop("__range")
+    # Spark may sample other bounds when a plan is computed again, so the rows are
+    # stored with their partition before they are counted and numbered.
+    shared_dir(df.sparkSession)
+    return position(ranged.checkpoint(), [], order, F.col("__range"), out).drop("__range")
