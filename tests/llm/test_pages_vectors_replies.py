@@ -75,3 +75,10 @@ def test_replies_become_conversations(spark):
         1: (1, None, 0, 0), 2: (1, 1, 1, 1), 4: (1, 1, 1, 2), 3: (1, 2, 2, 3), 5: (5, None, 0, 0),
         6: (6, None, 0, 0), 7: (7, None, 0, 0), 8: (8, None, 0, 0)}
     assert rows[2].text.strip() == "I am." and rows[6].text == "What?"
+
+
+def test_long_thread_keeps_its_order(spark):
+    mail = [(i, f"turn {i}" + (f"\n> turn {i - 1}" if i % 300 else "")) for i in range(3000)]
+    rows = replies.link_replies(spark.createDataFrame(mail, "message_id bigint, text string").repartition(7)).collect()
+    assert len(rows) == 3000
+    assert all(r.position == r.depth == r.message_id % 300 and r.thread_id == r.message_id - r.depth for r in rows)

@@ -61,17 +61,19 @@ def link_replies(messages: DataFrame, id_col: str = "message_id", text_col: str
         links = links.join(first, f"quoted_{key}", "left")
     earlier = lambda c: F.when(F.col(c) < F.col("message_id"), F.col(c))
     parents = links.select("message_id", F.coalesce(earlier("answer"), earlier("own")).alias("parent_id"))
+    partitions = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tree = stored(parsed.select("message_id").join(parents, "message_id", "left")
                   .withColumn("up", F.col("parent_id")).withColumn("depth", F.col("parent_id").isNotNull().cast("int"))
                   .withColumn("thread_id", F.coalesce("parent_id", "message_id")))
-    # Each round doubles the number of replies that a message has looked up.
+    # Each round doubles the number of replies that a message has looked up; those
+    # that have reached the first message are not joined again.
     while tree.where("up IS NOT NULL").limit(1).count():
         above = tree.select(F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"),
                             F.col("thread_id").alias("root"))
-        tree = stored(tree.join(above, "up", "left").select(
-            "message_id", "parent_id", F.col("next").alias("up"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            F.coalesce("root", "thread_id").alias("thread_id")))
+        climbed = tree.where("up IS NOT NULL").join(above, "up").select(
+            "message_id", "parent_id", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"),
+            F.col("root").alias("thread_id"))
+        tree = stored(tree.where("up IS NULL").unionByName(climbed).coalesce(partitions))
     ordered = global_position(tree.drop("up"), [F.col("thread_id"), F.col("depth"), F.col("message_id")], out="at")
     starts = ordered.where("message_id = thread_id").select("thread_id", F.col("at").alias("first"))
     return (ordered.join(starts, "thread_id").join(parsed.select("message_id", "text", "n_quoted"), "message_id")
