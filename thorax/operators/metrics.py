@@ -28,6 +28,21 @@ def truth_pairs(predictions: DataFrame, scans: DataFrame) -> DataFrame:
         "run", "tag", "scan_id", "y", "y_pred")
 
 
+def misread_scans(predictions: DataFrame, scans: DataFrame) -> DataFrame:
+    """Per labelled scan with a prediction: how many prediction sets predict it
+    and how many of them get it wrong.
+
+    Predictions are counted per scan before they meet the scan lines, so the
+    join moves one row per scan."""
+    votes = valid_predictions(predictions).groupBy("scan_id").agg(
+        F.count(F.lit(1)).alias("n_sets"), F.count_if(F.col("y_pred") == 1).alias("__ones"))
+    wrong = F.when(F.col("y") == 1, F.col("n_sets") - F.col("__ones")).otherwise(F.col("__ones"))
+    return (labelled(scans.select("scan_id", "filename", "source", "class")).join(votes, "scan_id")
+            .withColumn("n_wrong", wrong)
+            .select("scan_id", "filename", "source", "y", "n_sets", "n_wrong",
+                    ratio(F.col("n_wrong"), F.col("n_sets")).alias("wrong_share")))
+
+
 def confusion_counts(pairs: DataFrame, by: Sequence[str] = SET_KEY) -> DataFrame:
     y, p = F.col("y"), F.col("y_pred")
     return pairs.groupBy(*by).agg(

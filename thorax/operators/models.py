@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -130,20 +130,40 @@ def gaussian_density(x: Column, y: Column, mx: float, my: float, vxx: float, vyy
     return F.exp(F.lit(-0.5) * q) / F.lit(2 * math.pi * math.sqrt(det))
 
 
-def assign_by_density(points: DataFrame, params: dict[int, dict], x: str = "x", y: str = "y") -> DataFrame:
+# The density of a class at (x, y), given the fitted values of the class.
+Density = Callable[[Column, Column, dict], Column]
+
+
+def normal_density(x: Column, y: Column, fitted: dict) -> Column:
+    """The bivariate normal density with the mean and covariance of the class."""
+    return gaussian_density(x, y, *[fitted[c] for c in ("mx", "my", "vxx", "vyy", "vxy")])
+
+
+def assign_by_density(points: DataFrame, params: dict[int, dict], x: str = "x", y: str = "y",
+                      density: Density = normal_density) -> DataFrame:
     """For every point the 1-based class with the highest density (first
     wins ties) and that density; class 0 when no density is positive.
     ``params`` maps class label -> mean and covariance (collected from
-    :func:`gaussian_params`, one row per class)."""
-    labels = sorted(params)
-    dens = [gaussian_density(F.col(x), F.col(y), *[params[k][c] for c in ("mx", "my", "vxx", "vyy", "vxy")])
-            for k in labels]
-    arr = F.array(*[F.coalesce(d, F.lit(0.0)) for d in dens])
-    best = F.array_max(arr)
-    cls = F.when(best > 0, F.array_position(arr, best)).otherwise(F.lit(0)).cast("int")
-    return points.withColumn("__d", arr).select(
-        *[c for c in points.columns], cls.alias("cls"),
-        F.when(best > 0, best).otherwise(F.lit(0.0)).alias("density"))
+    :func:`gaussian_params`, one row per class), which ``density`` gets."""
+    known = [F.coalesce(F.nanvl(density(F.col(x), F.col(y), params[k]), F.lit(0.0)), F.lit(0.0))
+             for k in sorted(params)]
+    scored = points.withColumn("__d", F.array(*known))
+    best = F.greatest(F.array_max("__d"), F.lit(0.0))
+    cls = F.when(best > 0, F.array_position("__d", best)).otherwise(F.lit(0)).cast("int")
+    return scored.select(*points.columns, cls.alias("cls"), best.alias("density"))
+
+
+def grid(spark: SparkSession, n: int, xmin: float, xmax: float, ymin: float, ymax: float) -> DataFrame:
+    """``i, j, x, y``: n x n evenly spaced points, the limits included."""
+    cell = spark.range(n * n).select(F.floor(F.col("id") / n).cast("int").alias("i"),
+                                     (F.col("id") % n).cast("int").alias("j"))
+    steps = max(n - 1, 1)
+
+    def at(index: str, low: float, high: float) -> Column:
+        return F.lit(low) + F.col(index) * F.lit(None if low is None else high - low) / steps
+
+    return cell.select("i", "j", at("i", xmin, xmax).cast("double").alias("x"),
+                       at("j", ymin, ymax).cast("double").alias("y"))
 
 
 def class_ellipses(params: DataFrame, n_contours: int = 3) -> DataFrame:

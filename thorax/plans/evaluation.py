@@ -34,6 +34,11 @@ def classification_report(spark: SparkSession, root: str) -> DataFrame:
     return E.classification_report(_pairs(spark, root))
 
 
+def misread_scans(spark: SparkSession, root: str) -> DataFrame:
+    """Per labelled scan, the prediction sets that get it wrong, to find mislabelled or hard images."""
+    return E.misread_scans(read_table(spark, root, "predictions"), read_table(spark, root, "scans"))
+
+
 def epoch_loss(spark: SparkSession, root: str, batch_size: int = 50) -> DataFrame:
     """Mean over batches of 50 of the batch mean of minus the true-class score, per prediction set."""
     scored = E.scored_pairs(read_table(spark, root, "predictions"), read_table(spark, root, "scans"))
@@ -221,3 +226,15 @@ WITH eff AS (
 )
 SELECT run, tag, count(*) FILTER (WHERE y_pred = 1) AS positives, count(*) FILTER (WHERE y_pred = 0) AS negatives
 FROM eff WHERE y_pred IN (0, 1) GROUP BY run, tag"""
+
+MISREAD_SCANS_SQL = """
+WITH eff AS (
+    SELECT * FROM (SELECT scan_id, y_pred, row_number() OVER (PARTITION BY run, tag, scan_id
+                                                             ORDER BY written_at DESC, pred_id DESC) AS rn
+                   FROM predictions) WHERE rn = 1 AND y_pred IN (0, 1)
+),
+lab AS (SELECT scan_id, filename, source,
+               CASE lower(trim(class)) WHEN 'positive' THEN 1 WHEN 'negative' THEN 0 END AS y FROM scans)
+SELECT l.scan_id, l.filename, l.source, l.y, count(*) AS n_sets, count(*) FILTER (WHERE e.y_pred <> l.y) AS n_wrong,
+       count(*) FILTER (WHERE e.y_pred <> l.y) / count(*) AS wrong_share
+FROM lab l JOIN eff e USING (scan_id) WHERE l.y IS NOT NULL GROUP BY ALL"""

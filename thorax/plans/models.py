@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from thorax.functions.dedupe import latest_features
-from thorax.functions.labels import labelled, scan_labels
+from thorax.functions.labels import label_of, labelled, scan_labels
 from thorax.operators import metrics as E
 from thorax.operators import models as MD
 from thorax.session import new_work_dir, read_small_text, shared_dir, write_small_text
@@ -31,22 +31,31 @@ def score_table(spark: SparkSession, root: str, model: str = "linear-head-a") ->
     return MD.score_linear(_features(spark, root), heads[model]).select("scan_id", "scores", "y_pred", "p")
 
 
+def evaluate_datasets_predictions(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The prediction of every stored head for every scan with a feature
+    vector, with the scan's label where it has one.
+
+    The predictions are stored under ``out_dir`` by list and model."""
+    out_dir = out_dir or new_work_dir(spark, "evaluate_datasets")
+    scans = read_table(spark, root, "scans").select("scan_id", "list_name", label_of().alias("y"))
+    scored = MD.score_many(_features(spark, root).join(scans, "scan_id"), read_table(spark, root, "model_weights"))
+    rows = scored.select("list_name", "model", "scan_id", "y", "p1", "y_pred")
+    rows.write.mode("overwrite").partitionBy("list_name", "model").parquet(f"{out_dir}/predictions")
+    return spark.read.schema(rows.schema).parquet(f"{out_dir}/predictions").select(*rows.columns)
+
+
 def evaluate_datasets(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Score every list with every stored head and report per (list, model).
 
-    Writes the per-scan predictions (partitioned by model) and the scans
-    that have no usable feature vector under ``out_dir`` (default: a fresh
-    folder under the shared folder)."""
+    Stores the predictions (see :func:`evaluate_datasets_predictions`) and the
+    scans that have no usable feature vector under ``out_dir`` (default: a
+    fresh folder under the shared folder)."""
     out_dir = out_dir or new_work_dir(spark, "evaluate_datasets")
     scans = read_table(spark, root, "scans")
-    feats = _features(spark, root).join(scans.select("scan_id", "list_name"), "scan_id")
-    scored = MD.score_many(feats, read_table(spark, root, "model_weights")).select("list_name", "model", "scan_id", "p0", "p1", "y_pred")
-    scored.write.mode("overwrite").partitionBy("model").parquet(f"{out_dir}/predictions")
     (scans.join(_features(spark, root).select("scan_id"), "scan_id", "left_anti")
      .select("scan_id", "list_name", "filename").write.mode("overwrite").parquet(f"{out_dir}/without_features"))
-    written = spark.read.schema(scored.schema).parquet(f"{out_dir}/predictions")
-    pairs = written.join(scan_labels(scans), "scan_id")
-    return E.classification_report(pairs, ("list_name", "model"))
+    predicted = evaluate_datasets_predictions(spark, root, out_dir)
+    return E.classification_report(predicted.where(F.col("y").isNotNull()), ("list_name", "model"))
 
 
 def _points(spark: SparkSession, root: str) -> DataFrame:
@@ -54,28 +63,48 @@ def _points(spark: SparkSession, root: str) -> DataFrame:
                                          F.col("embedding")[1].cast("double").alias("y"))
 
 
-def _class_params(points: DataFrame, scans: DataFrame, list_name: str | None) -> DataFrame:
+def _labelled_points(points: DataFrame, scans: DataFrame, list_name: str | None) -> DataFrame:
     lab = labelled(scans.select("scan_id", "list_name", "class"), out="label")
     if list_name is not None:
         lab = lab.where(F.col("list_name") == list_name)
-    pts = points.join(lab.select("scan_id", "label"), "scan_id").withColumnRenamed("y", "y_coord")
-    return MD.gaussian_params(pts.withColumnRenamed("label", "y"), "y", "x", "y_coord")
+    return points.withColumnRenamed("y", "y_coord").join(
+        lab.select("scan_id", F.col("label").alias("y")), "scan_id")
 
 
-def assign_by_density(spark: SparkSession, root: str, list_name: str = "pool") -> DataFrame:
-    """Class of highest Gaussian density (fitted on the labelled pool) for
-    every feature point."""
+def _class_params(points: DataFrame) -> dict[int, dict]:
+    """Label -> mean and covariance of its points; None for a label without points."""
+    fitted = {r["y"]: r.asDict() for r in MD.gaussian_params(points).collect()}
+    return {k: fitted.get(k, dict.fromkeys(("n", "mx", "my", "vxx", "vyy", "vxy"))) for k in (0, 1)}
+
+
+def assign_by_density(spark: SparkSession, root: str, list_name: str = "pool",
+                      density: MD.Density = MD.normal_density) -> DataFrame:
+    """Class of highest density for every feature point, by default under
+    normal densities fitted on the labelled pool."""
     points = _points(spark, root)
-    params = {r["y"]: r.asDict() for r in _class_params(points, read_table(spark, root, "scans"), list_name).collect()}
-    for k in (0, 1):
-        params.setdefault(k, {"mx": None, "my": None, "vxx": None, "vyy": None, "vxy": None})
-    return MD.assign_by_density(points, params).select("scan_id", "x", "y", "cls", "density")
+    params = _class_params(_labelled_points(points, read_table(spark, root, "scans"), list_name))
+    return MD.assign_by_density(points, params, density=density).select("scan_id", "x", "y", "cls", "density")
+
+
+def decision_regions(spark: SparkSession, root: str, n: int = 500, density: MD.Density = MD.normal_density,
+                     limits: tuple[float, float, float, float] | None = None) -> DataFrame:
+    """The likeliest class at each point of an ``n`` x ``n`` grid over the first
+    two feature values. ``limits`` are xmin, xmax, ymin and ymax (default: those
+    of the labelled pool points)."""
+    points = _labelled_points(_points(spark, root), read_table(spark, root, "scans"), "pool").persist()
+    try:
+        params = _class_params(points)
+        if limits is None:
+            limits = tuple(points.agg(F.min("x"), F.max("x"), F.min("y_coord"), F.max("y_coord")).first())
+    finally:
+        points.unpersist()
+    return MD.assign_by_density(MD.grid(spark, n, *limits), params, density=density)
 
 
 def class_ellipses(spark: SparkSession, root: str, n_contours: int = 3) -> DataFrame:
     """k-sigma ellipses of each class over labelled points of every list."""
-    params = _class_params(_points(spark, root), read_table(spark, root, "scans"), None)
-    return MD.class_ellipses(params, n_contours)
+    points = _labelled_points(_points(spark, root), read_table(spark, root, "scans"), None)
+    return MD.class_ellipses(MD.gaussian_params(points), n_contours)
 
 
 def _labelled_vectors(spark: SparkSession, root: str) -> DataFrame:
@@ -331,3 +360,32 @@ UNION ALL SELECT list_name, model, 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f
 UNION ALL SELECT list_name, model, 'weighted avg', coalesce((p0 * s0 + p1 * s1) / nullif(n, 0), 0),
                  coalesce((r0 * s0 + r1 * s1) / nullif(n, 0), 0), coalesce((f0 * s0 + f1 * s1) / nullif(n, 0), 0), n
           FROM f"""
+
+EVALUATE_DATASETS_PREDICTIONS_SQL = f"""
+WITH {LATEST_FEATURES},
+heads AS (SELECT model, class_index, any_value(weights) AS weights, any_value(bias) AS bias
+          FROM model_weights GROUP BY model, class_index),
+z AS (SELECT s.list_name, h0.model, f.scan_id,
+             CASE lower(trim(s.class)) WHEN 'positive' THEN 1 WHEN 'negative' THEN 0 END AS y,
+             h0.bias + list_inner_product(f.embedding::DOUBLE[], h0.weights) AS z0,
+             h1.bias + list_inner_product(f.embedding::DOUBLE[], h1.weights) AS z1
+      FROM feats f JOIN scans s USING (scan_id)
+      JOIN heads h0 ON h0.class_index = 0 JOIN heads h1 ON h1.model = h0.model AND h1.class_index = 1)
+SELECT list_name, model, scan_id, y, 1 / (1 + exp(z0 - z1)) AS p1, (z1 > z0)::INTEGER AS y_pred FROM z"""
+
+DECISION_REGIONS_SQL = f"""
+WITH {CLASS_PARAMS},
+pool AS (SELECT l.y, x, yc FROM pts JOIN labels l USING (scan_id) WHERE l.list_name = 'pool'),
+p AS (SELECT y, avg(x) AS mx, avg(yc) AS my, var_samp(x) AS a, var_samp(yc) AS c, covar_samp(x, yc) AS b
+      FROM pool GROUP BY y),
+box AS (SELECT min(x) AS x0, max(x) AS x1, min(yc) AS y0, max(yc) AS y1 FROM pool),
+grid AS (SELECT i::INTEGER AS i, j::INTEGER AS j, x0 + i * (x1 - x0) / 499 AS x, y0 + j * (y1 - y0) / 499 AS y
+         FROM box, range(500) t(i), range(500) u(j)),
+d AS (SELECT i, j, grid.x, grid.y, p.y AS label,
+             exp(-0.5 * ((grid.x - mx) * (grid.x - mx) * c - 2 * b * (grid.x - mx) * (grid.y - my)
+                         + (grid.y - my) * (grid.y - my) * a) / (a * c - b * b))
+             / (2 * pi() * sqrt(a * c - b * b)) AS density
+      FROM grid, p WHERE a * c - b * b > 0)
+SELECT i, j, any_value(x) AS x, any_value(y) AS y,
+       CASE WHEN max(density) > 0 THEN arg_max(label + 1, density) ELSE 0 END::INTEGER AS cls, max(density) AS density
+FROM d GROUP BY i, j"""
