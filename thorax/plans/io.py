@@ -12,6 +12,7 @@ from thorax.functions.joins import broadcast_if_small
 from thorax.functions.labels import class_name_of, labelled
 from thorax.operators import manifest as M
 from thorax.operators.catalogue import first_line_by_name
+from thorax.operators.sampling import balance_first_lines
 from thorax.plans.images import spread_for_cpu
 from thorax.sinks import files as W
 from thorax.sources import images as SI
@@ -78,12 +79,13 @@ def ingest_manifest_lines(spark: SparkSession, root: str, out_dir: str | None =
     and invalid ones, with their status, to a quarantine table. Both are
     overwritten as a whole, so a rerun after a stop leaves no line twice."""
     out_dir = out_dir or new_work_dir(spark, "ingest_manifest_lines")
-    parsed = SM.parse_manifest_lines(read_table(spark, root, "manifest_lines")).persist()
+    parsed = SM.parse_manifest_lines(read_table(spark, root, "manifest_lines"),
+                                     ("line_id", "list_file", "line_no", "line")).persist()
     try:
-        parsed.where(F.col("status") == "ok").drop("status").write.mode("overwrite").parquet(f"{out_dir}/manifest")
-        parsed.where(F.col("status") != "ok").join(
-            read_table(spark, root, "manifest_lines").select("line_id", "line"), "line_id").select(
-            "line_id", "list_file", "line_no", "line", "status").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+        (parsed.where(F.col("status") == "ok").drop("status", "line")
+         .write.mode("overwrite").parquet(f"{out_dir}/manifest"))
+        (parsed.where(F.col("status") != "ok").select("line_id", "list_file", "line_no", "line", "status")
+         .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
     finally:
         parsed.unpersist()
     ok = spark.read.parquet(f"{out_dir}/manifest").withColumn("status", F.lit("ok"))
@@ -94,6 +96,26 @@ def ingest_manifest_lines(spark: SparkSession, root: str, out_dir: str | None =
     return ok.unionByName(bad)
 
 
+def load_training_lists(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Load image lists from the text files ``<folder>/list_file=<name>/`` and keep
+    the first lines of each class in file order, as many as the rarer class has.
+
+    Under ``out_dir``: the invalid lines with their position, and the class
+    counts per list before and after balancing."""
+    out_dir = out_dir or new_work_dir(spark, "load_training_lists")
+    key = ("list_file", "line_no")
+    parsed = SM.parse_manifest_lines(SM.read_list_lines(spark, folder), (*key, "line"))
+    parsed.write.parquet(f"{out_dir}/lines")
+    lines = spark.read.schema(parsed.schema).parquet(f"{out_dir}/lines")
+    lines.where(F.col("status") != "ok").select(*key, "line", "status").write.parquet(f"{out_dir}/invalid")
+    valid = lines.where(F.col("status") == "ok").drop("status", "line")
+    kept = balance_first_lines(valid, ["list_file"], "line_no")
+    counts = valid.groupBy("list_file").agg(F.count_if(F.col("y") == 1).alias("positives"),
+                                            F.count_if(F.col("y") == 0).alias("negatives"))
+    counts.withColumn("kept_per_class", F.least("positives", "negatives")).write.parquet(f"{out_dir}/counts")
+    return kept.select(*key, "patient_id", "filename", "class", "source", "y")
+
+
 def ingest_run_logs(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Parse trainer logs into history rows (last occurrence of an epoch
     wins); write them partitioned by run, with dynamic partition overwrite

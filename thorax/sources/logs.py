@@ -24,16 +24,15 @@ HISTORY_FIELDS = (("ts", 1), ("epoch", 2), ("train_loss", 3), ("train_acc", 4),
                   ("test_acc", 6), ("train_time", 7), ("test_time", 8))
 
 
-def parse_summaries(lines: DataFrame) -> DataFrame:
-    """``run, line_no`` and the parsed fields of every complete summary line."""
+def parse_summaries(lines: DataFrame, keep: tuple[str, ...] = ("run", "line_no")) -> DataFrame:
+    """The ``keep`` columns and the parsed fields of every complete summary line."""
     matched = lines.where(F.col("line").rlike(SUMMARY))
 
     def grp(i: int):
         return F.regexp_extract("line", SUMMARY, i)
 
     return matched.select(
-        "run", "line_no",
-        F.to_timestamp_ntz(grp(1)).alias("ts"), grp(2).cast("int").alias("epoch"),
+        *keep, F.to_timestamp_ntz(grp(1)).alias("ts"), grp(2).cast("int").alias("epoch"),
         *[grp(i).cast("double").alias(name) for name, i in HISTORY_FIELDS[2:]])
 
 

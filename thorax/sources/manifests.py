@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from thorax.functions.ranking import position
+
 # Class words accepted, as written, in a delivered list.
 CLASS_WORDS = ("positive", "negative")
 
@@ -23,8 +25,8 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 
 
-def parse_manifest_lines(lines: DataFrame) -> DataFrame:
-    """Typed rows and a status per line.
+def parse_manifest_lines(lines: DataFrame, keys: tuple[str, ...] = ("line_id", "list_file", "line_no")) -> DataFrame:
+    """Typed rows and a status per line, which ``keys`` identify.
 
     A line is ``ok`` when, without one trailing carriage return, it splits on
     single spaces into exactly four non-empty fields and the class is
@@ -39,14 +41,14 @@ def parse_manifest_lines(lines: DataFrame) -> DataFrame:
               .when(~four, F.lit("field_count"))
               .when(~cls.isin(*CLASS_WORDS), F.lit("bad_class"))
               .otherwise(F.lit("ok")))
-    staged = lines.select("line_id", "list_file", "line_no", parts.alias("__p"), status.alias("status"))
+    staged = lines.select(*keys, parts.alias("__p"), status.alias("status"))
     ok = F.col("status") == "ok"
 
     def field(i: int):
         return F.when(ok, F.element_at("__p", i))
 
     return staged.select(
-        "line_id", "list_file", "line_no", field(1).alias("patient_id"), field(2).alias("filename"),
+        *keys, field(1).alias("patient_id"), field(2).alias("filename"),
         field(3).alias("class"), field(4).alias("source"),
         F.when(ok, F.when(F.element_at("__p", 3) == "positive", 1).otherwise(0)).cast("int").alias("y"),
         "status")
@@ -70,6 +72,20 @@ def read_manifest_text(spark: SparkSession, paths: str | list[str]) -> DataFrame
                            (F.col("i") + 1).cast("int").alias("line_no"), "line")
 
 
+def read_list_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``list_file, line_no, line`` of the text files ``<folder>/list_file=<name>/``,
+    with 1-based line numbers that count every line.
+
+    Only a line feed ends a line. Large files are read in blocks: lines are
+    numbered within their block and shifted by the lines of the blocks before
+    it. Each list must be one file."""
+    lines = (spark.read.schema("value string, list_file string").option("lineSep", "\n").text(folder)
+             .select("list_file", F.col("value").alias("line"), F.col("_metadata.file_block_start").alias("__block"),
+                     F.monotonically_increasing_id().alias("__row")))
+    return position(lines, ["list_file"], [F.col("__row")], F.col("__block"), out="line_no").select(
+        "list_file", "line_no", "line")
+
+
 def read_manifest(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Headerless four-field lists through the CSV reader with a declared
     schema; malformed lines land in ``_corrupt_record``."""
