@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import functools
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -225,6 +225,33 @@ def add_noise(df: DataFrame, probability: float = 0.5, mean: float = 0.0, std: f
                                     F.col("__t.shape").alias("shape"))
 
 
+# Images that a model gets at once: 16 tensors of 3 x 320 x 320 take 20 MB.
+MODEL_BATCH = 16
+
+
+def score_images(df: DataFrame, load_model: Callable[[], Callable[[np.ndarray], np.ndarray]],
+                 image: str = "image", out: str = "p1") -> DataFrame:
+    """Add the probability of class 1 that any model gives each image.
+
+    ``load_model`` is called once per task and returns a function from
+    normalised tensors ``float32[n, 3, h, w]`` to n probabilities. Images of
+    different sizes never meet in one call."""
+    ship_package(df.sparkSession)
+
+    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+        model = load_model()
+        for images in batches:
+            scores = np.empty(len(images))
+            for _, rows in images.reset_index(drop=True).groupby(["height", "width"]):
+                for start in range(0, len(rows), MODEL_BATCH):
+                    part = rows.iloc[start:start + MODEL_BATCH]
+                    tensors = np.stack([imaging.normalize(_pixels(row)) for row in part.to_dict("records")])
+                    scores[part.index] = np.asarray(model(tensors), dtype=float).reshape(-1)
+            yield pd.Series(scores)
+
+    return df.withColumn(out, F.pandas_udf(predict, "double")(F.col(image)))
+
+
 HIST_TYPE = T.StructType([T.StructField("channel", T.IntegerType()), T.StructField("bin", T.IntegerType()),
                           T.StructField("n", T.LongType())])
 
@@ -268,19 +295,18 @@ def _preprocess(px: np.ndarray, angle: int | None, scale: float | None, fy: floa
     return imaging.morphology_channels(out, 1) if morphology == "after" else out
 
 
-def preprocess_images(df: DataFrame, size: int | None = 320, morphology: str = "after", augment: bool = False,
-                      seed: int = 42, key: str = "file_id", image: str = "image") -> DataFrame:
+def preprocess_images(df: DataFrame, size: int | None = 320, morphology: str = "after",
+                      augment: bool | Column = False, seed: int = 42, key: str = "file_id", image: str = "image") -> DataFrame:
     """The preparation chain in one Arrow pass: optional random rotation and
     zoom, then either morphology (5 iterations), aspect fit and centre crop
     (``morphology='before'``) or fit, crop and morphology (1 iteration,
-    ``'after'``). With ``size=None`` images keep their size."""
+    ``'after'``). With ``size=None`` images keep their size. ``augment`` may be
+    a column that says which images are rotated and zoomed."""
     if morphology not in ("before", "after"):
         raise ValueError(f"unknown morphology placement {morphology!r}")
-    if augment:
-        df = (df.withColumn("angle", rotation_angle(key, seed))
-              .withColumn("zoom", F.lit(0.8) + F.lit(0.2) * seeded_uniform_at(key, "zoom", seed, 0)))
-    else:
-        df = df.withColumn("angle", F.lit(None).cast("int")).withColumn("zoom", F.lit(None).cast("double"))
+    chosen = augment if isinstance(augment, Column) else F.lit(augment)
+    scale = F.lit(0.8) + F.lit(0.2) * seeded_uniform_at(key, "zoom", seed, 0)
+    df = df.withColumns({"angle": F.when(chosen, rotation_angle(key, seed)), "zoom": F.when(chosen, scale)})
     kernel = functools.partial(_preprocess, size=size, morphology=morphology)
     return _apply(df, kernel, [F.col("angle"), F.col("zoom").alias("scale"),
                                seeded_uniform_at(key, "zoom", seed, 1).alias("fy"),

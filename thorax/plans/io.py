@@ -171,10 +171,27 @@ def files_at(files: DataFrame, paths: DataFrame) -> DataFrame:
     return files.join(broadcast_if_small(paths.select("path")), "path", "left_semi")
 
 
-def _named_images(spark: SparkSession, root: str) -> DataFrame:
-    files = read_table(spark, root, "scan_files").select("file_id", "path", "content")
-    chosen = files_at(files, first_paths(files)).withColumn("filename", M.file_name("path"))
-    return SI.decode_files(spread_for_cpu(chosen), ("filename", "path")).where(F.col("readable")).select("filename", "image")
+def readable_paths(files: DataFrame, names: DataFrame) -> DataFrame:
+    """``filename, path`` for the wanted ``names``: the smallest path that can be
+    decoded. Only files that share a name are opened for this; a name's only
+    file is returned unopened."""
+    found = files.select("path", M.file_name("path").alias("filename")).join(
+        names.select("filename").distinct(), "filename", "left_semi")
+    counted = found.groupBy("filename").agg(F.min("path").alias("path"), F.count(F.lit(1)).alias("n"))
+    shared = found.join(counted.where(F.col("n") > 1), "filename", "left_semi")
+    opened = SI.probe_files(files_at(files, shared), ("path",)).where(F.col("readable"))
+    return counted.where(F.col("n") == 1).select("filename", "path").unionByName(first_paths(opened))
+
+
+def decode_at(files: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The decoded ``image`` of each row of ``wanted`` (``path`` and any small
+    columns) whose file is readable.
+
+    The compressed bytes meet the small rows first and nothing is shuffled
+    after decoding."""
+    keep = tuple(c for c in wanted.columns if c != "path")
+    placed = files.select("path", "content").join(broadcast_if_small(wanted), "path")
+    return SI.decode_files(spread_for_cpu(placed), keep).where(F.col("readable")).select(*keep, "image")
 
 
 def write_images(spark: SparkSession, root: str, variant: str = "raw", out_dir: str | None = None,
@@ -184,8 +201,10 @@ def write_images(spark: SparkSession, root: str, variant: str = "raw", out_dir:
     was stored, read back."""
     out_dir = out_dir or new_work_dir(spark, "write_images")
     split = first_line_by_name(read_table(spark, root, "scans"), ("list_name",))
-    images = _named_images(spark, root).join(split, "filename", "left").select(
-        F.lit(variant).alias("variant"), F.coalesce("list_name", F.lit("unlisted")).alias("split"), "filename", "image")
+    files = read_table(spark, root, "scan_files").select("path", "content")
+    wanted = readable_paths(files, first_paths(files)).join(split, "filename", "left").select(
+        "path", "filename", F.coalesce("list_name", F.lit("unlisted")).alias("split"))
+    images = decode_at(files, wanted).select(F.lit(variant).alias("variant"), "split", "filename", "image")
     W.write_images(images, f"{out_dir}/images")
     if export:
         W.export_png(spark.read.schema(images.schema).parquet(f"{out_dir}/images"), f"{out_dir}/png").count()
@@ -194,6 +213,16 @@ def write_images(spark: SparkSession, root: str, variant: str = "raw", out_dir:
                        F.col("image.width").alias("width"))
 
 
+def lay_out_by_class(files: DataFrame, placed: DataFrame, out_dir: str) -> DataFrame:
+    """Store file bytes in ``split`` and ``class`` folders and return them as
+    read back. ``placed`` holds ``split, class, filename, path``; the bytes
+    are not shuffled while it is small."""
+    laid = files.select("path", "content").join(broadcast_if_small(placed), "path").select(
+        "split", "class", "filename", "content")
+    laid.write.mode("overwrite").partitionBy("split", "class").parquet(out_dir)
+    return placed.sparkSession.read.schema(laid.schema).parquet(out_dir)
+
+
 def write_by_class(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Lay labelled files out by split and class, then count each folder by
     reading the layout back; both class folders of every labelled split are
@@ -201,13 +230,8 @@ def write_by_class(spark: SparkSession, root: str, out_dir: str | None = None) -
     out_dir = out_dir or new_work_dir(spark, "write_by_class")
     lab = labelled(read_table(spark, root, "scans").select("list_name", "filename", "class"))
     placed = lab.select(F.col("list_name").alias("split"), class_name_of("y").alias("class"), "filename").distinct()
-    files = read_table(spark, root, "scan_files").select("path", "content")
-    # Choose one file per placed name on metadata only, then bring in its bytes.
-    wanted = first_paths(files).join(placed.select("filename").distinct(), "filename", "left_semi")
-    chosen = files_at(files, wanted).withColumn("filename", M.file_name("path"))
-    laid = placed.join(chosen, "filename").select("split", "class", "filename", "content")
-    laid.write.mode("overwrite").partitionBy("split", "class").parquet(f"{out_dir}/layout")
-    back = spark.read.schema(laid.schema).parquet(f"{out_dir}/layout")
+    files = read_table(spark, root, "scan_files")
+    back = lay_out_by_class(files, placed.join(first_paths(files), "filename"), f"{out_dir}/layout")
     counts = back.groupBy("split", "class").agg(F.count_distinct("filename").alias("n"))
     grid = lab.select(F.col("list_name").alias("split")).distinct().select(
         "split", F.explode(F.array(F.lit("negative"), F.lit("positive"))).alias("class"))

@@ -219,7 +219,7 @@ def train_and_monitor(spark: SparkSession, root: str, run: str = "softmax-featur
         *[f.name for f in HISTORY_SCHEMA.fields])
 
 
-def _pooling_network():
+def pooling_network():
     """A fixed feature network: a 4 x 4 grid of mean luminance (16 values)
     and a 16-bin luminance histogram (16 values), all in [0, 1]."""
     import numpy as np
@@ -239,22 +239,22 @@ def _pooling_network():
     return predict
 
 
-def extract_image_features(spark: SparkSession, root: str, make_network=None, batch_size: int = 64) -> DataFrame:
-    """Run a fixed network once over every readable image and keep its
-    feature vector. ``make_network`` returns a function from an object array
-    of ``(height, width, data)`` to ``float32[n, d]`` (default: a pooling
-    network); it is built once per Python worker by ``predict_batch_udf``."""
+def image_features(images: DataFrame, keep: tuple[str, ...], make_network=pooling_network,
+                   batch_size: int = 64) -> DataFrame:
+    """The ``keep`` columns and the feature vector ``embedding`` of each image.
+
+    ``make_network`` returns a function from an object array of ``(height,
+    width, data)`` to ``float32[n, d]``; it is built once per Python worker by
+    ``predict_batch_udf``."""
     import numpy as np
     from pyspark.ml.functions import predict_batch_udf
 
-    from thorax.plans.images import _images
     from thorax.session import ship_package
 
-    ship_package(spark)
-    network_factory = make_network or _pooling_network
+    ship_package(images.sparkSession)
 
     def make_predict_fn():
-        net = network_factory()
+        net = make_network()
 
         def predict(h, w, data):
             return net(np.array(list(zip(h, w, data)), dtype=object))
@@ -263,9 +263,16 @@ def extract_image_features(spark: SparkSession, root: str, make_network=None, ba
 
     features = predict_batch_udf(make_predict_fn, return_type=T.ArrayType(T.FloatType()), batch_size=batch_size,
                                  input_tensor_shapes=[[], [], []])
-    images = _images(spark, root)
-    return images.select("file_id", features(F.col("image.height"), F.col("image.width"),
-                                             F.col("image.data")).alias("embedding"))
+    return images.select(*keep, features(F.col("image.height"), F.col("image.width"),
+                                         F.col("image.data")).alias("embedding"))
+
+
+def extract_image_features(spark: SparkSession, root: str, make_network=None, batch_size: int = 64) -> DataFrame:
+    """Run a fixed network (default: a pooling network) once over every readable
+    image and keep its feature vector; see :func:`image_features`."""
+    from thorax.plans.images import _images
+
+    return image_features(_images(spark, root), ("file_id",), make_network or pooling_network, batch_size)
 
 
 # Reference SQL (DuckDB dialect, tables as views by name) for the jobs above.
