@@ -12,9 +12,9 @@ import argparse
 import inspect
 import sys
 
-from thorax.plans import curation, evaluation, history, images, io, models, pipelines, streams
+from thorax.plans import curation, evaluation, history, image_models, images, io, models, pipelines, streams
 
-MODULES = (curation, evaluation, history, io, images, models, pipelines, streams)
+MODULES = (curation, evaluation, history, io, images, models, image_models, pipelines, streams)
 
 
 def jobs() -> dict:
