@@ -243,31 +243,31 @@ class TrainState:
     winner_bias: list[float] | None = None
 
 
-def _partial_stats(weights: list[list[float]], bias: list[float], dim: int, x: str = "x"):
-    """Per partition: gradient sums over training rows and loss and accuracy
-    sums of both splits, with NumPy over Arrow batches; one row out."""
+def _partial_stats(models: list[tuple[list[list[float]], list[float]]], dim: int, x: str = "x"):
+    """Per partition and model: gradient sums over training rows and loss and
+    accuracy sums of both splits, with NumPy over Arrow batches."""
     def run(batches):
         import numpy as np
         import pyarrow as pa
 
-        w = np.asarray(weights, dtype=np.float64)
-        b = np.asarray(bias, dtype=np.float64)
-        acc = np.zeros(7 + dim)
+        sums = np.zeros((len(models), 7 + dim))
         for rb in batches:
             if rb.num_rows == 0:
                 continue
             xs = np.asarray(rb.column(x).values.to_numpy(zero_copy_only=False), dtype=np.float64).reshape(-1, dim)
             y = rb.column("y").to_numpy(zero_copy_only=False).astype(np.float64)
             tr = rb.column("train").to_numpy(zero_copy_only=False).astype(bool)
-            z = xs @ w.T + b
-            e = np.exp(z - z.max(axis=1, keepdims=True))
-            p = e / e.sum(axis=1, keepdims=True)
-            loss = -np.log(np.maximum(np.where(y == 1, p[:, 1], p[:, 0]), 1e-300))
-            correct = ((p[:, 1] > p[:, 0]).astype(np.float64) == y).astype(np.float64)
-            r = p[:, 1] - y
-            acc[:7] += [tr.sum(), loss[tr].sum(), correct[tr].sum(), (~tr).sum(), loss[~tr].sum(),
-                        correct[~tr].sum(), r[tr].sum()]
-            acc[7:] += r[tr] @ xs[tr]
+            for acc, (weights, bias) in zip(sums, models):
+                z = xs @ np.asarray(weights, dtype=np.float64).T + np.asarray(bias, dtype=np.float64)
+                e = np.exp(z - z.max(axis=1, keepdims=True))
+                p = e / e.sum(axis=1, keepdims=True)
+                loss = -np.log(np.maximum(np.where(y == 1, p[:, 1], p[:, 0]), 1e-300))
+                correct = ((p[:, 1] > p[:, 0]).astype(np.float64) == y).astype(np.float64)
+                r = p[:, 1] - y
+                acc[:7] += [tr.sum(), loss[tr].sum(), correct[tr].sum(), (~tr).sum(), loss[~tr].sum(),
+                            correct[~tr].sum(), r[tr].sum()]
+                acc[7:] += r[tr] @ xs[tr]
+        acc = sums.reshape(-1)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(acc.size, dtype=np.int32)), pa.array(acc)], ["i", "v"])
 
     return run
@@ -276,18 +276,23 @@ def _partial_stats(weights: list[list[float]], bias: list[float], dim: int, x: s
 STAT_NAMES = ("n_tr", "loss_tr", "acc_tr", "n_te", "loss_te", "acc_te", "g_b")
 
 
-def _epoch_stats(data: DataFrame, model: LinearModel, dim: int, x: str = "x") -> dict:
-    """One job: each partition reduces its rows with NumPy (a matrix product
-    for the gradient) to a few sums, emitted as (index, value) rows, and
-    Spark adds them up per index; only the final sums reach the driver."""
+def _many_stats(data: DataFrame, models: Sequence[LinearModel], dim: int, x: str = "x") -> list[dict]:
+    """One job for all models: each partition reduces its rows with NumPy (a
+    matrix product for the gradient) to a few sums per model, emitted as
+    (index, value) rows, and Spark adds them up per index; only the final sums
+    reach the driver."""
     from thorax.session import ship_package
 
     ship_package(data.sparkSession)
-    partials = data.select(x, "y", "train").mapInArrow(_partial_stats(model.weights, model.bias, dim, x),
-                                                       "i int, v double")
+    partials = data.select(x, "y", "train").mapInArrow(
+        _partial_stats([(m.weights, m.bias) for m in models], dim, x), "i int, v double")
     sums = {r["i"]: r["v"] for r in partials.groupBy("i").agg(F.sum("v").alias("v")).collect()}
     names = list(STAT_NAMES) + [f"g{j}" for j in range(dim)]
-    return {n: sums.get(i, 0.0) for i, n in enumerate(names)}
+    return [{n: sums.get(k * len(names) + i, 0.0) for i, n in enumerate(names)} for k in range(len(models))]
+
+
+def _epoch_stats(data: DataFrame, model: LinearModel, dim: int, x: str = "x") -> dict:
+    return _many_stats(data, [model], dim, x)[0]
 
 
 def train_softmax(data: DataFrame, epochs: int, lr: float, patience: int | None, dim: int = 32,
@@ -350,3 +355,35 @@ def _finish_epoch(state: TrainState, rec: EpochRecord, stats: dict, patience: in
     state.records.append(rec)
     if patience is not None and state.since_saved > patience:
         state.stopped = True
+
+
+def train_rates(data: DataFrame, epochs: dict[float, int], steps: list[list[dict]], dim: int = 32,
+                on_step: Callable[[int, list[dict]], None] | None = None) -> list[list[dict]]:
+    """Train the softmax of :func:`train_softmax` at several learning rates side by
+    side, ``epochs`` saying how long each.
+
+    Everything that starts from zero with the same rate takes the same way, so
+    any number of runs needs one training per rate. Entry k of the result holds,
+    per rate, the weights after k epochs with their loss and accuracy on
+    training and validation rows, and the next weights. ``steps`` are entries
+    of an earlier call to go on from; ``on_step`` gets each new one."""
+    steps = list(steps)
+    for k in range(len(steps), max(epochs.values(), default=-1) + 1):
+        before = {s["learning_rate"]: s for s in steps[-1]} if steps else {}
+        step = []
+        for rate in sorted(r for r, last in epochs.items() if k <= last):
+            weights, bias = (before[rate]["next"] if before else ([[0.0] * dim, [0.0] * dim], [0.0, 0.0]))
+            step.append({"learning_rate": rate, "weights": weights, "bias": bias})
+        found = _many_stats(data, [LinearModel(s["weights"], s["bias"]) for s in step], dim)
+        for s, stats in zip(step, found):
+            n, m = stats["n_tr"] or None, stats["n_te"] or None
+            s.update({"train_loss": n and stats["loss_tr"] / n, "train_acc": n and stats["acc_tr"] / n,
+                      "test_loss": m and stats["loss_te"] / m, "test_acc": m and stats["acc_te"] / m})
+            pull = s["learning_rate"] / (n or 1)
+            change = pull * np.array([stats[f"g{j}"] for j in range(dim)])
+            s["next"] = ([(np.array(s["weights"][0]) + change).tolist(), (np.array(s["weights"][1]) - change).tolist()],
+                         [s["bias"][0] + pull * stats["g_b"], s["bias"][1] - pull * stats["g_b"]])
+        steps.append(step)
+        if on_step:
+            on_step(k, step)
+    return steps

@@ -15,6 +15,7 @@ from thorax.functions.dedupe import latest_features
 from thorax.functions.labels import label_of, labelled, scan_labels
 from thorax.operators import metrics as E
 from thorax.operators import models as MD
+from thorax.operators.checkpoints import select_checkpoints
 from thorax.session import new_work_dir, read_small_text, shared_dir, write_small_text
 from thorax.tables import read_table
 
@@ -143,80 +144,67 @@ def train_frozen_head(spark: SparkSession, root: str, model_dir: str | None = No
     return out.join(scan_labels(scans), "scan_id", "left").select("scan_id", "list_name", "y", "y_pred", "p1")
 
 
-HISTORY_SCHEMA = T.StructType([
-    T.StructField("epoch", T.IntegerType()), T.StructField("train_loss", T.DoubleType()),
-    T.StructField("train_acc", T.DoubleType()), T.StructField("test_loss", T.DoubleType()),
-    T.StructField("test_acc", T.DoubleType()), T.StructField("saved", T.BooleanType()),
-    T.StructField("promoted", T.BooleanType()), T.StructField("winner", T.BooleanType()),
-])
+STEP_SCHEMA = ("learning_rate double, epoch int, train_loss double, train_acc double, test_loss double, "
+               "test_acc double, weights array<array<double>>, bias array<double>")
 
 
-def _state_to_json(state: MD.TrainState) -> str:
-    d = dict(state.__dict__)
-    d["records"] = [r.__dict__ for r in state.records]
-    return json.dumps(d)
+def train_and_monitor(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Train a two-class softmax on feature vectors for every run, with the run's
+    learning rate, epochs and patience (pool trains, validation validates), and
+    return each run's history up to its early stop.
 
-
-def _state_from_json(text: str) -> MD.TrainState:
-    d = json.loads(text)
-    d["records"] = [MD.EpochRecord(**r) for r in d["records"]]
-    return MD.TrainState(**d)
-
-
-def train_and_monitor(spark: SparkSession, root: str, run: str = "softmax-features", epochs: int = 30,
-                      lr: float = 0.5, patience: int | None = 3, out_dir: str | None = None) -> DataFrame:
-    """Train a two-class softmax on feature vectors (pool trains, validation
-    validates), one full-batch step per epoch, monitored by the checkpoint
-    rule; returns the history up to the stop.
-
-    Under ``out_dir`` (default ``<shared>/thorax/train_and_monitor/<run>-<hash
-    of the inputs and parameters>``)
-    it keeps a resumable state after every epoch, and at the end writes the
-    history keyed by run and epoch, the winner and final heads, and the
-    winner's predictions for the competition list. Rerunning with the same
-    folder resumes from the last finished epoch.
-    """
+    Under ``out_dir`` (default: a shared folder named after the content of the
+    tables): the weights after every epoch, from which a stopped job goes on;
+    the history by run; each run's winner and final model; and the winners'
+    predictions for the competition list."""
     if out_dir is None:
         content = tuple(read_table(spark, root, table).agg(
-            F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first() for table in ("scans", "features"))
-        ident = hashlib.md5(f"{root}|{content}|{epochs}|{lr}|{patience}".encode()).hexdigest()[:12]
-        out_dir = f"{shared_dir(spark)}/thorax/train_and_monitor/{run}-{ident}"
-    scans = read_table(spark, root, "scans")
-    feats = _features(spark, root)
-    lab = labelled(scans.select("scan_id", "list_name", "class"), out="y")
-    data = (feats.join(lab.where(F.col("list_name").isin("pool", "valid")), "scan_id")
-            .select(F.col("embedding").cast("array<double>").alias("x"), "y",
-                    (F.col("list_name") == "pool").alias("train"))
-            .persist())
-    state_path = f"{out_dir}/state.json"
-    saved = read_small_text(state_path)
-    state = _state_from_json(saved) if saved else None
-
-    def checkpoint(s: MD.TrainState) -> None:
-        write_small_text(state_path, _state_to_json(s))
-
+            F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first() for table in ("scans", "features", "runs"))
+        ident = hashlib.md5(f"{root}|{content}".encode()).hexdigest()[:12]
+        out_dir = f"{shared_dir(spark)}/thorax/train_and_monitor/{ident}"
+    scans, feats = read_table(spark, root, "scans"), _features(spark, root)
+    runs = read_table(spark, root, "runs").select("run", "learning_rate", "max_epochs", "patience")
+    lab = labelled(scans.select("scan_id", "list_name", "class")).where(F.col("list_name").isin("pool", "valid"))
+    data = feats.join(lab, "scan_id").select(F.col("embedding").cast("array<double>").alias("x"), "y",
+                                             (F.col("list_name") == "pool").alias("train")).persist()
+    epochs = {r["learning_rate"]: r["epochs"] for r in runs.groupBy("learning_rate").agg(
+        F.max("max_epochs").alias("epochs")).collect()}
+    done = []
+    while saved := read_small_text(f"{out_dir}/steps/{len(done)}.json"):
+        done.append(json.loads(saved))
     try:
-        state = MD.train_softmax(data, epochs, lr, patience, state=state, on_epoch=checkpoint)
+        steps = MD.train_rates(data, epochs, done,
+                               on_step=lambda k, step: write_small_text(f"{out_dir}/steps/{k}.json", json.dumps(step)))
     finally:
         data.unpersist()
-    rows = [(r.epoch, r.train_loss, r.train_acc, r.test_loss, r.test_acc, r.saved, r.promoted, r.winner)
-            for r in state.records]
-    history = spark.createDataFrame(rows, HISTORY_SCHEMA)
-    history.withColumn("run", F.lit(run)).write.mode("overwrite").partitionBy("run").parquet(f"{out_dir}/history")
-    heads = [("final", state.weights, state.bias)]
-    if state.winner_weights is not None:
-        heads.append(("winner", state.winner_weights, state.winner_bias))
-    head_rows = [(f"{run}:{name}", k, [float(v) for v in w[k]], float(b[k])) for name, w, b in heads for k in (0, 1)]
-    spark.createDataFrame(head_rows, "model string, class_index int, weights array<double>, bias double").write.mode(
-        "overwrite").parquet(f"{out_dir}/heads")
-    if state.winner_weights is not None:
-        winner = MD.LinearModel(state.winner_weights, state.winner_bias, "winner")
-        comp = feats.join(scans.where(F.col("list_name") == "competition").select("scan_id"), "scan_id")
-        (MD.score_linear(comp, winner).select(F.lit(run).alias("run"), F.lit("best").alias("tag"), "scan_id",
-                                              "y_pred", "scores")
-         .write.mode("overwrite").parquet(f"{out_dir}/competition_predictions"))
-    return spark.read.parquet(f"{out_dir}/history").where(F.col("run") == run).select(
-        *[f.name for f in HISTORY_SCHEMA.fields])
+    rows = []
+    for epoch in range(1, len(steps)):
+        before = {s["learning_rate"]: s for s in steps[epoch - 1]}
+        rows += [(s["learning_rate"], epoch, before[s["learning_rate"]]["train_loss"],
+                  before[s["learning_rate"]]["train_acc"], s["test_loss"], s["test_acc"], s["weights"], s["bias"])
+                 for s in steps[epoch]]
+    trained = spark.createDataFrame(rows, STEP_SCHEMA)
+
+    figures = ["train_loss", "train_acc", "test_loss", "test_acc"]
+    by_run = trained.join(runs, "learning_rate").where(F.col("epoch") <= F.col("max_epochs"))
+    marks = select_checkpoints(by_run, runs).where(~F.col("after_stop")).select(
+        "run", "epoch", "saved", "promoted", "winner")
+    history = by_run.select("run", "epoch", *figures).join(marks, ["run", "epoch"])
+    history.write.mode("overwrite").partitionBy("run").parquet(f"{out_dir}/history")
+    history = spark.read.schema(history.schema).parquet(f"{out_dir}/history")
+
+    last = history.groupBy("run").agg(F.max("epoch").alias("epoch")).withColumn("kind", F.lit("final"))
+    chosen = last.unionByName(history.where("winner").select("run", "epoch", F.lit("winner").alias("kind")))
+    heads = chosen.join(by_run, ["run", "epoch"]).select(
+        "run", "kind", F.posexplode(F.arrays_zip("weights", "bias")).alias("class_index", "head")).select(
+        F.col("run").alias("model"), "kind", "class_index", "head.weights", "head.bias")
+    heads.write.mode("overwrite").parquet(f"{out_dir}/heads")
+    winners = spark.read.schema(heads.schema).parquet(f"{out_dir}/heads").where(F.col("kind") == "winner")
+    competition = feats.join(scans.where(F.col("list_name") == "competition").select("scan_id"), "scan_id")
+    (MD.score_many(competition, winners).select(F.col("model").alias("run"), F.lit("best").alias("tag"), "scan_id",
+                                                "y_pred", F.array("p0", "p1").alias("scores"))
+     .write.mode("overwrite").parquet(f"{out_dir}/competition_predictions"))
+    return history.select("run", "epoch", *figures, "saved", "promoted", "winner")
 
 
 def pooling_network():
