@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 from operator import and_
 from typing import NamedTuple
 
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thorax.llm.storage import stored
+from thorax.session import ship_package
 
 Condition = tuple[int, bool, float]  # statistic, whether it must lie above, threshold
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZÀÁÂÄÇÈÉÊËÍÑÓÔÖÙÚÛÜ"
-SYMBOLS = "#$%&*+/<=>@[\\]^_`{|}~"
-DIGITS = "0123456789"
+CHARACTER_KINDS = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"#$%&*+/<=>@[\\]^_`{|}~", b"0123456789", b".,;:", b"!?", b"\n"]
 
 
 class RuleModel(NamedTuple):
@@ -26,19 +27,23 @@ class RuleModel(NamedTuple):
     rules: list[tuple[tuple[Condition, ...], float]]
 
 
-def statistics(text: Column) -> list[Column]:
+def describe(text: str | None) -> list[float]:
     """Numbers that describe a whole text. Null counts as empty."""
-    text = F.coalesce(text, F.lit(""))
-    size = F.greatest(F.length(text), F.lit(1))
-    words = F.split(text, "[ \n]+")
-    n_words = F.greatest(F.size(words), F.lit(1))
+    text = text or ""
+    words, data = text.split(), text.encode()
+    distinct, n_words = len(set(words)), max(1, len(words))
+    shares = [(len(data) - len(data.translate(None, kind))) / max(1, len(text)) for kind in CHARACTER_KINDS]
+    return [math.log1p(len(text)), len(text) / n_words, distinct / math.sqrt(n_words), distinct / n_words, *shares]
 
-    def share(characters: str) -> Column:
-        return 1 - F.length(F.translate(text, characters, "")) / size
 
-    return [F.log1p(F.length(text)), size / n_words, F.size(F.array_distinct(words)) / F.sqrt(n_words),
-            F.size(F.array_distinct(words)) / n_words, share(CAPITALS), share(SYMBOLS), share(DIGITS),
-            share(".,;:"), share("!?"), share("\n")]
+def statistics(text: Column) -> Column:
+    """The numbers of :func:`describe` as an array column."""
+
+    @F.pandas_udf("array<double>")
+    def described(texts: pd.Series) -> pd.Series:
+        return texts.map(describe)
+
+    return described(text)
 
 
 def tree_rules(node, path: tuple[Condition, ...] = ()) -> list[tuple[Condition, ...]]:
@@ -66,11 +71,14 @@ def fit_rules(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str =
     a null label are ignored. Without two classes the model is the share of
     label 1, and 0.5 without any label.
     """
+    ship_package(docs.sparkSession)
     drawn = (labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
              .select(id_col, F.col(label_col).cast("double").alias("label"))
              .orderBy(F.xxhash64(id_col), "label").limit(max_rows))
+    # Bounded and narrow, the sample fits one partition: each of the hundreds of
+    # passes of the two fits is then a single short task.
     sample = stored(docs.select(id_col, text_col).join(F.broadcast(drawn), id_col)
-                    .select("label", F.array(*statistics(F.col(text_col))).alias("stats")))
+                    .select("label", statistics(F.col(text_col)).alias("stats")).repartition(1))
     counts = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     if len(counts) < 2:
         return RuleModel({0.0: -20.0, 1.0: 20.0}[next(iter(counts))] if counts else 0.0, [])
@@ -85,16 +93,17 @@ def fit_rules(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str =
 def score_quality(docs: DataFrame, model: RuleModel, text_col: str = "text", out: str = "score") -> DataFrame:
     """Add ``out``, the probability of label 1 from 0 to 1, to every row.
 
-    The rules become one column expression over the statistics of the whole
-    text, so scoring needs neither Python workers nor a shuffle. Null and empty
+    Python counts words and characters of the whole text; the rules over these
+    statistics are one column expression. Nothing is shuffled. Null and empty
     texts are scored like any other.
     """
-    def score(stats: Column) -> Column:
-        logit = F.lit(model.bias)
-        for rule, weight in model.rules:
-            logit += weight * holds(rule, stats)
-        return 1 / (1 + F.exp(-logit))
-
-    # Bound as a variable, the statistics are computed once per row, also where a
-    # filter on the score is moved towards the scan.
-    return docs.withColumn(out, F.transform(F.array(F.array(*statistics(F.col(text_col)))), score)[0])
+    ship_package(docs.sparkSession)
+    stats = "__stats"
+    logit = F.lit(model.bias)
+    for rule, weight in model.rules:
+        logit += weight * holds(rule, F.col(stats))
+    # Filters on the score stop at ``explode``. Moved below it, they would compute
+    # the statistics again.
+    return (docs.withColumn("__computed", statistics(F.col(text_col)))
+            .withColumn(stats, F.explode(F.array("__computed")))
+            .withColumn(out, 1 / (1 + F.exp(-logit))).drop("__computed", stats))
