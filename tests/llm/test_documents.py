@@ -147,6 +147,26 @@ def test_repeated_passages(docs, texts, empty):
     assert passages.repeated_passages(empty).count() == 0
 
 
+def pairs_found(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    return passages.repeated_passages(docs).collect()
+
+
+def test_whole_copies_meet_behind_common_parts(spark):
+    shared = prose(50, 60).split()
+    partial = lambda seed: [prose(seed, 60) + " " + " ".join(shared[:43]), prose(seed + 1, 60) + " " + " ".join(shared[18:])]
+    whole = lambda seed: prose(seed, 60) + " " + " ".join(shared) + " " + prose(seed + 1, 30)
+    texts = partial(100) + [whole(110), whole(120)] + partial(130) + [whole(140)]
+    assert {r.doc_id for r in pairs_found(spark, texts)} == {3, 6}
+
+
+def test_common_seeds_are_linked_in_place(spark, monkeypatch):
+    monkeypatch.setattr(passages, "CROWDED", 3)
+    shared = prose(52, 60)
+    rows = pairs_found(spark, [f"{prose(200 + i, 20)} {shared}" for i in range(100)])
+    assert {r.doc_id for r in rows} == set(range(1, 100)) and len(rows) < 200
+
+
 def test_packing_round_trip(docs, texts, empty):
     from tokenizers import Tokenizer
     import os

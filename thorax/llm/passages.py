@@ -21,6 +21,12 @@ from thorax.session import ship_package
 SEED_WORDS = 5
 WINDOW = 8
 MISMATCH_COST = 4
+# Postings that a task collects before it hands them on, and those of one seed
+# among them from which on they are linked in place.
+POSTINGS_AT_ONCE, CROWDED = 1 << 21, 1000
+MIN_BUCKETS = 256
+POSTING = np.dtype([("seed", "<u8"), ("id", "<i8"), ("at", "<i4")])
+LINK = np.dtype([("id", "<i8"), ("source", "<i8"), ("at", "<i4"), ("source_at", "<i4"), ("hits", "<i4")])
 SCHEMA = ("doc_id bigint, source_id bigint, start int, end int, source_start int, source_end int, "
           "similarity double")
 WORD = re.compile(r"\S+")
@@ -42,7 +48,7 @@ def word_codes(text: str) -> np.ndarray:
 
 
 def seed_codes(words: np.ndarray) -> np.ndarray:
-    """64-bit code of the five words from every position on."""
+    """64-bit code of the ``SEED_WORDS`` words from every position on."""
     n = max(0, len(words) - SEED_WORDS + 1)
     code = np.zeros(n, np.uint64)
     for k in range(SEED_WORDS):
@@ -51,18 +57,105 @@ def seed_codes(words: np.ndarray) -> np.ndarray:
     return code
 
 
-def sparse_seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of neighbouring pairs of kept seeds, each once, with their places.
+def long_seeds(words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of stretches of ``length`` words, with their places.
 
-    In each window of ``WINDOW`` seeds the smallest is kept, so equal stretches of
-    two texts keep the same seeds. Two of them together are rare enough not to
-    meet by chance.
+    In each window of ``WINDOW`` stretches the smallest code is kept, so equal
+    texts keep the same ones.
     """
-    codes = seed_codes(words)
+    base = 0x9E3779B97F4A7C15
+    powers = np.full(len(words) + 1, base, np.uint64)
+    inverse = np.full(len(words) + 1, pow(base, -1, 1 << 64), np.uint64)
+    powers[0] = inverse[0] = 1
+    sums = np.r_[np.uint64(0), np.cumsum((words + np.uint64(1)) * np.cumprod(powers)[:-1])]
+    codes = (sums[length:] - sums[:-length]) * np.cumprod(inverse)[:len(words) - length + 1]
+    codes = (codes ^ codes >> np.uint64(31)) * np.uint64(0xC2B2AE3D27D4EB4F)
+    codes ^= codes >> np.uint64(29)
     windows = np.lib.stride_tricks.sliding_window_view(codes, min(WINDOW, len(codes)))
     kept = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    pairs, first = np.unique(codes[kept[:-1]] * np.uint64(0xC2B2AE3D27D4EB4F) ^ codes[kept[1:]], return_index=True)
-    return pairs, kept[first]
+    return codes[kept], kept
+
+
+def postings_of(doc_id: int, words: np.ndarray, min_words: int) -> np.ndarray:
+    """All places of all seeds of a document; codes of long seeds are odd, those
+    of short ones even."""
+    short, (long, at) = seed_codes(words), long_seeds(words, min_words)
+    postings = np.empty(len(short) + len(long), POSTING)
+    postings["seed"] = np.r_[short & ~np.uint64(1), long | np.uint64(1)]
+    postings["id"] = doc_id
+    postings["at"] = np.r_[np.arange(len(short)), at]
+    return postings
+
+
+def repeated_only(postings: np.ndarray, at_least: int = 2) -> tuple[np.ndarray, np.ndarray]:
+    """Postings in order of seeds, and which of them have a seed with
+    ``at_least`` postings."""
+    postings = postings[np.argsort(postings["seed"], kind="stable")]
+    starts = np.flatnonzero(np.r_[True, postings["seed"][1:] != postings["seed"][:-1]])
+    sizes = np.diff(np.r_[starts, len(postings)])
+    return postings, np.repeat(sizes >= at_least, sizes)
+
+
+def linked(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links of every posting to the smallest and to the nearest smaller id that
+    has its seed, and the postings of each seed's smallest id."""
+    postings = postings[np.lexsort((postings["at"], postings["id"], postings["seed"]))]
+    seed, ids = postings["seed"], postings["id"]
+    new_seed = np.r_[True, seed[1:] != seed[:-1]]
+    new_doc = new_seed | np.r_[True, ids[1:] != ids[:-1]]
+    places = np.arange(len(postings))
+    first = np.maximum.accumulate(np.where(new_seed, places, 0))
+    nearest = np.maximum.accumulate(np.where(new_doc, places, 0)) - 1
+    later = ids != ids[first]
+    further = later & (ids[nearest] != ids[first])
+    own, source = np.r_[places[later], places[further]], np.r_[first[later], nearest[further]]
+    links = np.empty(len(own), LINK)
+    links["id"], links["source"] = ids[own], ids[source]
+    links["at"], links["source_at"] = postings["at"][own], postings["at"][source]
+    links["hits"] = 1 + (seed[own] & np.uint64(1)).astype(np.int32)
+    return links, postings[~later]
+
+
+def dealt(rows: np.ndarray, keys: np.ndarray, buckets: int) -> Iterator[tuple[int, bytes]]:
+    """Rows as packed binaries, one for each bucket of their keys."""
+    bucket = ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)) % np.uint64(buckets)
+    order = np.argsort(bucket, kind="stable")
+    rows, ends = rows[order], np.cumsum(np.bincount(bucket.astype(np.int64), minlength=buckets))
+    for k, (start, end) in enumerate(zip(np.r_[0, ends[:-1]].tolist(), ends.tolist())):
+        if start < end:
+            yield k, rows[start:end].tobytes()
+
+
+def parts_to_align(links: np.ndarray, margin: int) -> tuple[np.ndarray, ...]:
+    """Parts of document pairs that hold two collinear hits or more: ``id, source,
+    low, high, source_low, source_high`` without margins.
+
+    Hits of a pair belong together while their distance between the texts changes
+    by less than a tenth of ``margin`` and no gap is wider than ``margin``. Parts
+    that follow each other in both texts are joined.
+    """
+    shift = links["source_at"].astype(np.int64) - links["at"]
+    order = np.lexsort((shift, links["source"], links["id"]))
+    links, shift = links[order], shift[order]
+    changes = lambda rows: np.r_[True, (rows["id"][1:] != rows["id"][:-1]) | (rows["source"][1:] != rows["source"][:-1])]
+    band = np.cumsum(changes(links) | np.r_[True, np.diff(shift) > margin // 10])
+    order = np.lexsort((links["at"], band))
+    links, band = links[order], band[order]
+    starts = np.flatnonzero(np.r_[True, (np.diff(band) > 0) | (np.diff(links["at"]) > margin)])
+    enough = np.add.reduceat(links["hits"], starts) > 1
+    low, high, source_low, source_high = (f.reduceat(links[c], starts)[enough] for c in ("at", "source_at")
+                                          for f in (np.minimum, np.maximum))
+    pairs = links[starts[enough]]
+    order = np.lexsort((low, pairs["source"], pairs["id"]))
+    pairs, low, high, source_low, source_high = (x[order] for x in (pairs, low, high, source_low, source_high))
+    if not len(pairs):
+        return pairs["id"], pairs["source"], low, high, source_low, source_high
+    apart = (low[1:] - high[:-1] > margin) | (source_low[1:] - source_high[:-1] > margin) | (
+        source_low[:-1] - source_high[1:] > margin)
+    starts = np.flatnonzero(changes(pairs) | np.r_[True, apart])
+    return (pairs["id"][starts], pairs["source"][starts], np.minimum.reduceat(low, starts),
+            np.maximum.reduceat(high, starts), np.minimum.reduceat(source_low, starts),
+            np.maximum.reduceat(source_high, starts))
 
 
 def exact_runs(words: np.ndarray, source: np.ndarray) -> list[Run]:
@@ -164,17 +257,17 @@ def excerpts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """Word codes of the ``wanted`` parts (``id, low, high``) of texts."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, words = None, np.zeros(0, np.uint64)
         for batch in batches:
-            parts = []
-            for i, low, high, text in zip(*(batch.column(c).to_pylist() for c in range(3)), batch.column(3)):
-                if i != last:
-                    last, words = i, word_codes(text.as_py())
-                parts.append(words[low:high].astype(np.uint32).tobytes())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(parts, pa.binary())],
-                                             ["id", "low", "high", "words"])
-
-    return (texts.join(broadcast_if_small(wanted.distinct()), "id").select("id", "low", "high", "text")
+            for i, parts, text in zip(*(c.to_pylist() for c in batch.columns)):
+                words = word_codes(text).astype(np.uint32)
+                lows, highs = [p["low"] for p in parts], [p["high"] for p in parts]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([i] * len(parts), pa.int64()), pa.array(lows, pa.int32()), pa.array(highs, pa.int32()),
+                     pa.array([words[low:high].tobytes() for low, high in zip(lows, highs)], pa.binary())],
+                    ["id", "low", "high", "words"])
+
+    parts = wanted.groupBy("id").agg(F.collect_set(F.struct("low", "high")).alias("parts"))
+    return (texts.join(broadcast_if_small(parts), "id").select("id", "parts", "text")
             .mapInArrow(cut, "id bigint, low int, high int, words binary"))
 
 
@@ -187,28 +280,63 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_similarity: floa
     ``similarity``, the share of words that match. Passages have ``min_words``
     words or more; words are what white space separates, in any case.
 
-    Of every eight neighbouring five-word seeds the smallest code is kept, and
-    texts are joined on two kept seeds in a row, which any 20 words that they
-    share contain. Each document is compared with the first document of each of
-    its seeds, never with all others: a passage in n documents gives n - 1
-    comparisons. Only the words around shared seeds are brought together for
-    chaining and alignment. Null, empty and short texts have no passages, and a
+    Texts are joined on every five words in a row. Stretches of ``min_words`` words are
+    seeds too, so that whole copies meet even where parts of them are common.
+    Each place of a seed is linked to the smallest and to the nearest smaller id
+    that has the seed, never to all others, so the cost grows with the length of
+    the texts only; a passage may be returned with both sources. Where a task
+    meets a very common seed, it links its own documents with each other and hands
+    on the smallest id alone. Only the words around two or more collinear hits are
+    brought together for chaining and alignment. Null, empty and short texts have no passages, and a
     text of one word over and over is only found where it is repeated whole.
     Ids must be unique; rows with a null id are ignored, and so are columns other
     than the two named.
     """
     ship_package(docs.sparkSession)
 
+    buckets = max(MIN_BUCKETS, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    margin = 2 * min_words
+
     def seeds_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+
+        def hand_on() -> pa.RecordBatch:
+            postings, crowded = repeated_only(np.concatenate(waiting), CROWDED)
+            links, firsts = linked(postings[crowded]) if crowded.any() else (np.empty(0, LINK), postings[:0])
+            postings = np.concatenate([postings[~crowded], firsts])
+            rows = [(k, False, data) for k, data in dealt(postings, postings["seed"], buckets)]
+            rows += [(k, True, data) for k, data in dealt(links, links["id"], buckets)]
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+                zip(*rows), (pa.int32(), pa.bool_(), pa.binary()))], ["bucket", "linked", "data"])
+
         for batch in batches:
-            seeds, places = [], []
-            for text in batch.column(1):
+            for i, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 words = word_codes(text.as_py())
-                codes, at = sparse_seeds(words) if len(words) >= min_words else (np.zeros(0, np.uint64), [])
-                seeds.append(codes.view(np.int64))
-                places.append(at)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(seeds, pa.list_(pa.int64())),
-                                              pa.array(places, pa.list_(pa.int32()))], ["id", "seeds", "places"])
+                if len(words) >= min_words:
+                    waiting.append(postings_of(i, words, min_words))
+                    size += len(waiting[-1])
+                if size >= POSTINGS_AT_ONCE:
+                    yield hand_on()
+                    waiting, size = [], 0
+        if waiting:
+            yield hand_on()
+
+    def link(table: pa.Table) -> pa.Table:
+        data = {done: b"".join(d for d, l in zip(table["data"].to_pylist(), table["linked"].to_pylist()) if l == done)
+                for done in (False, True)}
+        postings, repeated = repeated_only(np.frombuffer(data[False], POSTING)) if data[False] else (None, np.zeros(0, bool))
+        links = np.frombuffer(data[True], LINK)
+        if repeated.any():
+            links = np.concatenate([links, linked(postings[repeated])[0]])
+        rows = list(dealt(links, links["id"], buckets))
+        return pa.table({"bucket": pa.array([k for k, _ in rows], pa.int32()),
+                         "data": pa.array([d for _, d in rows], pa.binary())})
+
+    def parts(table: pa.Table) -> pa.Table:
+        found = parts_to_align(np.frombuffer(b"".join(table["data"].to_pylist()), LINK), margin)
+        doc, source, low, high, source_low, source_high = found
+        return pa.table({"id": doc, "source": source, "low": np.maximum(low - margin, 0), "high": high + margin,
+                         "source_low": np.maximum(source_low - margin, 0), "source_high": source_high + margin})
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [part.split()[0] for part in SCHEMA.split(", ")]
@@ -225,18 +353,10 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_similarity: floa
 
     texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    seeded = stored(texts.mapInArrow(seeds_of, "id bigint, seeds array<bigint>, places array<int>"))
-    firsts = (seeded.select("id", F.explode("seeds").alias("seed")).groupBy("seed")
-              .agg(F.min("id").alias("source"), F.max("id").alias("last")).where("source < last").drop("last"))
-    seeds = seeded.select("id", F.explode(F.arrays_zip("seeds", "places")).alias("s"))
-    shared = stored(seeds.select("id", F.col("s.seeds").alias("seed"), F.col("s.places").alias("at")).join(firsts, "seed"))
-    matches = shared.where("id > source").join(
-        shared.where("id = source").select("seed", F.col("at").alias("source_at")), "seed")
-    margin = 2 * min_words
-    pairs = stored(matches.groupBy("id", "source").agg(
-        F.greatest(F.min("at") - margin, F.lit(0)).alias("low"), (F.max("at") + margin).alias("high"),
-        F.greatest(F.min("source_at") - margin, F.lit(0)).alias("source_low"),
-        (F.max("source_at") + margin).alias("source_high")))
+    postings = texts.mapInArrow(seeds_of, "bucket int, linked boolean, data binary")
+    links = postings.groupBy("bucket").applyInArrow(link, "bucket int, data binary")
+    pairs = stored(links.groupBy("bucket").applyInArrow(
+        parts, "id bigint, source bigint, low int, high int, source_low int, source_high int"))
     own = excerpts(texts, pairs.select("id", "low", "high"))
     sources = excerpts(texts, pairs.select(F.col("source").alias("id"), F.col("source_low").alias("low"),
                                            F.col("source_high").alias("high")))
