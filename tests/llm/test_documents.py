@@ -160,6 +160,12 @@ def test_whole_copies_meet_behind_common_parts(spark):
     assert {r.doc_id for r in pairs_found(spark, texts)} == {3, 6}
 
 
+def test_every_copy_within_a_document_is_found(spark):
+    shared = prose(51, 60)
+    rows = pairs_found(spark, [shared, " ".join([prose(150, 70), shared, prose(151, 400), shared, prose(152, 70)])])
+    assert sorted((r.start, r.end) for r in rows) == [(70, 130), (530, 590)]
+
+
 def test_common_seeds_are_linked_in_place(spark, monkeypatch):
     monkeypatch.setattr(passages, "CROWDED", 3)
     shared = prose(52, 60)
