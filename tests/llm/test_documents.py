@@ -166,6 +166,18 @@ def test_every_copy_within_a_document_is_found(spark):
     assert sorted((r.start, r.end) for r in rows) == [(70, 130), (530, 590)]
 
 
+def test_passages_with_evenly_spread_changes_are_found(spark):
+    texts, want = [], set()
+    for step in (5, 6, 8, 10):
+        for n in (56, 80):
+            for k in range(5):
+                words = prose(1000 * step + 10 * n + k, n).split()
+                changed = [f"new{i}" if i % step == step - 1 else w for i, w in enumerate(words)]
+                texts += [" ".join(words), prose(7 * len(texts) + 9, 60) + " " + " ".join(changed)]
+                want.add((len(texts) - 1, len(texts) - 2))
+    assert {(r.doc_id, r.source_id) for r in pairs_found(spark, texts)} == want
+
+
 def test_common_seeds_are_linked_in_place(spark, monkeypatch):
     monkeypatch.setattr(passages, "CROWDED", 3)
     shared = prose(52, 60)

@@ -18,7 +18,7 @@ from thorax.functions.joins import broadcast_if_small
 from thorax.llm.storage import stored
 from thorax.session import ship_package
 
-SEED_WORDS = 5
+SEED_WORDS = 4
 WINDOW = 8
 MISMATCH_COST = 4
 # Postings that a task collects before it hands them on, and those of one seed
@@ -87,13 +87,15 @@ def postings_of(doc_id: int, words: np.ndarray, min_words: int) -> np.ndarray:
     return postings
 
 
-def repeated_only(postings: np.ndarray, at_least: int = 2) -> tuple[np.ndarray, np.ndarray]:
-    """Postings in order of seeds, and which of them have a seed with
-    ``at_least`` postings."""
-    postings = postings[np.argsort(postings["seed"], kind="stable")]
-    starts = np.flatnonzero(np.r_[True, postings["seed"][1:] != postings["seed"][:-1]])
-    sizes = np.diff(np.r_[starts, len(postings)])
-    return postings, np.repeat(sizes >= at_least, sizes)
+def repeated(seeds: np.ndarray, at_least: int = 2) -> np.ndarray:
+    """Which postings have a seed with ``at_least`` postings."""
+    order = np.argsort(seeds)
+    seeds = seeds[order]
+    starts = np.flatnonzero(np.r_[True, seeds[1:] != seeds[:-1]])
+    sizes = np.diff(np.r_[starts, len(seeds)])
+    found = np.zeros(len(seeds), bool)
+    found[order] = np.repeat(sizes >= at_least, sizes)
+    return found
 
 
 def linked(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,14 +118,32 @@ def linked(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return links, postings[~later]
 
 
+def as_bytes(rows: np.ndarray) -> bytes:
+    """Rows as differences, column by column and byte by byte, which compress well."""
+    columns = [np.diff(rows[name], prepend=rows[name].dtype.type(0)) for name in rows.dtype.names]
+    return b"".join([c.view(np.uint8).reshape(-1, c.itemsize).T.tobytes() for c in columns])
+
+
+def from_bytes(data: bytes, kind: np.dtype) -> np.ndarray:
+    """The rows that ``as_bytes`` packed."""
+    rows, at = np.empty(len(data) // kind.itemsize, kind), 0
+    for name in kind.names:
+        size = kind[name].itemsize
+        column = np.frombuffer(data, np.uint8, size * len(rows), at).reshape(size, -1).T
+        rows[name] = np.cumsum(np.ascontiguousarray(column).view(kind[name]).ravel(), dtype=kind[name])
+        at += size * len(rows)
+    return rows
+
+
 def dealt(rows: np.ndarray, keys: np.ndarray, buckets: int) -> Iterator[tuple[int, bytes]]:
     """Rows as packed binaries, one for each bucket of their keys."""
     bucket = ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)) % np.uint64(buckets)
+    bucket = bucket.astype(np.uint16 if buckets <= 1 << 16 else np.int64)
     order = np.argsort(bucket, kind="stable")
-    rows, ends = rows[order], np.cumsum(np.bincount(bucket.astype(np.int64), minlength=buckets))
+    rows, ends = rows[order], np.cumsum(np.bincount(bucket, minlength=buckets))
     for k, (start, end) in enumerate(zip(np.r_[0, ends[:-1]].tolist(), ends.tolist())):
         if start < end:
-            yield k, rows[start:end].tobytes()
+            yield k, as_bytes(rows[start:end])
 
 
 def parts_to_align(links: np.ndarray, margin: int) -> tuple[np.ndarray, ...]:
@@ -178,10 +198,10 @@ def exact_runs(words: np.ndarray, source: np.ndarray) -> list[Run]:
 
 
 def chains(runs: list[Run]) -> list[list[Run]]:
-    """Collinear chains of runs, best first, each run in one chain at most.
+    """Collinear chains of runs, best and longest first, each run in one chain at most.
 
     A chain gains a point per matched word and pays ``MISMATCH_COST`` per word
-    skipped between two runs, so it only grows while at least four in five words
+    skipped between two runs, so it only goes on while at least four in five words
     match. The best predecessor of a run ends before it in both texts; a Fenwick
     tree over source positions keeps the best score of every prefix.
     """
@@ -210,11 +230,11 @@ def chains(runs: list[Run]) -> list[list[Run]]:
             skipped = [start - end - SEED_WORDS + 1 for start, end in
                        ((run.at, last.at + last.seeds), (run.source, last.source + last.seeds))]
             kept = score[best[1]] - half * sum(max(0, s) for s in skipped) + min(0, *skipped)
-            if kept > 0:
+            if kept >= 0:
                 score[i] += kept
                 previous[i] = best[1]
     found, used = [], set()
-    for i in sorted(range(len(runs)), key=lambda i: -score[i]):
+    for i in sorted(range(len(runs)), key=lambda i: (-score[i], -i)):
         chain = []
         while i >= 0 and i not in used:
             used.add(i)
@@ -280,7 +300,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_similarity: floa
     ``similarity``, the share of words that match. Passages have ``min_words``
     words or more; words are what white space separates, in any case.
 
-    Texts are joined on every five words in a row. Stretches of ``min_words`` words are
+    Texts are joined on every four words in a row: 50 words of which four in five
+    match share seven such seeds at least. Stretches of ``min_words`` words are
     seeds too, so that whole copies meet even where parts of them are common.
     Each place of a seed is linked to the smallest and to the nearest smaller id
     that has the seed, never to all others, so the cost grows with the length of
@@ -301,7 +322,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_similarity: floa
         waiting, size = [], 0
 
         def hand_on() -> pa.RecordBatch:
-            postings, crowded = repeated_only(np.concatenate(waiting), CROWDED)
+            postings = np.concatenate(waiting)
+            crowded = repeated(postings["seed"], CROWDED)
             links, firsts = linked(postings[crowded]) if crowded.any() else (np.empty(0, LINK), postings[:0])
             postings = np.concatenate([postings[~crowded], firsts])
             rows = [(k, False, data) for k, data in dealt(postings, postings["seed"], buckets)]
@@ -322,18 +344,19 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_similarity: floa
             yield hand_on()
 
     def link(table: pa.Table) -> pa.Table:
-        data = {done: b"".join(d for d, l in zip(table["data"].to_pylist(), table["linked"].to_pylist()) if l == done)
-                for done in (False, True)}
-        postings, repeated = repeated_only(np.frombuffer(data[False], POSTING)) if data[False] else (None, np.zeros(0, bool))
-        links = np.frombuffer(data[True], LINK)
-        if repeated.any():
-            links = np.concatenate([links, linked(postings[repeated])[0]])
+        rows = list(zip(table["data"].to_pylist(), table["linked"].to_pylist()))
+        postings = np.concatenate([np.empty(0, POSTING), *[from_bytes(d, POSTING) for d, done in rows if not done]])
+        links = np.concatenate([np.empty(0, LINK), *[from_bytes(d, LINK) for d, done in rows if done]])
+        postings = postings[repeated(postings["seed"])] if len(postings) else postings
+        if len(postings):
+            links = np.concatenate([links, linked(postings)[0]])
+        links = links[np.lexsort((links["at"], links["source"], links["id"]))]
         rows = list(dealt(links, links["id"], buckets))
         return pa.table({"bucket": pa.array([k for k, _ in rows], pa.int32()),
                          "data": pa.array([d for _, d in rows], pa.binary())})
 
     def parts(table: pa.Table) -> pa.Table:
-        found = parts_to_align(np.frombuffer(b"".join(table["data"].to_pylist()), LINK), margin)
+        found = parts_to_align(np.concatenate([from_bytes(d, LINK) for d in table["data"].to_pylist()]), margin)
         doc, source, low, high, source_low, source_high = found
         return pa.table({"id": doc, "source": source, "low": np.maximum(low - margin, 0), "high": high + margin,
                          "source_low": np.maximum(source_low - margin, 0), "source_high": source_high + margin})
