@@ -185,6 +185,16 @@ def test_common_seeds_are_linked_in_place(spark, monkeypatch):
     assert {r.doc_id for r in rows} == set(range(1, 100)) and len(rows) < 200
 
 
+def test_end_of_text_in_a_text_is_one_token():
+    from tokenizers import Tokenizer
+    import os
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    encoder = packing.encoder_of(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    for text in ("a <|endoftext|> b", "<|endoftext|>", "a  <|endoftext|><|endoftext|>b c\n<|endoftext|>", "<|endoftext|"):
+        assert encoder.encode(text) == packing.packed(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
 def test_packing_round_trip(docs, texts, empty):
     from tokenizers import Tokenizer
     import os

@@ -21,6 +21,8 @@ from thorax.session import ship_package
 
 # Pre-tokenisation pattern of the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Stands for one token wherever a text holds it; its id follows those of the rank file.
+END_OF_TEXT = "<|endoftext|>"
 RARE_SPACE = re.compile(r"[^\S \n]")
 CACHED_WORDS = 600_000
 CHUNK_TOKENS = 1 << 19
@@ -65,12 +67,15 @@ class Encoder:
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.plain = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.end_of_text = packed([max(ranks.values()) + 1])
         self.words = WordCache(self.plain.encode_ordinary)
         ends = [rank for token, rank in ranks.items() if token.strip()[-1:] in (b".", b"!", b"?") or b"\n" in token]
         self.ends_sentence = np.zeros(max(ranks.values()) + 1, bool)
         self.ends_sentence[ends] = True
 
     def encode(self, text: str) -> bytes:
+        if END_OF_TEXT in text:
+            return self.end_of_text.join(map(self.encode, text.split(END_OF_TEXT)))
         if ("  " in text or " \n" in text or "\n " in text or text.endswith(" ") or RARE_SPACE.search(text)):
             return packed(self.plain.encode_ordinary(text))
         first, *rest = text.split(" ")
