@@ -24,6 +24,20 @@ def test_main_text(spark):
     assert web_text.extract_text(pages.limit(0)).count() == 0
 
 
+def test_sections_named_after_headings_stay():
+    page = ("<article><section id='search-algorithms'><h2 id='related-work'>Related work</h2><p>We search the tree.</p>"
+            "</section><div class='share'>Share</div></article>")
+    assert web_text.main_text(page) == "Related work We search the tree."
+
+
+def test_pages_in_other_languages_keep_their_text():
+    russian = "Вчера вечером жители города собрались на площади, чтобы обсудить строительство нового моста через реку."
+    polish = "Wczoraj wieczorem mieszkańcy miasta zebrali się na rynku, aby omówić budowę nowego mostu przez rzekę."
+    for text in (russian, polish):
+        page = f"<body><div><a href=x>{text}</a></div><p>{text}</p><p>{text}</p></body>"
+        assert web_text.main_text(page) == f"{text} {text}"
+
+
 def test_longest_url_rule_wins(spark):
     rules = spark.createDataFrame([("net/", "block"), ("example.net/en/", "allow"), ("a.example.net/en/x", "block"),
                                    (None, "block")], "rule string, verdict string")

@@ -31,12 +31,18 @@ INLINE = frozenset("""a abbr b bdi bdo cite code data del dfn em font i ins kbd
 sub sup time tt u var wbr""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Words in the class, id or role of an element that mark it as page furniture.
-FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|"
+FURNITURE_WORDS = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|"
     r"footer|gdpr|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|replies|"
-    r"search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+    r"search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)")
+FURNITURE = re.compile(rf"(?:^|[\s_-]){FURNITURE_WORDS}(?:$|[\s_-])", re.I)
+# Inside an article a class or role has to be such a word as a whole. Ids there are
+# mostly made from headings, so that only those of readers' comments count.
+ARTICLE_FURNITURE = re.compile(rf"(?:^|\s){FURNITURE_WORDS}(?:$|\s)", re.I)
+COMMENTS = re.compile(r"\s*(?:comments?|disqus|replies)\s*", re.I)
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
-NAMED = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 RAW = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "textarea", "title")}
 
 SHORT, LONG = 70, 200
@@ -54,6 +60,19 @@ class Block(NamedTuple):
     heading: bool
 
 
+def is_furniture(name: str, attributes: str, article: bool) -> bool:
+    """Whether the class, id or role of an element marks it as page furniture."""
+    for kind, *values in NAMED.findall(attributes):
+        value = next(filter(None, values), "")
+        if kind.lower() == "id" and (article or name in HEADINGS):
+            found = name not in HEADINGS and COMMENTS.fullmatch(value)
+        else:
+            found = (ARTICLE_FURNITURE if article else FURNITURE).search(value)
+        if found:
+            return True
+    return False
+
+
 def blocks_of(page: str) -> list[Block]:
     """Blocks of a page in order, without skipped elements and page furniture."""
     blocks: list[Block] = []
@@ -66,7 +85,7 @@ def blocks_of(page: str) -> list[Block]:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             blocks.append(Block(text, linked, "article" in opened or "main" in opened,
-                                any(t in ("h1", "h2", "h3", "h4", "h5", "h6") for t in opened[-2:])))
+                                any(t in HEADINGS for t in opened[-2:])))
         parts.clear()
         linked = 0
 
@@ -107,8 +126,8 @@ def blocks_of(page: str) -> list[Block]:
         if name == "p" and "p" in opened[-1:]:
             opened.pop()
         if hidden is None and (name in SKIPPED and not (name in ("header", "figure") and "article" in opened)
-                               or name not in ("html", "body", "article", "main") and FURNITURE.search(
-                                   " ".join(next(filter(None, m), "") for m in NAMED.findall(tag[3])))):
+                               or name not in ("html", "body", "article", "main")
+                               and is_furniture(name, tag[3], "article" in opened or "main" in opened)):
             hidden = len(opened)
         opened.append(name)
     if hidden is None:
@@ -116,14 +135,31 @@ def blocks_of(page: str) -> list[Block]:
     return blocks
 
 
-def first_label(block: Block) -> bool | None:
-    """Whether a block is content by its own statistics; None if undecided."""
+def stop_words(block: Block) -> tuple[int, int]:
+    """Number of stop words and of all words of a block."""
+    words = block.text.lower().split()
+    return sum(w.strip(".,;:!?") in STOP_WORDS for w in words), len(words)
+
+
+def in_known_language(blocks: list[Block]) -> bool:
+    """Whether the stop words tell text from other blocks on this page: one block
+    is full of them, or they are frequent in its longer blocks together."""
+    counts = [stop_words(b) for b in blocks if len(b.text) >= SHORT and b.linked <= MANY_LINKS * len(b.text)]
+    return (any(stops >= MANY_STOPS * words for stops, words in counts)
+            or sum(stops for stops, _ in counts) >= FEW_STOPS * sum(words for _, words in counts))
+
+
+def first_label(block: Block, known: bool = True) -> bool | None:
+    """Whether a block is content by its own statistics; None if undecided. Stop
+    words only count in a ``known`` language."""
     if block.linked > MANY_LINKS * len(block.text):
         return None if block.article else False
-    words = block.text.lower().split()
-    stops = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
     if len(block.text) < SHORT:
         return None
+    if not known:
+        return True
+    stops, words = stop_words(block)
+    stops /= words
     if stops >= MANY_STOPS or len(block.text) > LONG and stops >= FEW_STOPS:
         return True
     return None if stops >= FEW_STOPS or block.article else False
@@ -134,7 +170,8 @@ def main_text(page: str | None) -> str:
     blocks = blocks_of(page or "")
     if any(b.article for b in blocks):
         blocks = [b for b in blocks if b.article]
-    labels = [first_label(b) for b in blocks]
+    known = in_known_language(blocks)
+    labels = [first_label(b, known) for b in blocks]
     decided = [i for i, label in enumerate(labels) if label is not None]
     kept = []
     for i, block in enumerate(blocks):
@@ -153,7 +190,8 @@ def extract_text(pages: DataFrame, html_col: str = "html", out: str = "text") ->
     """Add ``out``, the main text of the page in ``html_col``, to every row.
 
     First, each block of text is judged by its stop-word density, its length and
-    the share of its text inside links. Blocks too short to tell then take the
+    the share of its text inside links; on pages in a language without known stop
+    words, by the last two alone. Blocks too short to tell then take the
     label of their nearest decided neighbours. Elements that are never content
     (navigation, forms, scripts, adverts, comments and the like) are left out
     before, and character references are decoded. Null and empty pages, and
