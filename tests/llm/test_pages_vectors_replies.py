@@ -91,6 +91,15 @@ def test_replies_become_conversations(spark):
     assert rows[2].text.strip() == "I am." and rows[6].text == "What?"
 
 
+def test_partial_quotations_find_their_message(spark):
+    mail = [(1, "Hi all,\n\nthe boat leaves at nine.\n\nBring a coat.\nAnd a hat."), (2, "Hi all,\n\nwho has the keys?"),
+            (3, "Fine.\n> The boat leaves at nine."), (4, "Which one?\n> And a hat."),
+            (5, "Me.\n\nAnn wrote:\n> Hi all,\n>\n> who has the keys?\nBob wrote:\n> Bring a coat."),
+            (6, "Both.\nAnn wrote:\n> Fine.\nBob wrote:\n> Which one?"), (7, "No.\n> Bring a coat.\n> And a scarf.")]
+    rows = replies.link_replies(spark.createDataFrame(mail, "message_id bigint, text string")).collect()
+    assert {r.message_id: r.parent_id for r in rows} == {1: None, 2: None, 3: 1, 4: 1, 5: 2, 6: 4, 7: None}
+
+
 def test_long_thread_keeps_its_order(spark):
     mail = [(i, f"turn {i}" + (f"\n> turn {i - 1}" if i % 300 else "")) for i in range(3000)]
     rows = replies.link_replies(spark.createDataFrame(mail, "message_id bigint, text string").repartition(7)).collect()

@@ -24,6 +24,51 @@ def passage_hash(lines: Column) -> Column:
     return F.when(text != "", F.sha2(F.encode(text, "UTF-8"), 256))
 
 
+def folded(text: Column) -> Column:
+    """Hash of a text, whatever its case and white space."""
+    return F.xxhash64(F.trim(F.regexp_replace(F.lower(text), r"\s+", " ")))
+
+
+def bare(line: Column) -> Column:
+    """Line without its ``>`` marks."""
+    return F.regexp_replace(line, r"^(?:[ \t]*>)*[ \t]?", "")
+
+
+def passages_at(lines: Column, level: int) -> Column:
+    """Passages of a quote level: its lines up to an empty one, one of another
+    level or one that announces a quotation."""
+    kept = F.transform(lines, lambda x: F.when(
+        (x["level"] == level) & ~bare(x["line"]).rlike(ATTRIBUTION), F.trim(bare(x["line"]))).otherwise(""))
+    return F.filter(F.split(F.array_join(kept, "\n"), "\n{2,}"), lambda x: F.trim(F.translate(x, "\n", "")) != "")
+
+
+def partly_quoted(split: DataFrame, replies: DataFrame) -> DataFrame:
+    """Earlier message that holds most of the passages that each of ``replies``
+    quotes, as ``message_id, part_id``.
+
+    A message holds a passage as a paragraph of its own or line by line. Looked at
+    are the first messages with each paragraph and line; of equally good ones the
+    last sent counts.
+    """
+    lines_of = lambda passage: F.filter(F.split(passage, "\n"), lambda x: x != "")
+    own = passages_at(F.col("lines"), 0)
+    said = split.select("message_id", F.explode(F.array_distinct(F.transform(
+        F.concat(own, F.flatten(F.transform(own, lines_of))), folded))).alias("key"))
+    quoted = stored(
+        split.join(replies, "message_id", "left_semi")
+        .select("message_id", F.posexplode(passages_at(F.col("lines"), 1)).alias("passage", "text"))
+        .select("message_id", "passage", F.posexplode(F.array(F.array("text"), lines_of(F.col("text")))).alias("way", "parts"))
+        .withColumn("parts", F.array_distinct(F.transform("parts", folded)))
+        .select("message_id", "passage", "way", F.size("parts").alias("n"), F.explode("parts").alias("key")))
+    said = stored(said.join(quoted.select("key").distinct(), "key", "left_semi"))
+    firsts = said.groupBy("key").agg(F.min("message_id").alias("part_id"))
+    tried = quoted.join(firsts, "key").where("part_id < message_id").select("message_id", "part_id").distinct()
+    held = (quoted.join(tried, "message_id").join(said.withColumnRenamed("message_id", "part_id"), ["part_id", "key"])
+            .groupBy("message_id", "part_id", "passage", "way", "n").count().where("count = n")
+            .select("message_id", "part_id", "passage").distinct().groupBy("message_id", "part_id").count())
+    return held.groupBy("message_id").agg(F.max(F.struct("count", "part_id"))["part_id"].alias("part_id"))
+
+
 def link_replies(messages: DataFrame, id_col: str = "message_id", text_col: str = "text") -> DataFrame:
     """Build reply-ordered conversations from messages that quote others.
 
@@ -35,18 +80,19 @@ def link_replies(messages: DataFrame, id_col: str = "message_id", text_col: str
 
     A message answers the one that wrote its quotation. Its first two quote
     levels are looked up together, as the text and first quote level of another
-    message; where that finds nothing, the first level is looked up alone. Of
-    equal texts the first sent counts, and only earlier messages can be answered. Null and empty
-    texts and quotations of unknown origin start threads of their own. Ids must
-    be unique and not null; other columns are ignored.
+    message; where that finds nothing, the first level is looked up alone. A
+    message that quotes only parts of others, or several at once, answers the one
+    that holds most of its quoted passages. Of equal texts the first sent counts,
+    and only earlier messages can be answered. Null and empty texts and quotations
+    of unknown origin start threads of their own. Ids must be unique and not null;
+    other columns are ignored.
     """
     lines = F.transform(F.split(F.coalesce(F.col(text_col), F.lit("")), "\r?\n"),
                         lambda x: F.struct(quote_level(x).alias("level"), x.alias("line")))
     said = lambda level: lambda x: x["level"] == level
-    bare = lambda x: F.regexp_replace(x["line"], r"^(?:[ \t]*>)*[ \t]?", "")
-    announced = lambda x: ~bare(x).rlike(ATTRIBUTION)
+    announced = lambda x: ~bare(x["line"]).rlike(ATTRIBUTION)
     passage = lambda *levels: passage_hash(F.flatten(F.array(*[
-        F.transform(F.filter("lines", said(level)), bare) for level in levels])))
+        F.transform(F.filter("lines", said(level)), lambda x: bare(x["line"])) for level in levels])))
     parsed = stored(
         messages.select(F.col(id_col).cast("bigint").alias("message_id"), F.filter(lines, announced).alias("lines"))
         .select("message_id",
@@ -60,7 +106,11 @@ def link_replies(messages: DataFrame, id_col: str = "message_id", text_col: str
             F.min("message_id").alias(key))
         links = links.join(first, f"quoted_{key}", "left")
     earlier = lambda c: F.when(F.col(c) < F.col("message_id"), F.col(c))
-    parents = links.select("message_id", F.coalesce(earlier("answer"), earlier("own")).alias("parent_id"))
+    whole = stored(links.select("message_id", F.coalesce(earlier("answer"), earlier("own")).alias("whole_id")))
+    split = messages.select(F.col(id_col).cast("bigint").alias("message_id"), lines.alias("lines"))
+    parts = partly_quoted(split, whole.where("whole_id IS NULL").select("message_id"))
+    parents = whole.join(parts, "message_id", "left").select(
+        "message_id", F.coalesce("whole_id", "part_id").alias("parent_id"))
     partitions = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tree = stored(parsed.select("message_id").join(parents, "message_id", "left")
                   .withColumn("up", F.col("parent_id")).withColumn("depth", F.col("parent_id").isNotNull().cast("int"))
