@@ -1,4 +1,5 @@
-"""Exact 1-based ranks that scale past one task per group.
+"""Exact 1-based ranks and exact first-n selections that scale past one task per
+group.
 
 A ``row_number`` over a window partitioned by a low-cardinality key (two
 classes, one list) sends each group through a single task. ``position``
@@ -19,12 +20,15 @@ tasks.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thorax.functions.hashing import seeded_bucket, seeded_hash
-from thorax.session import shared_dir
+from thorax.functions.joins import broadcast_if_small
+from thorax.session import stored
 
 
 def position(df: DataFrame, group: Sequence[str], order: Sequence[Column], bucket: Column,
@@ -59,27 +63,91 @@ def random_position(df: DataFrame, group: Sequence[str], key: str, salt: str, se
     return position(df, group, [h, F.col(key)], seeded_bucket(key, salt, seed, digits), out)
 
 
-def id_position(df: DataFrame, group: Sequence[str], key: str, width: int,
+def id_position(df: DataFrame, group: Sequence[str], key: str, bucket: int | Column,
                 out: str = "pos") -> DataFrame:
     """1-based rank by an integer ``key`` (file order) within ``group``.
 
-    ``width`` is the id range of one bucket; pick it so a bucket holds a
-    few hundred thousand rows at most (see :func:`id_bucket_width`).
+    ``bucket`` is a column made by :func:`id_buckets`, or the id range of one
+    bucket where ids are known to be spread evenly.
     """
-    return position(df, group, [F.col(key)], F.floor(F.col(key) / F.lit(width)), out)
+    if isinstance(bucket, int):
+        bucket = F.floor(F.col(key) / F.lit(bucket))
+    return position(df, group, [F.col(key)], bucket, out)
 
 
-def id_bucket_width(df: DataFrame, key: str, rows_per_bucket: int = 100_000, min_buckets: int = 64) -> int:
-    """Id range per bucket so that a bucket holds about ``rows_per_bucket``
-    rows when ids are spread evenly (at least ``min_buckets`` buckets).
+def id_buckets(df: DataFrame, key: str, rows_per_bucket: int = 100_000, segments: int = 64) -> Column:
+    """Buckets of an integer ``key``, monotone in it, of about equal row counts.
 
-    One small aggregate job returning three numbers.
+    A quantile sketch cuts the ids into ``segments`` of equal row counts, so an
+    outlying id changes one segment only. Segments of a large table are cut
+    further into equal id ranges of about ``rows_per_bucket`` rows. One
+    aggregate job returns the bounds; null ids come first, as in a sort.
     """
-    row = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if row is None or row["lo"] is None:
-        return 1
-    buckets = max(min_buckets, -(-int(row["n"]) // rows_per_bucket))
-    return max(1, (int(row["hi"]) - int(row["lo"]) + buckets) // buckets)
+    shares = [i / segments for i in range(1, segments)]
+    row = df.agg(F.percentile_approx(key, shares).alias("q"), F.min(key).alias("lo"), F.max(key).alias("hi"),
+                 F.count(key).alias("n")).first()
+    if not row["n"]:
+        return F.lit(0)
+    lows = sorted({row["lo"], *row["q"]})
+    segment = _segment(F.col(key), lows, 0, len(lows))
+    parts = -(-row["n"] // (segments * rows_per_bucket))
+    if parts > 1:
+        widths = [max(1, -(-(b - a) // parts)) for a, b in zip(lows, [*lows[1:], row["hi"] + 1])]
+        low, width = (F.array(*[F.lit(v).cast("long") for v in values])[segment] for values in (lows, widths))
+        segment = segment * parts + F.floor((F.col(key) - low) / width)
+    return F.when(F.col(key).isNotNull(), segment)
+
+
+def _segment(key: Column, lows: Sequence[int], start: int, end: int) -> Column:
+    """Index of the last of the ascending ``lows[start:end]`` that is at most ``key``, by bisection."""
+    if end - start == 1:
+        return F.lit(start)
+    middle = (start + end) // 2
+    return F.when(key < F.lit(lows[middle]), _segment(key, lows, start, middle)).otherwise(
+        _segment(key, lows, middle, end))
+
+
+def share_of_first(df: DataFrame, group: Sequence[str], limits: DataFrame, order: Sequence[Column], bucket: Column,
+                   weight: Column | None = None, out: str = "share") -> DataFrame:
+    """Add how much of each row's ``weight`` lies within the first ``limit`` of
+    its group, in the given order.
+
+    ``limits`` holds one row per group: the ``group`` columns and ``limit``. Rows
+    of groups without a limit are dropped. With the default weight of 1, ``out``
+    is 1 for the first ``limit`` rows of a group and 0 for the rest.
+
+    Weights are added up per bucket (monotone in ``order``) to find the one
+    bucket of a group in which its limit falls. Only the rows of that bucket are
+    shuffled and sorted; a filter on the bucket decides all others where they are.
+    """
+    weight = F.lit(1) if weight is None else weight
+    rows = df.withColumn("__bucket", bucket).withColumn("__weight", weight.cast("long"))
+    names = [f"__group{i}" for i in range(len(group))]
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(n)) for c, n in zip(group, names)], F.lit(True))
+    running = Window.partitionBy(*group).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, 0)
+    sums = (rows.groupBy(*group, "__bucket").agg(F.sum("__weight").alias("__sum"))
+            .withColumn("__through", F.sum("__sum").over(running)))
+    wanted = limits.select(*[F.col(c).alias(n) for c, n in zip(group, names)], F.col("limit").alias("__limit"))
+    beyond = F.col("__through") > F.col("__limit")
+    cuts = stored(wanted.join(sums, same, "left").groupBy(*names).agg(
+        F.min(F.when(beyond, F.col("__bucket"))).alias("__cut"),
+        F.max(F.when(beyond, F.col("__limit") - F.col("__through") + F.col("__sum"))).alias("__rest")))
+    joined = rows.join(broadcast_if_small(cuts), same).drop(*names)
+    cut = (F.col("__bucket") == F.col("__cut")) & (F.col("__rest") > 0)
+    clear = joined.where(~F.coalesce(cut, F.lit(False))).withColumn(out, F.when(
+        F.col("__cut").isNull() | (F.col("__bucket") < F.col("__cut")), F.col("__weight")).otherwise(F.lit(0)))
+    before = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    left = F.col("__rest") - F.coalesce(F.sum("__weight").over(before), F.lit(0))
+    edge = joined.where(cut).withColumn(out, F.greatest(F.lit(0), F.least(F.col("__weight"), left)))
+    return clear.unionByName(edge).drop("__bucket", "__weight", "__cut", "__rest")
+
+
+def random_share_of_first(df: DataFrame, group: Sequence[str], limits: DataFrame, key: str, salt: str, seed: int,
+                          digits: int = 4, out: str = "share") -> DataFrame:
+    """:func:`share_of_first` in the seeded random order of ``key``: 1 for
+    exactly ``limit`` random rows of each group, 0 for the others."""
+    order = [seeded_hash(key, salt, seed), F.col(key)]
+    return share_of_first(df, group, limits, order, seeded_bucket(key, salt, seed, digits), out=out)
 
 
 def global_position(df: DataFrame, order: Sequence[Column], partitions: int | None = None,
@@ -96,5 +164,4 @@ def global_position(df: DataFrame, order: Sequence[Column], partitions: int | No
     ranged = df.repartitionByRange(n, *order).withColumn("__range", F.spark_partition_id())
     # Spark may sample other bounds when a plan is computed again, so the rows are
     # stored with their partition before they are counted and numbered.
-    shared_dir(df.sparkSession)
-    return position(ranged.checkpoint(), [], order, F.col("__range"), out).drop("__range")
+    return position(stored(ranged), [], order, F.col("__range"), out).drop("__range")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from thorax.functions.dedupe import effective_predictions, valid_predictions
 from thorax.functions.joins import broadcast_if_small
 from thorax.functions.labels import labelled, scan_labels
-from thorax.functions.ranking import id_bucket_width, id_position
+from thorax.functions.ranking import id_buckets, id_position
 
 SET_KEY = ("run", "tag")
 
@@ -142,7 +142,7 @@ def epoch_loss(scored: DataFrame, batch_size: int = 50, by: Sequence[str] = SET_
     rows, and the row count. Input: ``by, key, y, scores``. ``row_loss``
     maps (scores, y) columns to a loss column: minus the true-class score by
     default, or :func:`log_loss`, or any expression."""
-    ranked = id_position(scored, list(by), key, id_bucket_width(scored, key))
+    ranked = id_position(scored, list(by), key, id_buckets(scored, key))
     rows = ranked.select(*by, F.floor((F.col("pos") - 1) / F.lit(batch_size)).alias("batch"),
                          row_loss(F.col("scores"), F.col("y")).alias("loss"))
     batches = rows.groupBy(*by, "batch").agg(F.avg("loss").alias("bl"), F.count(F.lit(1)).alias("bn"),

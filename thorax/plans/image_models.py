@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thorax.functions.labels import class_name_of, label_of, labelled
-from thorax.functions.ranking import random_position
 from thorax.operators import images as I
 from thorax.operators import metrics as E
 from thorax.operators import models as MD
@@ -65,7 +64,7 @@ def draw_splits(usable: DataFrame, sources: tuple[str, ...], holdout: float, see
     n = min(sizes.get(0, 0), sizes.get(1, 0))
     if n == 0:
         raise S.SampleSizeError(f"the sources {', '.join(sources)} lack images of one class")
-    drawn = random_position(pool, ["y"], "scan_id", "undersample", seed).where(F.col("pos") <= n).drop("pos")
+    drawn = S.draw_per_class(pool, {0: n, 1: n}, "undersample", seed)
     split = S.holdout_split(drawn, holdout, seed).replace("valid", "val", ["split"])
     return split.unionByName(usable.where(F.col("list_name") == "valid").withColumn("split", F.lit("test")))
 

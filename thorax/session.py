@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "thorax",
@@ -24,6 +24,7 @@ def build_session(master: str | None = None, app_name: str = "thorax",
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -52,6 +53,18 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and continue from its copy in the shared folder.
+
+    The copy outlives lost executors, and later steps do not repeat the work
+    behind it. Spark deletes it with the reference when
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on, as sessions of
+    :func:`build_session` have it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/thorax/{job}/{uuid.uuid4().hex}"
