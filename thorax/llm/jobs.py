@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thorax.llm import decontamination, packing, passages, quality, sharding, simhash, url_rules, vectors, web_text
+from thorax.functions.ranking import global_position
+from thorax.llm import (decontamination, mixing, packing, passages, quality, sharding, simhash, url_rules, vectors,
+                        web_text)
 from thorax.tables import read_table
 
 QUALITY_THRESHOLD = 0.7
@@ -83,3 +85,16 @@ def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, root: str) -> DataFrame:
     """Find the passages that documents repeat from earlier ones."""
     return passages.repeated_passages(read_table(spark, root, "documents"))
+
+
+SOURCE_WEIGHTS = (3, 1, 2)
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Mix the sources of all documents to 1.5 times their words, none more than
+    twice. Sources in order of their names, null last, weigh 3, 1, 2 and so on."""
+    docs = read_table(spark, root, "documents")
+    ranked = global_position(docs.select("source").distinct(), [F.asc_nulls_last("source")], out="place")
+    weight = F.get(F.array(*map(F.lit, SOURCE_WEIGHTS)), (F.col("place") - 1) % len(SOURCE_WEIGHTS))
+    mix = mixing.mix_sources(docs, ranked.select("source", weight.alias("weight")), total_share=1.5, max_epochs=2.0)
+    return mix.select("doc_id", "size", "source_size", "target", "taken")
