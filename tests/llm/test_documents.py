@@ -179,10 +179,26 @@ def test_passages_with_evenly_spread_changes_are_found(spark):
 
 
 def test_common_seeds_are_linked_in_place(spark, monkeypatch):
-    monkeypatch.setattr(passages, "CROWDED", 3)
+    monkeypatch.setattr(passages, "POSTINGS_AT_ONCE", 500)
     shared = prose(52, 60)
     rows = pairs_found(spark, [f"{prose(200 + i, 20)} {shared}" for i in range(100)])
-    assert {r.doc_id for r in rows} == set(range(1, 100)) and len(rows) < 200
+    assert {r.doc_id for r in rows} == set(range(1, 100)) and len(rows) < 300
+
+
+@pytest.mark.parametrize("changed", [0.05, 0.1, 0.15, 0.18])
+def test_passages_with_scattered_changes_are_found(spark, changed):
+    texts, rng = [], random.Random(int(100 * changed))
+    for k in range(150):
+        words = prose(90_000 + k, 80).split()
+        copy = list(words)
+        for i in rng.sample(range(80), round(80 * changed)):
+            copy[i] = f"new{i}"
+        texts += [f"{prose(3 * k, 50)} {' '.join(words)} {prose(3 * k + 1, 50)}",
+                  f"{prose(70_000 + k, 60)} {' '.join(copy)} {prose(80_000 + k, 60)}"]
+    rows = pairs_found(spark, texts)
+    found = {r.doc_id for r in rows if r.source_id == r.doc_id - 1}
+    assert len(found) >= 140 and all(r.doc_id % 2 for r in rows)
+    assert all(55 <= r.start and r.end <= 145 and r.similarity >= 0.8 for r in rows)
 
 
 def test_end_of_text_in_a_text_is_one_token():

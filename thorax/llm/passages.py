@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from typing import NamedTuple
@@ -19,16 +18,25 @@ from thorax.session import ship_package, stored
 
 SEED_WORDS = 4
 WINDOW = 8
-MISMATCH_COST = 4
-# Postings that a task collects before it hands them on, and those of one seed
-# among them from which on they are linked in place.
-POSTINGS_AT_ONCE, CROWDED = 1 << 21, 1000
-MIN_BUCKETS = 256
-POSTING = np.dtype([("seed", "<u8"), ("id", "<i8"), ("at", "<i4")])
-LINK = np.dtype([("id", "<i8"), ("source", "<i8"), ("at", "<i4"), ("source_at", "<i4"), ("hits", "<i4")])
+# Matching seeds that two texts share in order before their words are compared.
+MIN_HITS = 3
+# A chain pays this per word between two runs, so that it bridges scattered changes.
+GAP_COST = 0.25
+# A passage ends where more than one word in three stops matching.
+MISMATCH_COST = 2
+# Characters hashed together, and postings that a task collects before it hands them on.
+TEXT_AT_ONCE, POSTINGS_AT_ONCE = 1 << 20, 1 << 20
+POSTINGS_PER_BUCKET = 1 << 19
+BASE = 0x9E3779B97F4A7C15
+SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+CODEC = pa.Codec("zstd", compression_level=1)
+POSTING = np.dtype([("seed", "<u4"), ("id", "<i8"), ("at", "<i4")])
+LINK = np.dtype([("id", "<i8"), ("source", "<i8"), ("at", "<i4"), ("source_at", "<i4"), ("seeds", "<i4"), ("hits", "<i4")])
+PART = np.dtype([("id", "<i8"), ("source", "<i8"), ("low", "<i4"), ("high", "<i4"), ("source_low", "<i4"),
+                 ("source_high", "<i4")])
 SCHEMA = ("doc_id bigint, source_id bigint, start int, end int, source_start int, source_end int, "
           "similarity double")
-WORD = re.compile(r"\S+")
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 class Run(NamedTuple):
@@ -40,10 +48,29 @@ class Run(NamedTuple):
     seeds: int
 
 
-def word_codes(text: str) -> np.ndarray:
-    """32-bit code of every word, upper and lower case alike."""
-    words = text.lower().split()
-    return np.fromiter(map(zlib.crc32, map(str.encode, words)), np.uint64, len(words))
+def mixed(codes: np.ndarray) -> np.ndarray:
+    codes = (codes ^ codes >> np.uint64(31)) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return codes ^ codes >> np.uint64(29)
+
+
+def span_codes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit codes of the stretches ``values[start:end]``, equal for equal stretches."""
+    powers = np.full((2, len(values) + 1), [[BASE], [pow(BASE, -1, 1 << 64)]], np.uint64)
+    powers[:, 0] = 1
+    powers = np.cumprod(powers, axis=1)
+    sums = np.r_[np.uint64(0), np.cumsum(values * powers[0, :-1])]
+    return mixed((sums[ends] - sums[starts]) * powers[1, starts])
+
+
+def word_codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of all words of some texts, upper and lower case alike, and where each
+    text ends among them."""
+    parts = [text.lower().encode() for text in texts]
+    data = np.frombuffer(b" ".join([b"", *parts, b""]), np.uint8)
+    space = SPACES[data]
+    edges = np.flatnonzero(space[1:] != space[:-1]) + 1
+    codes = span_codes(data.astype(np.uint64) + np.uint64(1), edges[::2], edges[1::2])
+    return codes, np.searchsorted(edges[::2], np.cumsum([len(p) + 1 for p in parts]))
 
 
 def seed_codes(words: np.ndarray) -> np.ndarray:
@@ -51,103 +78,156 @@ def seed_codes(words: np.ndarray) -> np.ndarray:
     n = max(0, len(words) - SEED_WORDS + 1)
     code = np.zeros(n, np.uint64)
     for k in range(SEED_WORDS):
-        code = (code ^ words[k:k + n]) * np.uint64(0x9E3779B97F4A7C15)
+        code = (code ^ words[k:k + n]) * np.uint64(BASE)
         code ^= code >> np.uint64(29)
     return code
 
 
-def long_seeds(words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of stretches of ``length`` words, with their places.
+def postings_of(texts: list[str], min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Seeds of texts with ``min_words`` words or more: code, number of the text and place.
 
-    In each window of ``WINDOW`` stretches the smallest code is kept, so equal
-    texts keep the same ones.
+    Seeds are all stretches of ``SEED_WORDS`` words, with even codes, and of those
+    of ``min_words`` words, with odd codes, the one with the smallest code in each
+    ``WINDOW``, so that equal texts keep the same ones.
     """
-    base = 0x9E3779B97F4A7C15
-    powers = np.full(len(words) + 1, base, np.uint64)
-    inverse = np.full(len(words) + 1, pow(base, -1, 1 << 64), np.uint64)
-    powers[0] = inverse[0] = 1
-    sums = np.r_[np.uint64(0), np.cumsum((words + np.uint64(1)) * np.cumprod(powers)[:-1])]
-    codes = (sums[length:] - sums[:-length]) * np.cumprod(inverse)[:len(words) - length + 1]
-    codes = (codes ^ codes >> np.uint64(31)) * np.uint64(0xC2B2AE3D27D4EB4F)
-    codes ^= codes >> np.uint64(29)
-    windows = np.lib.stride_tricks.sliding_window_view(codes, min(WINDOW, len(codes)))
-    kept = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    return codes[kept], kept
-
-
-def postings_of(doc_id: int, words: np.ndarray, min_words: int) -> np.ndarray:
-    """All places of all seeds of a document; codes of long seeds are odd, those
-    of short ones even."""
-    short, (long, at) = seed_codes(words), long_seeds(words, min_words)
-    postings = np.empty(len(short) + len(long), POSTING)
-    postings["seed"] = np.r_[short & ~np.uint64(1), long | np.uint64(1)]
-    postings["id"] = doc_id
-    postings["at"] = np.r_[np.arange(len(short)), at]
-    return postings
-
-
-def repeated(seeds: np.ndarray, at_least: int = 2) -> np.ndarray:
-    """Which postings have a seed with ``at_least`` postings."""
-    order = np.argsort(seeds)
-    seeds = seeds[order]
-    starts = np.flatnonzero(np.r_[True, seeds[1:] != seeds[:-1]])
-    sizes = np.diff(np.r_[starts, len(seeds)])
-    found = np.zeros(len(seeds), bool)
-    found[order] = np.repeat(sizes >= at_least, sizes)
-    return found
-
-
-def linked(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Links of every posting to the smallest and to the nearest smaller id that
-    has its seed, and the postings of each seed's smallest id."""
-    postings = postings[np.lexsort((postings["at"], postings["id"], postings["seed"]))]
-    seed, ids = postings["seed"], postings["id"]
-    new_seed = np.r_[True, seed[1:] != seed[:-1]]
-    new_doc = new_seed | np.r_[True, ids[1:] != ids[:-1]]
-    places = np.arange(len(postings))
-    first = np.maximum.accumulate(np.where(new_seed, places, 0))
-    nearest = np.maximum.accumulate(np.where(new_doc, places, 0)) - 1
-    later = ids != ids[first]
-    further = later & (ids[nearest] != ids[first])
-    own, source = np.r_[places[later], places[further]], np.r_[first[later], nearest[further]]
+    words, ends = word_codes(texts)
+    text = np.repeat(np.arange(len(texts)), np.diff(np.r_[0, ends]))
+    starts = np.r_[0, ends[:-1]]
+    long_enough = (ends - starts >= min_words)[text]
+    left = ends[text] - np.arange(len(words))
+    short = seed_codes(words) & ~np.uint64(1)
+    at = np.flatnonzero((left >= SEED_WORDS) & long_enough)
+    stretches = np.flatnonzero(left >= min_words)
+    codes = np.full(len(words) + WINDOW, np.iinfo(np.uint64).max)
+    codes[stretches] = span_codes(words, stretches, stretches + min_words)
+    lowest = np.unique(np.lib.stride_tricks.sliding_window_view(codes, WINDOW).argmin(axis=1) + np.arange(len(words) + 1))
+    lowest = lowest[lowest < len(words)]
+    lowest = lowest[left[lowest] >= min_words]
+    places = np.r_[at, lowest]
+    order = np.argsort(text[places], kind="stable")
+    places, seeds = places[order], np.r_[short[at], codes[lowest] | np.uint64(1)][order]
+    return seeds, text[places], places - starts[text[places]]
+
+
+def doc_groups(seed: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For postings sorted by seed and id, the places of the first and last posting
+    of each one's seed and of the last posting of the document before it."""
+    starts = np.flatnonzero(np.r_[True, seed[1:] != seed[:-1]])
+    sizes = np.diff(np.r_[starts, len(seed)])
+    new_doc = np.r_[True, ids[1:] != ids[:-1]]
+    new_doc[starts] = True
+    nearest = np.maximum.accumulate(np.where(new_doc, np.arange(len(seed)), 0)) - 1
+    return np.repeat(starts, sizes), np.repeat(starts + sizes - 1, sizes), nearest
+
+
+def links_between(seed: np.ndarray, ids: np.ndarray, at: np.ndarray, own: np.ndarray, source: np.ndarray,
+                  min_words: int) -> np.ndarray:
+    """Links from the ``own`` postings to the ``source`` ones."""
+    long = (seed[own] & seed.dtype.type(1)).astype(bool)
     links = np.empty(len(own), LINK)
     links["id"], links["source"] = ids[own], ids[source]
-    links["at"], links["source_at"] = postings["at"][own], postings["at"][source]
-    links["hits"] = 1 + (seed[own] & np.uint64(1)).astype(np.int32)
-    return links, postings[~later]
-
+    links["at"], links["source_at"] = at[own], at[source]
+    links["seeds"] = np.where(long, min_words - SEED_WORDS + 1, 1)
+    links["hits"] = np.where(long, MIN_HITS, 1)
+    return runs_of_links(links)
+
+
+def runs_of_links(links: np.ndarray) -> np.ndarray:
+    """Links in order, those that go on word by word in both texts as one."""
+    shift = links["source_at"] - links["at"]
+    links = links[np.lexsort((links["at"], shift, links["source"], links["id"]))]
+    if not len(links):
+        return links
+    goes_on = np.ones(len(links) - 1, bool)
+    for name in ("id", "source"):
+        goes_on &= links[name][1:] == links[name][:-1]
+    step = np.diff(links["at"])
+    goes_on &= (np.diff(links["source_at"]) == step) & (step <= links["seeds"][:-1])
+    starts = np.flatnonzero(np.r_[True, ~goes_on])
+    ends = np.maximum.reduceat(links["at"] + links["seeds"], starts)
+    hits = np.add.reduceat(links["hits"], starts)
+    links = links[starts]
+    links["seeds"], links["hits"] = ends - links["at"], hits
+    return links
 
 def as_bytes(rows: np.ndarray) -> bytes:
-    """Rows as differences, column by column and byte by byte, which compress well."""
+    """Rows as differences, column by column and byte by byte, compressed."""
     columns = [np.diff(rows[name], prepend=rows[name].dtype.type(0)) for name in rows.dtype.names]
-    return b"".join([c.view(np.uint8).reshape(-1, c.itemsize).T.tobytes() for c in columns])
+    data = b"".join([c.view(np.uint8).reshape(-1, c.itemsize).T.tobytes() for c in columns])
+    return len(data).to_bytes(8, "little") + CODEC.compress(data, asbytes=True)
 
 
-def from_bytes(data: bytes, kind: np.dtype) -> np.ndarray:
+def from_bytes(packed: bytes, kind: np.dtype) -> np.ndarray:
     """The rows that ``as_bytes`` packed."""
-    rows, at = np.empty(len(data) // kind.itemsize, kind), 0
+    size = int.from_bytes(packed[:8], "little")
+    data = CODEC.decompress(packed[8:], size, asbytes=True)
+    rows, at = np.empty(size // kind.itemsize, kind), 0
     for name in kind.names:
-        size = kind[name].itemsize
-        column = np.frombuffer(data, np.uint8, size * len(rows), at).reshape(size, -1).T
+        width = kind[name].itemsize
+        column = np.frombuffer(data, np.uint8, width * len(rows), at).reshape(width, -1).T
         rows[name] = np.cumsum(np.ascontiguousarray(column).view(kind[name]).ravel(), dtype=kind[name])
-        at += size * len(rows)
+        at += width * len(rows)
     return rows
 
 
-def dealt(rows: np.ndarray, keys: np.ndarray, buckets: int) -> Iterator[tuple[int, bytes]]:
-    """Rows as packed binaries, one for each bucket of their keys."""
-    bucket = ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)) % np.uint64(buckets)
-    bucket = bucket.astype(np.uint16 if buckets <= 1 << 16 else np.int64)
-    order = np.argsort(bucket, kind="stable")
+def dealt(rows: np.ndarray, bucket: np.ndarray, buckets: int) -> Iterator[tuple[int, bytes]]:
+    """Rows as packed binaries, one for each bucket."""
+    order = np.argsort(bucket.astype(np.uint16 if buckets <= 1 << 16 else np.int64), kind="stable")
     rows, ends = rows[order], np.cumsum(np.bincount(bucket, minlength=buckets))
     for k, (start, end) in enumerate(zip(np.r_[0, ends[:-1]].tolist(), ends.tolist())):
         if start < end:
             yield k, as_bytes(rows[start:end])
 
 
-def parts_to_align(links: np.ndarray, margin: int) -> tuple[np.ndarray, ...]:
-    """Parts of document pairs that hold two collinear hits or more: ``id, source,
-    low, high, source_low, source_high`` without margins.
+def link_bucket(links: np.ndarray, buckets: int) -> np.ndarray:
+    return (mixed(links["id"].astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+
+
+def handed_on(seed: np.ndarray, ids: np.ndarray, at: np.ndarray, min_words: int, buckets: int) -> pa.RecordBatch:
+    """Postings and links of a task's documents, packed for the buckets they go to.
+
+    Of the documents here that share a seed, only the smallest and the largest id
+    leave the task with it. Those between are linked here, so a seed that is
+    common everywhere never gathers in one bucket.
+    """
+    order = np.lexsort((at, ids, seed))
+    seed, ids, at = seed[order], ids[order], at[order]
+    first, last, nearest = doc_groups(seed, ids)
+    between = (ids != ids[first]) & (ids != ids[last])
+    near = np.flatnonzero((ids != ids[first]) & (ids[nearest] != ids[first]))
+    own, source = np.r_[np.flatnonzero(between), near], np.r_[first[between], nearest[near]]
+    links = links_between(seed, ids, at, own, source, min_words)
+    outer = np.flatnonzero(~between)
+    outer = outer[np.lexsort((at[outer], ids[outer]))]
+    postings = np.empty(len(outer), POSTING)
+    postings["seed"], postings["id"], postings["at"] = seed[outer] & np.uint64(0xFFFFFFFF), ids[outer], at[outer]
+    bucket = ((seed[outer] >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+    rows = [(k, False, data) for k, data in dealt(postings, bucket, buckets)]
+    rows += [(k, True, data) for k, data in dealt(links, link_bucket(links, buckets), buckets)]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+        zip(*rows), (pa.int32(), pa.bool_(), pa.binary()))], ["bucket", "linked", "data"])
+
+
+def bucket_links(postings: np.ndarray, min_words: int) -> np.ndarray:
+    """Links of the postings of one bucket to the smallest and to the nearest smaller
+    id that has their seed."""
+    seeds = np.sort(postings["seed"])
+    repeated = np.unique(seeds[1:][seeds[1:] == seeds[:-1]])
+    if not len(repeated):
+        return np.empty(0, LINK)
+    place = np.minimum(np.searchsorted(repeated, postings["seed"]), len(repeated) - 1)
+    postings = postings[repeated[place] == postings["seed"]]
+    postings = postings[np.lexsort((postings["at"], postings["id"], postings["seed"]))]
+    seed, ids, at = (postings[n] for n in ("seed", "id", "at"))
+    first, _, nearest = doc_groups(seed, ids)
+    later = np.flatnonzero(ids != ids[first])
+    near = later[ids[nearest[later]] != ids[first[later]]]
+    return links_between(seed, ids, at, np.r_[later, near], np.r_[first[later], nearest[near]], min_words)
+
+
+def parts_to_align(links: np.ndarray, margin: int) -> np.ndarray:
+    """Parts of document pairs that hold ``MIN_HITS`` collinear hits or more: the
+    first link of each, with bounds in both texts.
 
     Hits of a pair belong together while their distance between the texts changes
     by less than a tenth of ``margin`` and no gap is wider than ``margin``. Parts
@@ -156,25 +236,30 @@ def parts_to_align(links: np.ndarray, margin: int) -> tuple[np.ndarray, ...]:
     shift = links["source_at"].astype(np.int64) - links["at"]
     order = np.lexsort((shift, links["source"], links["id"]))
     links, shift = links[order], shift[order]
-    changes = lambda rows: np.r_[True, (rows["id"][1:] != rows["id"][:-1]) | (rows["source"][1:] != rows["source"][:-1])]
-    band = np.cumsum(changes(links) | np.r_[True, np.diff(shift) > margin // 10])
+    other_pair = lambda rows: np.r_[True, (rows["id"][1:] != rows["id"][:-1]) | (rows["source"][1:] != rows["source"][:-1])]
+    band = np.cumsum(other_pair(links) | np.r_[True, np.diff(shift) > margin // 10])
     order = np.lexsort((links["at"], band))
     links, band = links[order], band[order]
-    starts = np.flatnonzero(np.r_[True, (np.diff(band) > 0) | (np.diff(links["at"]) > margin)])
-    enough = np.add.reduceat(links["hits"], starts) > 1
-    low, high, source_low, source_high = (f.reduceat(links[c], starts)[enough] for c in ("at", "source_at")
-                                          for f in (np.minimum, np.maximum))
-    pairs = links[starts[enough]]
-    order = np.lexsort((low, pairs["source"], pairs["id"]))
-    pairs, low, high, source_low, source_high = (x[order] for x in (pairs, low, high, source_low, source_high))
-    if not len(pairs):
-        return pairs["id"], pairs["source"], low, high, source_low, source_high
-    apart = (low[1:] - high[:-1] > margin) | (source_low[1:] - source_high[:-1] > margin) | (
-        source_low[:-1] - source_high[1:] > margin)
-    starts = np.flatnonzero(changes(pairs) | np.r_[True, apart])
-    return (pairs["id"][starts], pairs["source"][starts], np.minimum.reduceat(low, starts),
-            np.maximum.reduceat(high, starts), np.minimum.reduceat(source_low, starts),
-            np.maximum.reduceat(source_high, starts))
+    end, source_end = links["at"] + links["seeds"], links["source_at"] + links["seeds"]
+    starts = np.flatnonzero(np.r_[True, (np.diff(band) > 0) | (links["at"][1:] - end[:-1] > margin)])
+    enough = np.add.reduceat(links["hits"], starts) >= MIN_HITS
+    parts = np.empty(enough.sum(), PART)
+    for name in ("id", "source"):
+        parts[name] = links[name][starts[enough]]
+    for name, bound, values in (("low", np.minimum, links["at"]), ("high", np.maximum, end),
+                                ("source_low", np.minimum, links["source_at"]), ("source_high", np.maximum, source_end)):
+        parts[name] = bound.reduceat(values, starts)[enough]
+    if not len(parts):
+        return parts
+    parts = parts[np.lexsort((parts["low"], parts["source"], parts["id"]))]
+    apart = (parts["low"][1:] - parts["high"][:-1] > margin) | (
+        parts["source_low"][1:] - parts["source_high"][:-1] > margin) | (
+        parts["source_low"][:-1] - parts["source_high"][1:] > margin)
+    starts = np.flatnonzero(other_pair(parts) | np.r_[True, apart])
+    joined = parts[starts]
+    for name, bound in (("low", np.minimum), ("high", np.maximum), ("source_low", np.minimum), ("source_high", np.maximum)):
+        joined[name] = bound.reduceat(parts[name], starts)
+    return joined
 
 
 def exact_runs(words: np.ndarray, source: np.ndarray) -> list[Run]:
@@ -199,9 +284,9 @@ def exact_runs(words: np.ndarray, source: np.ndarray) -> list[Run]:
 def chains(runs: list[Run]) -> list[list[Run]]:
     """Collinear chains of runs, best and longest first, each run in one chain at most.
 
-    A chain gains a point per matched word and pays ``MISMATCH_COST`` per word
-    skipped between two runs, so it only goes on while at least four in five words
-    match. The best predecessor of a run ends before it in both texts; a Fenwick
+    A chain gains a point per matched word and pays ``GAP_COST`` per word skipped
+    between two runs: most of those may match too, which the alignment finds out.
+    The best predecessor of a run ends before it in both texts; a Fenwick
     tree over source positions keeps the best score of every prefix.
     """
     ends = sorted({r.source + r.seeds for r in runs})
@@ -209,7 +294,7 @@ def chains(runs: list[Run]) -> list[list[Run]]:
     tree: list[tuple[float, int]] = [(-np.inf, -1)] * (len(ends) + 1)
     by_end = sorted(range(len(runs)), key=lambda i: runs[i].at + runs[i].seeds)
     score, previous, entered = [0.0] * len(runs), [-1] * len(runs), 0
-    half = MISMATCH_COST / 2
+    half = GAP_COST / 2
     for i in sorted(range(len(runs)), key=lambda i: (runs[i].at, runs[i].source)):
         run = runs[i]
         while entered < len(runs) and (last := runs[by_end[entered]]).at + last.seeds <= run.at:
@@ -244,17 +329,58 @@ def chains(runs: list[Run]) -> list[list[Run]]:
     return found
 
 
-def aligned_similarity(chain: list[Run], words: np.ndarray, source: np.ndarray) -> float:
-    """Share of words that match when the gaps between runs are aligned too."""
-    matched, at, to = 0, chain[0].at, chain[0].source
+def aligned(chain: list[Run], words: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Align the words that a chain spans: for each word of the document the place of
+    its match (or -1), and how many words of the source are left out before it."""
+    start, end = chain[0].at, chain[-1].at + chain[-1].seeds + SEED_WORDS - 1
+    match, left_out = np.full(end - start, -1), np.zeros(end - start, np.int64)
+    at, to = start, chain[0].source
     for run in chain:
-        if run.at > at and run.source > to:
-            gap = SequenceMatcher(None, words[at:run.at].tolist(), source[to:run.source].tolist(), autojunk=False)
-            matched += sum(block.size for block in gap.get_matching_blocks())
-        skipped = max(0, at - run.at, to - run.source)
-        matched += run.seeds + SEED_WORDS - 1 - skipped
-        at, to = run.at + run.seeds + SEED_WORDS - 1, run.source + run.seeds + SEED_WORDS - 1
-    return matched / max(at - chain[0].at, to - chain[0].source)
+        gap, other_gap = run.at - at, run.source - to
+        if gap > 0 and gap == other_gap:
+            same = words[at:run.at] == source[to:run.source]
+            match[at - start:run.at - start] = np.where(same, np.arange(to, run.source), -1)
+        elif gap > 0 and other_gap > 0:
+            blocks = SequenceMatcher(None, words[at:run.at].tolist(), source[to:run.source].tolist(), autojunk=False)
+            for block in blocks.get_matching_blocks():
+                match[at - start + block.a:at - start + block.a + block.size] = np.arange(block.size) + to + block.b
+        skipped = max(0, -gap, -other_gap)
+        first, length = run.at + skipped, run.seeds + SEED_WORDS - 1 - skipped
+        if length <= 0:
+            continue
+        match[first - start:first - start + length] = np.arange(length) + run.source + skipped
+        left_out[first - start] = max(0, run.source + skipped - to - (first - at))
+        at, to = first + length, run.source + skipped + length
+    return match, left_out
+
+
+def dense_parts(match: np.ndarray, left_out: np.ndarray, min_words: int, min_similarity: float) -> Iterator[tuple[int, int]]:
+    """Stretches of ``min_words`` aligned words or more of which enough match.
+
+    Each is where matches outweigh ``MISMATCH_COST`` times the changes the most. Where
+    that holds too many changes, its longest part with few enough is taken.
+    """
+    hit = match >= 0
+    value = np.r_[0, np.cumsum(np.where(hit, 1, -MISMATCH_COST) - MISMATCH_COST * left_out)]
+    share = np.r_[0, np.cumsum(hit - min_similarity * (1 + left_out))] + 1e-9 * np.arange(len(hit) + 1)
+    open_parts = [(0, len(hit))]
+    while open_parts:
+        low, high = open_parts.pop()
+        if high - low < min_words:
+            continue
+        part = value[low:high + 1]
+        end = int(np.argmax(part - np.minimum.accumulate(part)))
+        start, end = low + int(np.argmin(part[:end + 1])), low + end
+        open_parts += [(low, start), (end, high)]
+        if end - start >= min_words and share[end] < share[start]:
+            lowest = np.minimum.accumulate(share[start:end + 1])
+            begins = np.searchsorted(-lowest, -share[start:end + 1])
+            best = int(np.argmax(np.arange(end - start + 1) - begins))
+            start, end = start + int(begins[best]), start + best
+            inside = np.flatnonzero(hit[start:end])
+            start, end = (start + int(inside[0]), start + int(inside[-1]) + 1) if len(inside) else (start, start)
+        if end - start >= min_words:
+            yield start, end
 
 
 def shared_passages(words: np.ndarray, source: np.ndarray, min_words: int, min_similarity: float) -> list[tuple]:
@@ -262,28 +388,47 @@ def shared_passages(words: np.ndarray, source: np.ndarray, min_words: int, min_s
     with their similarity."""
     found = []
     for chain in chains(exact_runs(words, source)):
-        last = chain[-1]
-        spans = (chain[0].at, last.at + last.seeds + SEED_WORDS - 1,
-                 chain[0].source, last.source + last.seeds + SEED_WORDS - 1)
-        if spans[1] - spans[0] >= min_words:
-            similarity = aligned_similarity(chain, words, source)
-            if similarity >= min_similarity:
-                found.append((*spans, similarity))
+        at = chain[0].at
+        if chain[-1].at + chain[-1].seeds + SEED_WORDS - 1 - at < min_words:
+            continue
+        match, left_out = aligned(chain, words, source)
+        for start, end in dense_parts(match, left_out, min_words, min_similarity):
+            matched = int((match[start:end] >= 0).sum())
+            source_start, source_end = int(match[start]), int(match[end - 1]) + 1
+            found.append((at + start, at + end, source_start, source_end,
+                          matched / max(end - start, source_end - source_start)))
     return found
 
 
+def in_parts(texts: pa.Array, ids: list[int]) -> Iterator[tuple[list[int], list[str]]]:
+    """Texts with their ids, about ``TEXT_AT_ONCE`` characters at a time."""
+    own, waiting, size = [], [], 0
+    for i, text in zip(ids, texts):
+        own.append(i)
+        waiting.append(text.as_py())
+        size += len(waiting[-1])
+        if size >= TEXT_AT_ONCE:
+            yield own, waiting
+            own, waiting, size = [], [], 0
+    if own:
+        yield own, waiting
+
+
 def excerpts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """Word codes of the ``wanted`` parts (``id, low, high``) of texts."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, parts, text in zip(*(c.to_pylist() for c in batch.columns)):
-                words = word_codes(text).astype(np.uint32)
-                lows, highs = [p["low"] for p in parts], [p["high"] for p in parts]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([i] * len(parts), pa.int64()), pa.array(lows, pa.int32()), pa.array(highs, pa.int32()),
-                     pa.array([words[low:high].tobytes() for low, high in zip(lows, highs)], pa.binary())],
-                    ["id", "low", "high", "words"])
+            for places, some in in_parts(batch["text"], range(len(batch))):
+                words, ends = word_codes(some)
+                words = words.astype(np.uint32)
+                rows = []
+                for place, start, end in zip(places, [0, *ends[:-1].tolist()], ends.tolist()):
+                    i = batch["id"][place].as_py()
+                    rows += [(i, p["low"], p["high"], words[start + p["low"]:min(end, start + p["high"])].tobytes())
+                             for p in batch["parts"][place].as_py()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+                    zip(*rows), (pa.int64(), pa.int32(), pa.int32(), pa.binary()))], ["id", "low", "high", "words"])
 
     parts = wanted.groupBy("id").agg(F.collect_set(F.struct("low", "high")).alias("parts"))
     return (texts.join(broadcast_if_small(parts), "id").select("id", "parts", "text")
@@ -297,68 +442,58 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_similarity: floa
     Returns one row per passage: ``doc_id``, ``source_id``, ``start`` and ``end``
     (word positions, end exclusive), ``source_start``, ``source_end`` and
     ``similarity``, the share of words that match. Passages have ``min_words``
-    words or more; words are what white space separates, in any case.
+    words or more; words are what ASCII white space separates, in any case.
 
     Texts are joined on every four words in a row: 50 words of which four in five
     match share seven such seeds at least. Stretches of ``min_words`` words are
     seeds too, so that whole copies meet even where parts of them are common.
     Each place of a seed is linked to the smallest and to the nearest smaller id
     that has the seed, never to all others, so the cost grows with the length of
-    the texts only; a passage may be returned with both sources. Where a task
-    meets a very common seed, it links its own documents with each other and hands
-    on the smallest id alone. Only the words around two or more collinear hits are
-    brought together for chaining and alignment. Null, empty and short texts have no passages, and a
-    text of one word over and over is only found where it is repeated whole.
-    Ids must be unique; rows with a null id are ignored, and so are columns other
-    than the two named.
+    the texts only; a passage may be returned with both sources. These ids are
+    taken first among the documents that a task reads, then among the outer ones
+    of all tasks, so that no seed gathers in one place. Only the words around a few
+    collinear hits are brought together for chaining and alignment.
+
+    Null, empty and short texts have no passages, and a text of one word over and
+    over is only found where it is repeated whole. Ids must be unique; rows with a
+    null id are ignored, and so are columns other than the two named.
     """
-    ship_package(docs.sparkSession)
-
-    buckets = max(MIN_BUCKETS, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    session = docs.sparkSession
+    ship_package(session)
+    texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
+        F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
+    characters = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    buckets = max(int(session.conf.get("spark.sql.shuffle.partitions")), characters // (5 * POSTINGS_PER_BUCKET) + 1)
     margin = 2 * min_words
 
     def seeds_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
-
-        def hand_on() -> pa.RecordBatch:
-            postings = np.concatenate(waiting)
-            crowded = repeated(postings["seed"], CROWDED)
-            links, firsts = linked(postings[crowded]) if crowded.any() else (np.empty(0, LINK), postings[:0])
-            postings = np.concatenate([postings[~crowded], firsts])
-            rows = [(k, False, data) for k, data in dealt(postings, postings["seed"], buckets)]
-            rows += [(k, True, data) for k, data in dealt(links, links["id"], buckets)]
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                zip(*rows), (pa.int32(), pa.bool_(), pa.binary()))], ["bucket", "linked", "data"])
-
         for batch in batches:
-            for i, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                words = word_codes(text.as_py())
-                if len(words) >= min_words:
-                    waiting.append(postings_of(i, words, min_words))
-                    size += len(waiting[-1])
+            for ids, some in in_parts(batch["text"], batch["id"].to_pylist()):
+                seed, text, at = postings_of(some, min_words)
+                waiting.append((seed, np.array(ids, np.int64)[text], at))
+                size += len(seed)
                 if size >= POSTINGS_AT_ONCE:
-                    yield hand_on()
+                    yield handed_on(*map(np.concatenate, zip(*waiting)), min_words, buckets)
                     waiting, size = [], 0
-        if waiting:
-            yield hand_on()
+        if size:
+            yield handed_on(*map(np.concatenate, zip(*waiting)), min_words, buckets)
 
     def link(table: pa.Table) -> pa.Table:
-        rows = list(zip(table["data"].to_pylist(), table["linked"].to_pylist()))
-        postings = np.concatenate([np.empty(0, POSTING), *[from_bytes(d, POSTING) for d, done in rows if not done]])
-        links = np.concatenate([np.empty(0, LINK), *[from_bytes(d, LINK) for d, done in rows if done]])
-        postings = postings[repeated(postings["seed"])] if len(postings) else postings
-        if len(postings):
-            links = np.concatenate([links, linked(postings)[0]])
-        links = links[np.lexsort((links["at"], links["source"], links["id"]))]
-        rows = list(dealt(links, links["id"], buckets))
-        return pa.table({"bucket": pa.array([k for k, _ in rows], pa.int32()),
-                         "data": pa.array([d for _, d in rows], pa.binary())})
+        rows = list(zip(table["data"], table["linked"].to_pylist()))
+        postings = np.concatenate([np.empty(0, POSTING), *[from_bytes(d.as_py(), POSTING) for d, done in rows if not done]])
+        found = list(dealt(links := bucket_links(postings, min_words), link_bucket(links, buckets), buckets))
+        found += [(table["bucket"][0].as_py(), d.as_py()) for d, done in rows if done]
+        return pa.table({"bucket": pa.array([k for k, _ in found], pa.int32()),
+                         "data": pa.array([d for _, d in found], pa.binary())})
 
     def parts(table: pa.Table) -> pa.Table:
-        found = parts_to_align(np.concatenate([from_bytes(d, LINK) for d in table["data"].to_pylist()]), margin)
-        doc, source, low, high, source_low, source_high = found
-        return pa.table({"id": doc, "source": source, "low": np.maximum(low - margin, 0), "high": high + margin,
-                         "source_low": np.maximum(source_low - margin, 0), "source_high": source_high + margin})
+        found = parts_to_align(np.concatenate([from_bytes(d.as_py(), LINK) for d in table["data"]]), margin)
+        for name in ("low", "source_low"):
+            found[name] = np.maximum(found[name] - min_words, 0)
+        for name in ("high", "source_high"):
+            found[name] += min_words + SEED_WORDS
+        return pa.table({name: found[name] for name in PART.names})
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [part.split()[0] for part in SCHEMA.split(", ")]
@@ -373,8 +508,6 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_similarity: floa
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 7, types)],
                                              names)
 
-    texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
-        F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     postings = texts.mapInArrow(seeds_of, "bucket int, linked boolean, data binary")
     links = postings.groupBy("bucket").applyInArrow(link, "bucket int, data binary")
     pairs = stored(links.groupBy("bucket").applyInArrow(
