@@ -18,8 +18,9 @@ from thorax.session import ship_package, stored
 
 SEED_WORDS = 4
 WINDOW = 8
-# Matching seeds that two texts share in order before their words are compared.
-MIN_HITS = 3
+# Words of a passage that lie in matching seeds: a fifth of ``min_words`` at least,
+# as changes can break up all other words into stretches too short for a seed.
+SEEDED_SHARE = 5
 # A chain pays this per word between two runs, so that it bridges scattered changes.
 GAP_COST = 0.25
 # A passage ends where more than one word in three stops matching.
@@ -31,7 +32,7 @@ BASE = 0x9E3779B97F4A7C15
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 CODEC = pa.Codec("zstd", compression_level=1)
 POSTING = np.dtype([("seed", "<u4"), ("id", "<i8"), ("at", "<i4")])
-LINK = np.dtype([("id", "<i8"), ("source", "<i8"), ("at", "<i4"), ("source_at", "<i4"), ("seeds", "<i4"), ("hits", "<i4")])
+LINK = np.dtype([("id", "<i8"), ("source", "<i8"), ("at", "<i4"), ("source_at", "<i4"), ("seeds", "<i4")])
 PART = np.dtype([("id", "<i8"), ("source", "<i8"), ("low", "<i4"), ("high", "<i4"), ("source_low", "<i4"),
                  ("source_high", "<i4")])
 SCHEMA = ("doc_id bigint, source_id bigint, start int, end int, source_start int, source_end int, "
@@ -128,7 +129,6 @@ def links_between(seed: np.ndarray, ids: np.ndarray, at: np.ndarray, own: np.nda
     links["id"], links["source"] = ids[own], ids[source]
     links["at"], links["source_at"] = at[own], at[source]
     links["seeds"] = np.where(long, min_words - SEED_WORDS + 1, 1)
-    links["hits"] = np.where(long, MIN_HITS, 1)
     return runs_of_links(links)
 
 
@@ -145,9 +145,8 @@ def runs_of_links(links: np.ndarray) -> np.ndarray:
     goes_on &= (np.diff(links["source_at"]) == step) & (step <= links["seeds"][:-1])
     starts = np.flatnonzero(np.r_[True, ~goes_on])
     ends = np.maximum.reduceat(links["at"] + links["seeds"], starts)
-    hits = np.add.reduceat(links["hits"], starts)
     links = links[starts]
-    links["seeds"], links["hits"] = ends - links["at"], hits
+    links["seeds"] = ends - links["at"]
     return links
 
 def as_bytes(rows: np.ndarray) -> bytes:
@@ -225,11 +224,11 @@ def bucket_links(postings: np.ndarray, min_words: int) -> np.ndarray:
     return links_between(seed, ids, at, np.r_[later, near], np.r_[first[later], nearest[near]], min_words)
 
 
-def parts_to_align(links: np.ndarray, margin: int) -> np.ndarray:
-    """Parts of document pairs that hold ``MIN_HITS`` collinear hits or more: the
-    first link of each, with bounds in both texts.
+def parts_to_align(links: np.ndarray, min_words: int, margin: int) -> np.ndarray:
+    """Parts of document pairs whose collinear links cover enough words for a passage:
+    the ids, and bounds in both texts.
 
-    Hits of a pair belong together while their distance between the texts changes
+    Links of a pair belong together while their distance between the texts changes
     by less than a tenth of ``margin`` and no gap is wider than ``margin``. Parts
     that follow each other in both texts are joined.
     """
@@ -242,7 +241,11 @@ def parts_to_align(links: np.ndarray, margin: int) -> np.ndarray:
     links, band = links[order], band[order]
     end, source_end = links["at"] + links["seeds"], links["source_at"] + links["seeds"]
     starts = np.flatnonzero(np.r_[True, (np.diff(band) > 0) | (links["at"][1:] - end[:-1] > margin)])
-    enough = np.add.reduceat(links["hits"], starts) >= MIN_HITS
+    # Every part counts its words from a place far behind the part before.
+    behind = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, len(links)])) << 32
+    word_end = np.maximum.accumulate(behind + end + SEED_WORDS - 1)
+    new_words = word_end - np.maximum(behind + links["at"], np.r_[0, word_end[:-1]])
+    enough = np.add.reduceat(np.maximum(new_words, 0), starts) * SEEDED_SHARE >= min_words
     parts = np.empty(enough.sum(), PART)
     for name in ("id", "source"):
         parts[name] = links[name][starts[enough]]
@@ -371,6 +374,8 @@ def dense_parts(match: np.ndarray, left_out: np.ndarray, min_words: int, min_sim
         part = value[low:high + 1]
         end = int(np.argmax(part - np.minimum.accumulate(part)))
         start, end = low + int(np.argmin(part[:end + 1])), low + end
+        if start == end:
+            continue
         open_parts += [(low, start), (end, high)]
         if end - start >= min_words and share[end] < share[start]:
             lowest = np.minimum.accumulate(share[start:end + 1])
@@ -395,8 +400,9 @@ def shared_passages(words: np.ndarray, source: np.ndarray, min_words: int, min_s
         for start, end in dense_parts(match, left_out, min_words, min_similarity):
             matched = int((match[start:end] >= 0).sum())
             source_start, source_end = int(match[start]), int(match[end - 1]) + 1
-            found.append((at + start, at + end, source_start, source_end,
-                          matched / max(end - start, source_end - source_start)))
+            similarity = matched / max(end - start, source_end - source_start)
+            if similarity >= min_similarity:
+                found.append((at + start, at + end, source_start, source_end, similarity))
     return found
 
 
@@ -451,8 +457,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_similarity: floa
     that has the seed, never to all others, so the cost grows with the length of
     the texts only; a passage may be returned with both sources. These ids are
     taken first among the documents that a task reads, then among the outer ones
-    of all tasks, so that no seed gathers in one place. Only the words around a few
-    collinear hits are brought together for chaining and alignment.
+    of all tasks, so that no seed gathers in one place. Only the words around
+    collinear matches are brought together for chaining and alignment.
 
     Null, empty and short texts have no passages, and a text of one word over and
     over is only found where it is repeated whole. Ids must be unique; rows with a
@@ -488,7 +494,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_similarity: floa
                          "data": pa.array([d for _, d in found], pa.binary())})
 
     def parts(table: pa.Table) -> pa.Table:
-        found = parts_to_align(np.concatenate([from_bytes(d.as_py(), LINK) for d in table["data"]]), margin)
+        found = parts_to_align(np.concatenate([from_bytes(d.as_py(), LINK) for d in table["data"]]), min_words, margin)
         for name in ("low", "source_low"):
             found[name] = np.maximum(found[name] - min_words, 0)
         for name in ("high", "source_high"):
