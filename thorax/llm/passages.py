@@ -26,7 +26,7 @@ GAP_COST = 0.25
 # A passage ends where more than one word in three stops matching.
 MISMATCH_COST = 2
 # Characters hashed together, and postings that a task collects before it hands them on.
-TEXT_AT_ONCE, POSTINGS_AT_ONCE = 1 << 20, 1 << 20
+TEXT_AT_ONCE, POSTINGS_AT_ONCE = 1 << 18, 1 << 19
 POSTINGS_PER_BUCKET = 1 << 19
 BASE = 0x9E3779B97F4A7C15
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])

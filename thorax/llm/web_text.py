@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -36,12 +38,20 @@ FURNITURE_WORDS = (
     r"footer|gdpr|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|replies|"
     r"search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)")
 FURNITURE = re.compile(rf"(?:^|[\s_-]){FURNITURE_WORDS}(?:$|[\s_-])", re.I)
+# Classes that say what a page has or lacks do not mark the element as that thing.
+LAYOUT = re.compile(r"(?<!\S)(?:has|no|with|without|hide|show)[_-]\S+", re.I)
 # Inside an article a class or role has to be such a word as a whole. Ids there are
 # mostly made from headings, so that only those of readers' comments count.
 ARTICLE_FURNITURE = re.compile(rf"(?:^|\s){FURNITURE_WORDS}(?:$|\s)", re.I)
 COMMENTS = re.compile(r"\s*(?:comments?|disqus|replies)\s*", re.I)
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+# Start tags that end an open element of the second kind, up to one of the third.
+IMPLIED_ENDS = {name: (ended, within) for names, ended, within in (
+    ("li", "li", "ul ol menu"), ("dt dd", "dt dd", "dl"), ("option", "option", "select"),
+    ("td th", "td th", "tr table"), ("tr", "tr td th", "table"), ("thead tbody tfoot", "thead tbody tfoot tr td th", "table"),
+) for name in names.split()}
+# A quotation mark opens a value only behind an equals sign.
+TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>""")
 NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 RAW = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "textarea", "title")}
 
@@ -67,69 +77,101 @@ def is_furniture(name: str, attributes: str, article: bool) -> bool:
         if kind.lower() == "id" and (article or name in HEADINGS):
             found = name not in HEADINGS and COMMENTS.fullmatch(value)
         else:
-            found = (ARTICLE_FURNITURE if article else FURNITURE).search(value)
+            found = (ARTICLE_FURNITURE if article else FURNITURE).search(LAYOUT.sub("", value))
         if found:
             return True
     return False
 
 
+def tags_of(page: str) -> Iterator[tuple[str, bool, str, str]]:
+    """The text before each tag, with whether it is an end tag, its name and its
+    attributes; at the end the rest of the text. Comments count as tags without a
+    name, and the content of scripts and the like is left out."""
+    at, start, last = 0, page.find("<"), page.rfind(">")
+    while 0 <= start < last:
+        tag = TAG.match(page, start)
+        if tag:
+            end, name = tag.end(), tag[2].lower()
+            yield page[at:start], bool(tag[1]), name, tag[3]
+            if name in RAW and not tag[1]:
+                closing = RAW[name].search(page, end)
+                end = closing.end() if closing else len(page)
+        elif page.startswith("<!--", start):
+            end = page.find("-->", start)
+            end = end + 3 if end > 0 else len(page)
+            yield page[at:start], False, "", ""
+        elif page[start + 1] in "!?/" or page[start + 1].isascii() and page[start + 1].isalpha():
+            end = page.find(">", start) + 1
+            yield page[at:start], False, "", ""
+        else:
+            start = page.find("<", start + 1)
+            continue
+        at, start = end, page.find("<", end)
+    yield page[at:], False, "", ""
+
+
 def blocks_of(page: str) -> list[Block]:
     """Blocks of a page in order, without skipped elements and page furniture."""
     blocks: list[Block] = []
     parts: list[str] = []
     linked, links, hidden = 0, 0, None
     opened: list[str] = []
+    count: Counter[str] = Counter()
 
     def close() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(text, linked, "article" in opened or "main" in opened,
-                                any(t in HEADINGS for t in opened[-2:])))
+            blocks.append(Block(text, linked, in_article(), any(t in HEADINGS for t in opened[-2:])))
         parts.clear()
         linked = 0
 
-    at = 0
-    while at < len(page):
-        tag = TOKEN.search(page, at)
-        text = page[at:tag.start() if tag else len(page)]
+    def in_article() -> bool:
+        return count["article"] + count["main"] > 0
+
+    def end(names: str, within: str = "") -> None:
+        """End the innermost of some elements, and what is open in it, unless one of
+        the elements ``within`` lies between."""
+        nonlocal hidden
+        names, within = names.split(), within.split()
+        if not any(count[n] for n in names):
+            return
+        place = next(i for i in range(len(opened) - 1, -1, -1) if opened[i] in names or opened[i] in within)
+        if opened[place] in names:
+            count.subtract(opened[place:])
+            del opened[place:]
+            if hidden is not None and len(opened) <= hidden:
+                hidden = None
+
+    for text, ends, name, attributes in tags_of(page):
         if text and hidden is None:
             parts.append(text)
             linked += len(text) if links else 0
-        if not tag:
-            break
-        at = tag.end()
-        name = (tag[2] or "").lower()
         if not name:
             continue
-        if tag[1]:
+        if name not in INLINE and hidden is None:
+            close()
+        if ends:
             if name == "a":
                 links = 0
-            if name not in INLINE and hidden is None:
-                close()
-            if name in opened:
-                while opened.pop() != name:
-                    pass
-                if hidden is not None and len(opened) <= hidden:
-                    hidden = None
+            end(name)
             continue
         if name in RAW:
-            end = RAW[name].search(page, at)
-            at = end.end() if end else len(page)
             continue
-        if name not in INLINE and hidden is None:
-            close()
+        if name not in INLINE and name not in VOID:
+            end("p", "button object table td th caption")
+        if name in IMPLIED_ENDS:
+            end(*IMPLIED_ENDS[name])
         if name == "a":
             links = 1
-        if name in VOID or tag[3].endswith("/"):
+        if name in VOID or attributes.endswith("/"):
             continue
-        if name == "p" and "p" in opened[-1:]:
-            opened.pop()
-        if hidden is None and (name in SKIPPED and not (name in ("header", "figure") and "article" in opened)
+        if hidden is None and (name in SKIPPED and not (name in ("header", "figure") and in_article())
                                or name not in ("html", "body", "article", "main")
-                               and is_furniture(name, tag[3], "article" in opened or "main" in opened)):
+                               and is_furniture(name, attributes, in_article())):
             hidden = len(opened)
         opened.append(name)
+        count[name] += 1
     if hidden is None:
         close()
     return blocks
@@ -172,20 +214,22 @@ def main_text(page: str | None) -> str:
         blocks = [b for b in blocks if b.article]
     known = in_known_language(blocks)
     labels = [first_label(b, known) for b in blocks]
-    decided = [i for i, label in enumerate(labels) if label is not None]
+    before, after = nearest_label(labels), nearest_label(labels[::-1])[::-1]
     kept = []
-    for i, block in enumerate(blocks):
-        label = labels[i]
+    for block, label, *near in zip(blocks, labels, before, after):
         if label is None:
-            before = max((d for d in decided if d < i), default=None)
-            after = min((d for d in decided if d > i), default=None)
-            near = [labels[d] for d in (before, after) if d is not None]
-            label = any(near) if near else block.article
+            # Where no block of the page can be judged, all of them are its text.
+            label = True in near or near == [None, None]
         if label:
             kept.append(block.text)
     return " ".join(kept)
 
 
+def nearest_label(labels: list[bool | None]) -> list[bool | None]:
+    """For each block, the last decided label up to it."""
+    return list(accumulate(labels, lambda last, label: last if label is None else label))
+
+
 def extract_text(pages: DataFrame, html_col: str = "html", out: str = "text") -> DataFrame:
     """Add ``out``, the main text of the page in ``html_col``, to every row.
 
