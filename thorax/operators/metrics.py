@@ -185,38 +185,44 @@ def align_predictions(predictions: DataFrame, scans: DataFrame, runs: DataFrame,
     return out.select("run", "tag", "scan_id", "y", "y_pred", status.alias("status"))
 
 
+def prediction_bits(predictions: DataFrame) -> DataFrame:
+    """Prediction sets as bit sets, 64 neighbouring scan ids to a ``word``: which of
+    them the set predicts (``present``) and which as class 1 (``ones``)."""
+    bit = F.expr("shiftleft(1L, int(scan_id & 63))")
+    return (valid_predictions(predictions).groupBy("run", "tag", F.shiftright("scan_id", 6).alias("word"))
+            .agg(F.bit_or(bit).alias("present"), F.bit_or(F.when(F.col("y_pred") == 1, bit).otherwise(0)).alias("ones")))
+
+
 def compare_prediction_sets(predictions: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Disagreement between pairs of prediction sets.
 
     ``pairs`` has ``run_a, tag_a, run_b, tag_b``; by default every pair of
     tags delivered for a run (tag_a < tag_b), taken from a pruned distinct
-    scan rather than from the deduplicated rows. Each side is joined to the pair list,
-    then the two sides meet on (pair, scan_id): work grows with the rows of
-    the compared sets, and no key is coarser than one scan of one pair.
+    scan rather than from the deduplicated rows. Sets are compared as bit sets:
+    only their words are copied for each partner, and one exclusive-or counts
+    the differences of up to 64 scans.
     """
-    pred = valid_predictions(predictions).select("run", "tag", "scan_id", "y_pred")
     if pairs is None:
         sets = predictions.select("run", "tag").distinct()
         a, b = sets.alias("a"), sets.alias("b")
         pairs = a.join(b, (F.col("a.run") == F.col("b.run")) & (F.col("a.tag") < F.col("b.tag"))).select(
             F.col("a.run").alias("run_a"), F.col("a.tag").alias("tag_a"),
             F.col("b.run").alias("run_b"), F.col("b.tag").alias("tag_b"))
-    pairs = broadcast_if_small(pairs.withColumn("pair", F.struct("run_a", "tag_a", "run_b", "tag_b")))
-    side_a = pairs.join(pred, (pairs["run_a"] == pred["run"]) & (pairs["tag_a"] == pred["tag"])).select(
-        "pair", "scan_id", F.col("y_pred").alias("pa"))
-    side_b = pairs.join(pred, (pairs["run_b"] == pred["run"]) & (pairs["tag_b"] == pred["tag"])).select(
-        "pair", "scan_id", F.col("y_pred").alias("pb"))
-    met = side_a.join(side_b, ["pair", "scan_id"], "full")
-    counts = met.groupBy("pair").agg(
-        F.count_if(F.col("pa").isNotNull() & F.col("pb").isNotNull()).alias("compared"),
-        F.coalesce(F.sum(F.abs(F.col("pa") - F.col("pb"))), F.lit(0)).cast("long").alias("differ"),
-        F.count_if(F.col("pb").isNull()).alias("only_a"),
-        F.count_if(F.col("pa").isNull()).alias("only_b"))
-    full = pairs.select("pair").join(counts, "pair", "left")
-    return full.select(F.col("pair.run_a").alias("run_a"), F.col("pair.tag_a").alias("tag_a"),
-                       F.col("pair.run_b").alias("run_b"), F.col("pair.tag_b").alias("tag_b"),
-                       *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-                         for c in ("compared", "differ", "only_a", "only_b")])
+    pairs = broadcast_if_small(pairs)
+    bits, key = prediction_bits(predictions), ["run_a", "tag_a", "run_b", "tag_b"]
+    sides = [pairs.join(bits.select(F.col("run").alias(f"run_{s}"), F.col("tag").alias(f"tag_{s}"), "word",
+                                    F.col("present").alias(f"present_{s}"), F.col("ones").alias(f"ones_{s}")),
+                        [f"run_{s}", f"tag_{s}"]) for s in "ab"]
+    met = sides[0].join(sides[1], [*key, "word"], "full")
+    (in_a, ones_a), (in_b, ones_b) = [[F.coalesce(f"{c}_{s}", F.lit(0).cast("long")) for c in ("present", "ones")] for s in "ab"]
+    count = lambda bits: F.sum(F.bit_count(bits))
+    counts = met.groupBy(*key).agg(
+        count(in_a.bitwiseAND(in_b)).alias("compared"),
+        count(ones_a.bitwiseXOR(ones_b).bitwiseAND(in_a).bitwiseAND(in_b)).alias("differ"),
+        count(in_a.bitwiseAND(F.bitwise_not(in_b))).alias("only_a"),
+        count(in_b.bitwiseAND(F.bitwise_not(in_a))).alias("only_b"))
+    return pairs.join(counts, key, "left").select(
+        *key, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("compared", "differ", "only_a", "only_b")])
 
 
 def prediction_set_audit(predictions: DataFrame, runs: DataFrame) -> DataFrame:
