@@ -71,3 +71,10 @@ def test_each_run_trains_by_its_own_settings_and_resumes(spark, tables, tmp_path
     assert sorted(map(tuple, models.train_and_monitor(spark, root, part).collect())) == rows
     heads = spark.read.parquet(f"{part}/heads")
     assert heads.where("kind = 'final'").count() == 2 * len(RUNS)
+
+
+def test_a_rate_stops_with_its_last_run():
+    from thorax.operators.models import trains_on
+    flat = [(0.9, 0.5)] * 4
+    assert trains_on(flat[:3], 10, 2) and not trains_on(flat, 10, 2) and trains_on(flat, 10, None) and not trains_on(flat, 4, None)
+    assert trains_on([(0.4, 0.5)] * 9, 10, 0)  # saved but never promoted: every epoch beats the best of zero

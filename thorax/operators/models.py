@@ -243,32 +243,34 @@ class TrainState:
     winner_bias: list[float] | None = None
 
 
+def _sums(xs, y, train, weights, bias):
+    """Sums over some rows: counts, losses and hits of both splits, and the gradient
+    over training rows."""
+    z = xs @ np.asarray(weights, dtype=np.float64).T + np.asarray(bias, dtype=np.float64)
+    e = np.exp(z - z.max(axis=1, keepdims=True, initial=-np.inf))
+    p = e / e.sum(axis=1, keepdims=True)
+    loss = -np.log(np.maximum(np.where(y == 1, p[:, 1], p[:, 0]), 1e-300))
+    correct = (p[:, 1] > p[:, 0]) == y
+    r = (p[:, 1] - y)[train]
+    return np.r_[train.sum(), loss[train].sum(), correct[train].sum(), (~train).sum(), loss[~train].sum(),
+                 correct[~train].sum(), r.sum(), r @ xs[train]]
+
+
+def _rows(batch, dim: int, x: str = "x"):
+    return (np.asarray(batch.column(x).flatten(), dtype=np.float64).reshape(-1, dim),
+            np.asarray(batch.column("y"), dtype=np.float64), np.asarray(batch.column("train")).astype(bool))
+
+
 def _partial_stats(models: list[tuple[list[list[float]], list[float]]], dim: int, x: str = "x"):
-    """Per partition and model: gradient sums over training rows and loss and
-    accuracy sums of both splits, with NumPy over Arrow batches."""
+    """Per partition and model: the sums over all its rows."""
     def run(batches):
-        import numpy as np
         import pyarrow as pa
 
         sums = np.zeros((len(models), 7 + dim))
-        for rb in batches:
-            if rb.num_rows == 0:
-                continue
-            xs = np.asarray(rb.column(x).values.to_numpy(zero_copy_only=False), dtype=np.float64).reshape(-1, dim)
-            y = rb.column("y").to_numpy(zero_copy_only=False).astype(np.float64)
-            tr = rb.column("train").to_numpy(zero_copy_only=False).astype(bool)
-            for acc, (weights, bias) in zip(sums, models):
-                z = xs @ np.asarray(weights, dtype=np.float64).T + np.asarray(bias, dtype=np.float64)
-                e = np.exp(z - z.max(axis=1, keepdims=True))
-                p = e / e.sum(axis=1, keepdims=True)
-                loss = -np.log(np.maximum(np.where(y == 1, p[:, 1], p[:, 0]), 1e-300))
-                correct = ((p[:, 1] > p[:, 0]).astype(np.float64) == y).astype(np.float64)
-                r = p[:, 1] - y
-                acc[:7] += [tr.sum(), loss[tr].sum(), correct[tr].sum(), (~tr).sum(), loss[~tr].sum(),
-                            correct[~tr].sum(), r[tr].sum()]
-                acc[7:] += r[tr] @ xs[tr]
-        acc = sums.reshape(-1)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(acc.size, dtype=np.int32)), pa.array(acc)], ["i", "v"])
+        for batch in batches:
+            rows = _rows(batch, dim, x)
+            sums += [_sums(*rows, *model) for model in models]
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(sums.size, dtype=np.int32)), pa.array(sums.ravel())], ["i", "v"])
 
     return run
 
@@ -357,23 +359,56 @@ def _finish_epoch(state: TrainState, rec: EpochRecord, stats: dict, patience: in
         state.stopped = True
 
 
-def train_rates(data: DataFrame, epochs: dict[float, int], steps: list[list[dict]], dim: int = 32,
+def trains_on(epochs: Sequence[tuple[float, float]], max_epochs: int, patience: int | None) -> bool:
+    """Whether a run goes on after some epochs, given as training and validation
+    accuracy: it has epochs left, and its patience is not used up."""
+    best, since = 0.0, 0
+    for train_acc, test_acc in epochs:
+        since = 0 if test_acc > best else since + 1
+        if patience is not None and since > patience:
+            return False
+        if best < test_acc < train_acc:
+            best = test_acc
+    return len(epochs) < max_epochs
+
+
+def next_step(before: list[dict] | None, runs: dict[float, list[tuple[int, int | None]]],
+              epochs: dict[float, list[tuple[float, float]]], dim: int) -> list[dict]:
+    """The learning rates that still train, with the weights they have now."""
+    last = {s["learning_rate"]: s for s in before} if before is not None else None
+    step = []
+    for rate in sorted(runs if last is None else last):
+        if last is None:
+            step.append({"learning_rate": rate, "weights": [[0.0] * dim, [0.0] * dim], "bias": [0.0, 0.0]})
+        elif any(trains_on(epochs[rate], *run) for run in runs[rate]):
+            step.append({"learning_rate": rate, "weights": last[rate]["next"][0], "bias": last[rate]["next"][1]})
+    return step
+
+
+def epochs_of(steps: list[list[dict]]) -> dict[float, list[tuple[float, float]]]:
+    """Per learning rate the accuracies of its finished epochs: training before each
+    step, validation after it."""
+    found: dict[float, list[tuple[float, float]]] = {s["learning_rate"]: [] for s in steps[0]} if steps else {}
+    for before, after in zip(steps, steps[1:]):
+        train = {s["learning_rate"]: s["train_acc"] for s in before}
+        for s in after:
+            found[s["learning_rate"]].append((train[s["learning_rate"]] or 0.0, s["test_acc"] or 0.0))
+    return found
+
+
+def train_rates(data: DataFrame, runs: dict[float, list[tuple[int, int | None]]], steps: list[list[dict]], dim: int = 32,
                 on_step: Callable[[int, list[dict]], None] | None = None) -> list[list[dict]]:
     """Train the softmax of :func:`train_softmax` at several learning rates side by
-    side, ``epochs`` saying how long each.
+    side; ``runs`` holds per rate the epochs and the patience of its runs.
 
     Everything that starts from zero with the same rate takes the same way, so
-    any number of runs needs one training per rate. Entry k of the result holds,
-    per rate, the weights after k epochs with their loss and accuracy on
-    training and validation rows, and the next weights. ``steps`` are entries
-    of an earlier call to go on from; ``on_step`` gets each new one."""
+    any number of runs needs one training per rate. It ends when the last run of
+    the rate has stopped. Entry k of the result holds, per rate, the weights after
+    k epochs with their loss and accuracy on training and validation rows, and the
+    next weights. ``steps`` are entries of an earlier call to go on from; ``on_step``
+    gets each new one."""
     steps = list(steps)
-    for k in range(len(steps), max(epochs.values(), default=-1) + 1):
-        before = {s["learning_rate"]: s for s in steps[-1]} if steps else {}
-        step = []
-        for rate in sorted(r for r, last in epochs.items() if k <= last):
-            weights, bias = (before[rate]["next"] if before else ([[0.0] * dim, [0.0] * dim], [0.0, 0.0]))
-            step.append({"learning_rate": rate, "weights": weights, "bias": bias})
+    while step := next_step(steps[-1] if steps else None, runs, epochs_of(steps), dim):
         found = _many_stats(data, [LinearModel(s["weights"], s["bias"]) for s in step], dim)
         for s, stats in zip(step, found):
             n, m = stats["n_tr"] or None, stats["n_te"] or None
@@ -385,5 +420,5 @@ def train_rates(data: DataFrame, epochs: dict[float, int], steps: list[list[dict
                          [s["bias"][0] + pull * stats["g_b"], s["bias"][1] - pull * stats["g_b"]])
         steps.append(step)
         if on_step:
-            on_step(k, step)
+            on_step(len(steps) - 1, step)
     return steps

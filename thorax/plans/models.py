@@ -167,13 +167,14 @@ def train_and_monitor(spark: SparkSession, root: str, out_dir: str | None = None
     lab = labelled(scans.select("scan_id", "list_name", "class")).where(F.col("list_name").isin("pool", "valid"))
     data = feats.join(lab, "scan_id").select(F.col("embedding").cast("array<double>").alias("x"), "y",
                                              (F.col("list_name") == "pool").alias("train")).persist()
-    epochs = {r["learning_rate"]: r["epochs"] for r in runs.groupBy("learning_rate").agg(
-        F.max("max_epochs").alias("epochs")).collect()}
+    settings: dict[float, list[tuple[int, int | None]]] = {}
+    for r in runs.select("learning_rate", "max_epochs", "patience").distinct().collect():
+        settings.setdefault(r["learning_rate"], []).append((r["max_epochs"], r["patience"]))
     done = []
     while saved := read_small_text(f"{out_dir}/steps/{len(done)}.json"):
         done.append(json.loads(saved))
     try:
-        steps = MD.train_rates(data, epochs, done,
+        steps = MD.train_rates(data, settings, done,
                                on_step=lambda k, step: write_small_text(f"{out_dir}/steps/{k}.json", json.dumps(step)))
     finally:
         data.unpersist()
