@@ -12,7 +12,7 @@ restart an epoch is logged again; the last occurrence wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _NUM = r"(-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?)"
@@ -60,9 +60,7 @@ def read_log_files(spark: SparkSession, paths: str | list[str], run_pattern: str
     bounded)."""
     whole = spark.read.text(paths, wholetext=True).select(
         F.url_decode(F.col("_metadata.file_path")).alias("file"), "value")
-    lines = whole.select(F.regexp_extract("file", run_pattern, 1).alias("run"),
-                         F.posexplode(F.split("value", "\n")).alias("i", "line"))
-    last = F.max("i").over(Window.partitionBy("run"))
-    return (lines.withColumn("__last", last)
-            .where(~((F.col("i") == F.col("__last")) & (F.col("line") == "")))
+    lines = F.split(F.regexp_replace("value", r"\n\z", ""), "\n")
+    return (whole.where("value <> ''")
+            .select(F.regexp_extract("file", run_pattern, 1).alias("run"), F.posexplode(lines).alias("i", "line"))
             .select("run", (F.col("i") + 1).cast("int").alias("line_no"), F.regexp_replace("line", "\r$", "").alias("line")))
