@@ -136,7 +136,7 @@ def share_of_first(df: DataFrame, group: Sequence[str], limits: DataFrame, order
     cut = (F.col("__bucket") == F.col("__cut")) & (F.col("__rest") > 0)
     clear = joined.where(~F.coalesce(cut, F.lit(False))).withColumn(out, F.when(
         F.col("__cut").isNull() | (F.col("__bucket") < F.col("__cut")), F.col("__weight")).otherwise(F.lit(0)))
-    before = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*group, "__bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     left = F.col("__rest") - F.coalesce(F.sum("__weight").over(before), F.lit(0))
     edge = joined.where(cut).withColumn(out, F.greatest(F.lit(0), F.least(F.col("__weight"), left)))
     return clear.unionByName(edge).drop("__bucket", "__weight", "__cut", "__rest")
