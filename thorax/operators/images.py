@@ -1,7 +1,6 @@
 """Image-table transforms: ``DataFrame -> DataFrame`` over the pixel struct.
 
-Each transform is an Arrow-batched pandas UDF applying a NumPy kernel per
-image. Random parameters (angles, boxes, flips, noise seeds) are ordinary
+Each transform is an Arrow UDF applying a NumPy kernel per image. Random parameters (angles, boxes, flips, noise seeds) are ordinary
 columns computed from a seeded hash of the row key, so they can be
 inspected, are repeatable for a seed, survive task retries and do not depend
 on partitioning. Nothing shuffles: a transform is a projection.
@@ -15,6 +14,8 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,30 +35,41 @@ def _pixels(row) -> np.ndarray:
     return np.frombuffer(row["data"], dtype=np.uint8).reshape(int(row["height"]), int(row["width"]), 3)
 
 
-def _image_dict(px: np.ndarray) -> dict:
-    h, w = px.shape[:2]
-    return {"height": h, "width": w, "channels": 3, "data": np.ascontiguousarray(px, dtype=np.uint8).tobytes()}
+def image_array(results: Sequence[np.ndarray | None]) -> pa.Array:
+    """Pixel structs of ``uint8[h, w, 3]`` results; null fields for None."""
+    side = lambda axis: pa.array([None if r is None else r.shape[axis] for r in results], pa.int32())
+    data = pa.array([None if r is None else np.ascontiguousarray(r, dtype=np.uint8).tobytes() for r in results], pa.binary())
+    return pa.StructArray.from_arrays([side(0), side(1), side(2), data], IMAGE_TYPE.names)
+
+
+def tensor_array(results: Sequence[np.ndarray | None]) -> pa.Array:
+    """Tensors and their shapes; the values go from NumPy to Arrow as one buffer."""
+    ends = np.cumsum([0] + [0 if r is None else r.size for r in results])
+    starts = [None if r is None else e for r, e in zip(results, ends)]
+    known = [r.ravel() for r in results if r is not None]
+    values = np.concatenate(known).astype(np.float32, copy=False) if known else np.empty(0, np.float32)
+    tensors = pa.ListArray.from_arrays(pa.array([*starts, ends[-1]], pa.int32()), pa.array(values))
+    shapes = pa.array([None if r is None else r.shape for r in results], pa.list_(pa.int32()))
+    return pa.StructArray.from_arrays([tensors, shapes], TENSOR_TYPE.names)
 
 
 def image_udf(kernel: Callable[..., np.ndarray], returns: T.DataType = IMAGE_TYPE):
-    """Wrap ``kernel(pixels, **params) -> pixels`` as a pandas UDF over
-    ``(image struct, params struct)``. A null image gives a null result."""
-
-    def run(images: pd.DataFrame, params: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for i in range(len(images)):
-            row = images.iloc[i]
-            if row.isna().any():
-                out.append(None)
+    """Wrap ``kernel(pixels, **params) -> array`` as an Arrow UDF over
+    ``(image struct, params struct)``. A null image gives null fields."""
+    build = image_array if returns is IMAGE_TYPE else tensor_array
+
+    def run(images: pa.Array, params: pa.Array) -> pa.Array:
+        height, width, data = (pc.struct_field(images, name) for name in ("height", "width", "data"))
+        results = []
+        for h, w, pixels, own in zip(height.to_pylist(), width.to_pylist(), data, params.to_pylist()):
+            if h is None or w is None or not pixels.is_valid:
+                results.append(None)
                 continue
-            p = {k: params.iloc[i][k] for k in params.columns if not k.startswith("_")}
-            res = kernel(_pixels(row), **p)
-            out.append(_image_dict(res) if returns is IMAGE_TYPE else res)
-        return pd.DataFrame.from_records(
-            [r if r is not None else {f.name: None for f in returns.fields} for r in out],
-            columns=[f.name for f in returns.fields])
+            px = np.frombuffer(pixels.as_buffer(), dtype=np.uint8).reshape(h, w, 3)
+            results.append(kernel(px, **{k: v for k, v in own.items() if not k.startswith("_")}))
+        return build(results)
 
-    return F.pandas_udf(run, returns)
+    return F.arrow_udf(run, returns)
 
 
 def _params(*cols: Column) -> Column:
@@ -86,22 +98,17 @@ def morphology_channels(df: DataFrame, iterations: int = 5, image: str = "image"
     return _apply(df, functools.partial(imaging.morphology_channels, iterations=iterations), image=image)
 
 
-def _fit(px: np.ndarray, short: int) -> np.ndarray:
+def _fit(px: np.ndarray, short: int, swap_axes: bool = False) -> np.ndarray:
     h, w = imaging.fit_size(px.shape[0], px.shape[1], short)
-    return imaging.resample(px, h, w)
+    return imaging.resample(px, *((w, h) if swap_axes else (h, w)))
 
 
-def fit_images(df: DataFrame, short: int = 320, image: str = "image") -> DataFrame:
-    """Bilinear resize to short side ``short``, aspect kept (integer arithmetic)."""
-    return _apply(df, functools.partial(_fit, short=short), image=image)
+def fit_images(df: DataFrame, short: int = 320, image: str = "image", swap_axes: bool = False) -> DataFrame:
+    """Bilinear resize to short side ``short``, aspect kept (integer arithmetic).
 
-
-def fit_size_columns(image: str = "image", short: int = 320) -> tuple[Column, Column]:
-    """The target height and width of :func:`fit_images`, as expressions."""
-    h, w = F.col(f"{image}.height"), F.col(f"{image}.width")
-    s = F.lit(short)
-    return (F.when(h <= w, s).otherwise(F.floor(s * h / w)).cast("int"),
-            F.when(h <= w, F.floor(s * w / h)).otherwise(s).cast("int"))
+    ``swap_axes`` exchanges the new height and width, which stretches the image: a
+    400 x 800 one becomes 640 x 320. Models trained on such images need it."""
+    return _apply(df, functools.partial(_fit, short=short, swap_axes=swap_axes), image=image)
 
 
 def center_crop(df: DataFrame, size: int = 320, mode: str = "prepare", image: str = "image") -> DataFrame:
@@ -152,24 +159,25 @@ def rotate_images(df: DataFrame, seed: int = 42, key: str = "file_id", limit: in
     return _apply(df, _rotate, [F.col("angle")], image=image)
 
 
-def _zoom(px: np.ndarray, scale: float, fy: float, fx: float) -> np.ndarray:
+def _zoom(px: np.ndarray, scale: float, fy: float, fx: float, swap_axes: bool = False) -> np.ndarray:
     h, w = px.shape[:2]
     bh, bw = max(1, int(math.floor(h * scale))), max(1, int(math.floor(w * scale)))
     top = int(math.floor(fy * (h - bh + 1))) if h > bh else 0
     left = int(math.floor(fx * (w - bw + 1))) if w > bw else 0
-    return imaging.crop_resize(px, min(top, h - bh), min(left, w - bw), bh, bw, h, w)
+    return imaging.crop_resize(px, min(top, h - bh), min(left, w - bw), bh, bw, *((w, h) if swap_axes else (h, w)))
 
 
 def zoom_images(df: DataFrame, seed: int = 42, key: str = "file_id", low: float = 0.8, high: float = 1.0,
-                image: str = "image") -> DataFrame:
+                image: str = "image", swap_axes: bool = False) -> DataFrame:
     """Crop a box of ``scale`` in U(low, high) times each side at a uniform
     offset, and resize it back to the input size. A bound outside [0, 1]
-    leaves the image unchanged. ``zoom`` records the scale."""
+    leaves the image unchanged. ``zoom`` records the scale. ``swap_axes`` resizes
+    to the input's width by its height instead."""
     if not (0 <= low <= 1 and 0 <= high <= 1):
         return df.withColumn("zoom", F.lit(1.0))
     scale = F.lit(low) + (F.lit(high - low) * seeded_uniform_at(key, "zoom", seed, 0))
     df = df.withColumn("zoom", scale)
-    return _apply(df, _zoom, [F.col("zoom").alias("scale"), seeded_uniform_at(key, "zoom", seed, 1).alias("fy"),
+    return _apply(df, functools.partial(_zoom, swap_axes=swap_axes), [F.col("zoom").alias("scale"), seeded_uniform_at(key, "zoom", seed, 1).alias("fy"),
                               seeded_uniform_at(key, "zoom", seed, 2).alias("fx")], image=image)
 
 
@@ -190,26 +198,21 @@ def resized_crop(df: DataFrame, size: int = 224, seed: int = 42, key: str = "fil
     return _apply(df, functools.partial(_resized_crop, size=size), draws, image=image)
 
 
-def _normalize(px: np.ndarray, mean, std) -> dict:
-    t = imaging.normalize(px, mean, std)
-    return {"tensor": t.reshape(-1).tolist(), "shape": list(t.shape)}
-
-
 def normalize_images(df: DataFrame, mean=(0.5, 0.5, 0.5), std=(0.5, 0.5, 0.5), image: str = "image",
                      out: str = "tensor") -> DataFrame:
     """Channels-first float tensor ``(p / 255 - mean[c]) / std[c]`` and its
     shape ``[3, h, w]``, as columns ``tensor`` and ``shape``."""
-    kernel = functools.partial(_normalize, mean=tuple(mean), std=tuple(std))
+    kernel = functools.partial(imaging.normalize, mean=tuple(mean), std=tuple(std))
     return _apply(df, kernel, image=image, returns=TENSOR_TYPE, out="__t").select(
         *[c for c in df.columns if c != image], F.col("__t.tensor").alias(out), F.col("__t.shape").alias("shape"))
 
 
-def _noise(px: np.ndarray, noisy: bool, seed: int, mean: float, std: float) -> dict:
+def _noise(px: np.ndarray, noisy: bool, seed: int, mean: float, std: float) -> np.ndarray:
     t = imaging.normalize(px)
     if noisy:
         rng = np.random.default_rng(int(seed) & 0x7FFFFFFFFFFFFFFF)
         t = t + rng.normal(mean, std, size=t.shape).astype(np.float32)
-    return {"tensor": t.reshape(-1).tolist(), "shape": list(t.shape)}
+    return t
 
 
 def add_noise(df: DataFrame, probability: float = 0.5, mean: float = 0.0, std: float = 0.1, seed: int = 42,

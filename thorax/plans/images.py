@@ -89,9 +89,10 @@ def morphology_channels(spark: SparkSession, root: str, iterations: int = 5) ->
     return I.morphology_channels(_images(spark, root), iterations)
 
 
-def fit_images(spark: SparkSession, root: str, short: int = 320) -> DataFrame:
-    """Each image resized so its short side is S, aspect kept."""
-    out = I.fit_images(_images(spark, root), short)
+def fit_images(spark: SparkSession, root: str, short: int = 320, swap_axes: bool = False) -> DataFrame:
+    """Each image resized so its short side is S, aspect kept unless ``swap_axes``
+    exchanges the new height and width."""
+    out = I.fit_images(_images(spark, root), short, swap_axes=swap_axes)
     return out.select("file_id", F.col("image.height").alias("height"), F.col("image.width").alias("width"), "image")
 
 
@@ -116,9 +117,10 @@ def rotate_images(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     return I.rotate_images(_images(spark, root), seed).select("file_id", "angle", "image")
 
 
-def zoom_images(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    """A random box of 0.8-1 times each side, resized back to the input size."""
-    return I.zoom_images(_images(spark, root), seed).select("file_id", "zoom", "image")
+def zoom_images(spark: SparkSession, root: str, seed: int = 42, swap_axes: bool = False) -> DataFrame:
+    """A random box of 0.8-1 times each side, resized back to the input size (with
+    ``swap_axes`` to its width by its height)."""
+    return I.zoom_images(_images(spark, root), seed, swap_axes=swap_axes).select("file_id", "zoom", "image")
 
 
 def resized_crop(spark: SparkSession, root: str, size: int = 224, seed: int = 42) -> DataFrame:

@@ -6,6 +6,8 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,29 +26,46 @@ def _features(spark: SparkSession, root: str) -> DataFrame:
     return latest_features(read_table(spark, root, "features"))
 
 
-def score_table(spark: SparkSession, root: str, model: str = "linear-head-a") -> DataFrame:
-    """Class probabilities and predicted class of every kept feature row."""
+def score_table(spark: SparkSession, root: str, model: str = "linear-head-a",
+                load_model: Callable | None = None) -> DataFrame:
+    """Class probabilities and predicted class of every kept feature row.
+
+    They come from the stored head ``model``, or from any model that ``load_model``
+    returns; see :func:`thorax.operators.models.score_with`."""
+    if load_model is not None:
+        return MD.score_with(_features(spark, root), load_model).select(
+            "scan_id", "scores", "y_pred", F.array_max("scores").alias("p"))
     heads = MD.load_linear_models(read_table(spark, root, "model_weights"), [model])
     if model not in heads:
         raise ValueError(f"no model named {model!r}")
     return MD.score_linear(_features(spark, root), heads[model]).select("scan_id", "scores", "y_pred", "p")
 
 
-def evaluate_datasets_predictions(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def evaluate_datasets_predictions(spark: SparkSession, root: str, out_dir: str | None = None,
+                                  load_models: Mapping[str, Callable] | None = None) -> DataFrame:
     """The prediction of every stored head for every scan with a feature
     vector, with the scan's label where it has one.
 
-    The predictions are stored under ``out_dir`` by list and model."""
+    ``load_models`` are models of your own by name, which are used instead of the
+    stored heads. The predictions are stored under ``out_dir`` by list and model."""
     out_dir = out_dir or new_work_dir(spark, "evaluate_datasets")
     scans = read_table(spark, root, "scans").select("scan_id", "list_name", label_of().alias("y"))
-    scored = MD.score_many(_features(spark, root).join(scans, "scan_id"), read_table(spark, root, "model_weights"))
+    features = _features(spark, root).join(scans, "scan_id")
+    if load_models:
+        scored = reduce(DataFrame.unionByName, [
+            MD.score_with(features, load).withColumns({"model": F.lit(name), "p1": F.col("scores")[1]})
+            for name, load in load_models.items()])
+    else:
+        scored = MD.score_many(features, read_table(spark, root, "model_weights"))
     rows = scored.select("list_name", "model", "scan_id", "y", "p1", "y_pred")
     rows.write.mode("overwrite").partitionBy("list_name", "model").parquet(f"{out_dir}/predictions")
     return spark.read.schema(rows.schema).parquet(f"{out_dir}/predictions").select(*rows.columns)
 
 
-def evaluate_datasets(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Score every list with every stored head and report per (list, model).
+def evaluate_datasets(spark: SparkSession, root: str, out_dir: str | None = None,
+                      load_models: Mapping[str, Callable] | None = None) -> DataFrame:
+    """Score every list with every stored head, or with ``load_models``, and report
+    per (list, model).
 
     Stores the predictions (see :func:`evaluate_datasets_predictions`) and the
     scans that have no usable feature vector under ``out_dir`` (default: a
@@ -55,7 +74,7 @@ def evaluate_datasets(spark: SparkSession, root: str, out_dir: str | None = None
     scans = read_table(spark, root, "scans")
     (scans.join(_features(spark, root).select("scan_id"), "scan_id", "left_anti")
      .select("scan_id", "list_name", "filename").write.mode("overwrite").parquet(f"{out_dir}/without_features"))
-    predicted = evaluate_datasets_predictions(spark, root, out_dir)
+    predicted = evaluate_datasets_predictions(spark, root, out_dir, load_models)
     return E.classification_report(predicted.where(F.col("y").isNotNull()), ("list_name", "model"))
 
 
