@@ -34,7 +34,7 @@ def default_codec(spark):
     spark.conf.unset("spark.sql.parquet.compression.codec")
 
 
-@pytest.mark.parametrize("job", [images.fit_images, images.resize_images])
+@pytest.mark.parametrize("job", [images.fit_images, images.resize_images, images.resized_crop])
 def test_resized_images_are_packed(spark, root, tmp_path, default_codec, job):
     job(spark, root).write.parquet(str(tmp_path / "out"))
     assert codecs(tmp_path / "out") == {"ZSTD"}
