@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from thorax.functions import png
-from thorax.plans import images
+from thorax.plans import images, pipelines
 
 
 @pytest.fixture
@@ -38,3 +38,9 @@ def default_codec(spark):
 def test_resized_images_are_packed(spark, root, tmp_path, default_codec, job):
     job(spark, root).write.parquet(str(tmp_path / "out"))
     assert codecs(tmp_path / "out") == {"ZSTD"}
+
+
+@pytest.mark.parametrize("prepare", [pipelines.prepare_dataset_images])
+def test_prepared_datasets_are_packed(spark, root, tmp_path, default_codec, prepare):
+    prepare(spark, root, size=32, out_dir=str(tmp_path / "out")).count()
+    assert codecs(tmp_path / "out/images") == {"ZSTD"}
