@@ -44,3 +44,8 @@ def test_resized_images_are_packed(spark, root, tmp_path, default_codec, job):
 def test_prepared_datasets_are_packed(spark, root, tmp_path, default_codec, prepare):
     prepare(spark, root, size=32, out_dir=str(tmp_path / "out")).count()
     assert codecs(tmp_path / "out/images") == {"ZSTD"}
+
+
+def test_preprocessed_images_are_packed(spark, root, tmp_path, default_codec):
+    assert pipelines.preprocess_images(spark, root, 32, out_dir=str(tmp_path / "out")).count() == 24
+    assert codecs(tmp_path / "out/images") == {"ZSTD"}
