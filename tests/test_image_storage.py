@@ -40,7 +40,7 @@ def test_resized_images_are_packed(spark, root, tmp_path, default_codec, job):
     assert codecs(tmp_path / "out") == {"ZSTD"}
 
 
-@pytest.mark.parametrize("prepare", [pipelines.prepare_dataset_images])
+@pytest.mark.parametrize("prepare", [pipelines.prepare_dataset_images, pipelines.prepare_dataset])
 def test_prepared_datasets_are_packed(spark, root, tmp_path, default_codec, prepare):
     prepare(spark, root, size=32, out_dir=str(tmp_path / "out")).count()
     assert codecs(tmp_path / "out/images") == {"ZSTD"}
