@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from thorax.functions.dedupe import effective_predictions, valid_predictions
 from thorax.functions.joins import broadcast_if_small
 from thorax.functions.labels import labelled, scan_labels
+from thorax.session import stored
 from thorax.functions.ranking import id_buckets, id_position
 
 SET_KEY = ("run", "tag")
@@ -160,29 +161,41 @@ def top_class(predictions: DataFrame) -> DataFrame:
         F.when(F.col("y_pred").isNull(), F.lit(None).cast("boolean")).otherwise(top == F.col("y_pred")).alias("agrees"))
 
 
-def align_predictions(predictions: DataFrame, scans: DataFrame, runs: DataFrame, salts: int = 64) -> DataFrame:
+def align_predictions(predictions: DataFrame, scans: DataFrame, runs: DataFrame, parts: int = 64) -> DataFrame:
     """Pair predictions with truth per (run, tag, scan_id).
 
     Expected rows are the labelled lines of the run's evaluation list, for
-    every prediction set of the run. The list is a very coarse join key, so
-    the (small) table of prediction sets is replicated over ``salts`` salt
-    values and scans carry one salt each: the join then spreads one list
-    over ``salts`` tasks instead of one.
+    every prediction set of the run: their number grows with sets times scans.
+    So they are never shuffled. Each scan meets the ids of the sets that
+    predict it, and the sets of its lists that are missing there follow from
+    the (small) table of sets, in ``parts`` tasks.
     """
     pred = valid_predictions(predictions).select("run", "tag", "scan_id", "y_pred")
-    labels = scan_labels(scans)
-    sets = pred.select("run", "tag").distinct().join(runs.select("run", "eval_list"), "run")
-    sets = broadcast_if_small(sets.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))))
-    lines = (labelled(scans.select("scan_id", "list_name", "class")).select("scan_id", "list_name").distinct()
-             .withColumn("__salt", F.pmod(F.xxhash64("scan_id"), F.lit(salts)).cast("int")))
-    expected = sets.join(lines, (sets["eval_list"] == lines["list_name"]) & (sets["__salt"] == lines["__salt"])).select(
-        "run", "tag", "scan_id")
-    keys = ["run", "tag", "scan_id"]
-    both = expected.withColumn("__e", F.lit(True)).join(pred, keys, "full")
-    out = both.join(labels, "scan_id", "left")
+    names = stored(pred.select("run", "tag").distinct().withColumn("__set", F.monotonically_increasing_id()))
+    sets = names.join(runs.select("run", "eval_list"), "run")
+    of_list = sets.where(F.col("eval_list").isNotNull()).groupBy("eval_list").agg(F.collect_set("__set").alias("__sets"))
+    lists = sets.groupBy("run", "tag", "__set").agg(F.collect_list("eval_list").alias("__lists"))
+    truth = labelled(scans.select("scan_id", "list_name", "class")).groupBy("scan_id").agg(
+        F.collect_set("list_name").alias("__in"), F.collect_list("y").alias("__y"))
+
+    known = pred.join(broadcast_if_small(lists), ["run", "tag"], "left").join(truth, "scan_id", "left")
+    # A run that is listed more than once expects each of its scans as often.
+    times = F.size(F.filter("__lists", lambda name: F.array_contains("__in", name)))
+    paired = known.select("run", "tag", "scan_id", F.explode_outer(F.flatten(F.array_repeat(
+        "__y", F.greatest(times, F.lit(1))))).alias("y"), "y_pred")
+
+    predicted = pred.join(broadcast_if_small(names), ["run", "tag"]).groupBy("scan_id").agg(
+        F.collect_list("__set").alias("__known"))
+    lines = truth.join(predicted, "scan_id", "left").repartition(parts, "scan_id").select(
+        "scan_id", "__y", F.coalesce("__known", F.array().cast("array<bigint>")).alias("__known"),
+        F.explode("__in").alias("eval_list"))
+    missing = (lines.join(broadcast_if_small(of_list), "eval_list")
+               .select("scan_id", "__y", "eval_list", F.explode(F.array_except("__sets", "__known")).alias("__set"))
+               .join(broadcast_if_small(sets), ["__set", "eval_list"])
+               .select("run", "tag", "scan_id", F.explode("__y").alias("y"), F.lit(None).cast("int").alias("y_pred")))
     status = (F.when(F.col("y").isNull(), F.lit("no_label"))
               .when(F.col("y_pred").isNull(), F.lit("no_prediction")).otherwise(F.lit("paired")))
-    return out.select("run", "tag", "scan_id", "y", "y_pred", status.alias("status"))
+    return paired.unionByName(missing).select("run", "tag", "scan_id", "y", "y_pred", status.alias("status"))
 
 
 def prediction_bits(predictions: DataFrame) -> DataFrame:
