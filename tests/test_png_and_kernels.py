@@ -172,3 +172,10 @@ def test_normalize_is_channels_first():
     t = imaging.normalize(img)
     assert t.shape == (3, 2, 3)
     assert np.isclose(t[1, 1, 2], (img[1, 2, 1] / 255 - 0.5) / 0.5)
+
+
+@pytest.mark.parametrize("shape", [(7, 11), (30, 19), (400, 333), (5, 5)])
+def test_fit_and_crop_computes_only_the_central_square(shape):
+    img = np.random.default_rng(1).integers(0, 256, (*shape, 3), dtype=np.uint8)
+    whole = imaging.resample(img, *imaging.fit_size(*shape, 32))
+    assert np.array_equal(imaging.fit_and_crop(img, 32), imaging.center_crop(whole, 32))
