@@ -71,6 +71,10 @@ def test_each_run_trains_by_its_own_settings_and_resumes(spark, tables, tmp_path
     assert sorted(map(tuple, models.train_and_monitor(spark, root, part).collect())) == rows
     heads = spark.read.parquet(f"{part}/heads")
     assert heads.where("kind = 'final'").count() == 2 * len(RUNS)
+    # Runs that share a model share its predictions for the five competition scans.
+    winners = heads.where("kind = 'winner'").select("learning_rate", "epoch").distinct()
+    predicted = spark.read.parquet(f"{part}/competition_predictions")
+    assert predicted.count() == predicted.join(winners, ["learning_rate", "epoch"]).count() == 5 * winners.count()
 
 
 def test_a_rate_stops_with_its_last_run():

@@ -174,8 +174,10 @@ def train_and_monitor(spark: SparkSession, root: str, out_dir: str | None = None
 
     Under ``out_dir`` (default: a shared folder named after the content of the
     tables): the weights after every epoch, from which a stopped job goes on;
-    the history by run; each run's winner and final model; and the winners'
-    predictions for the competition list."""
+    the history; each run's winner and final model; and the winners' predictions for
+    the competition list. Runs whose winners have the same learning rate and epoch
+    share one model, so predictions are stored once per rate and epoch; ``heads``
+    says which of them are a run's."""
     if out_dir is None:
         content = tuple(read_table(spark, root, table).agg(
             F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first() for table in ("scans", "features", "runs"))
@@ -210,19 +212,20 @@ def train_and_monitor(spark: SparkSession, root: str, out_dir: str | None = None
     marks = select_checkpoints(by_run, runs).where(~F.col("after_stop")).select(
         "run", "epoch", "saved", "promoted", "winner")
     history = by_run.select("run", "epoch", *figures).join(marks, ["run", "epoch"])
-    history.write.mode("overwrite").partitionBy("run").parquet(f"{out_dir}/history")
+    history.write.mode("overwrite").parquet(f"{out_dir}/history")
     history = spark.read.schema(history.schema).parquet(f"{out_dir}/history")
 
     last = history.groupBy("run").agg(F.max("epoch").alias("epoch")).withColumn("kind", F.lit("final"))
     chosen = last.unionByName(history.where("winner").select("run", "epoch", F.lit("winner").alias("kind")))
     heads = chosen.join(by_run, ["run", "epoch"]).select(
-        "run", "kind", F.posexplode(F.arrays_zip("weights", "bias")).alias("class_index", "head")).select(
-        F.col("run").alias("model"), "kind", "class_index", "head.weights", "head.bias")
+        "run", "kind", "learning_rate", "epoch", F.posexplode(F.arrays_zip("weights", "bias")).alias("class_index", "head")
+    ).select(F.col("run").alias("model"), "kind", "class_index", "head.weights", "head.bias", "learning_rate", "epoch")
     heads.write.mode("overwrite").parquet(f"{out_dir}/heads")
-    winners = spark.read.schema(heads.schema).parquet(f"{out_dir}/heads").where(F.col("kind") == "winner")
+    winners = spark.read.schema(heads.schema).parquet(f"{out_dir}/heads").where(F.col("kind") == "winner").select(
+        F.struct("learning_rate", "epoch").alias("model"), "class_index", "weights", "bias")
     competition = feats.join(scans.where(F.col("list_name") == "competition").select("scan_id"), "scan_id")
-    (MD.score_many(competition, winners).select(F.col("model").alias("run"), F.lit("best").alias("tag"), "scan_id",
-                                                "y_pred", F.array("p0", "p1").alias("scores"))
+    (MD.score_many(competition, winners).select("model.*", F.lit("best").alias("tag"), "scan_id", "y_pred",
+                                                F.array("p0", "p1").alias("scores"))
      .write.mode("overwrite").parquet(f"{out_dir}/competition_predictions"))
     return history.select("run", "epoch", *figures, "saved", "promoted", "winner")
 
