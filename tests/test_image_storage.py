@@ -7,7 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from thorax.functions import png
+from thorax.operators import images as I
 from thorax.plans import images, pipelines
+from thorax.sources.images import readable_images
 
 
 @pytest.fixture
@@ -49,3 +51,14 @@ def test_prepared_datasets_are_packed(spark, root, tmp_path, default_codec, prep
 def test_preprocessed_images_are_packed(spark, root, tmp_path, default_codec):
     assert pipelines.preprocess_images(spark, root, 32, out_dir=str(tmp_path / "out")).count() == 24
     assert codecs(tmp_path / "out/images") == {"ZSTD"}
+
+
+def pixels(df, *key):
+    return {tuple(r[k] for k in key): (r["image"]["height"], r["image"]["width"], r["image"]["data"]) for r in df.collect()}
+
+
+def test_resized_crops_are_packed_without_loss(spark, root):
+    packed = images.resized_crop(spark, root, 48, seed=5)
+    assert all(r.image.data.startswith(png.SIGNATURE) for r in packed.collect())
+    files = readable_images(spark.read.parquet(f"{root}/scan_files.parquet"))
+    assert pixels(I.unpack_images(packed), "file_id") == pixels(I.resized_crop(files, 48, seed=5), "file_id")
