@@ -62,3 +62,11 @@ def test_resized_crops_are_packed_without_loss(spark, root):
     assert all(r.image.data.startswith(png.SIGNATURE) for r in packed.collect())
     files = readable_images(spark.read.parquet(f"{root}/scan_files.parquet"))
     assert pixels(I.unpack_images(packed), "file_id") == pixels(I.resized_crop(files, 48, seed=5), "file_id")
+
+
+def test_preprocessed_images_are_packed_without_loss(spark, root, tmp_path):
+    out = pipelines.preprocess_images(spark, root, 32, seed=5, out_dir=str(tmp_path / "out"))
+    assert all(r.image.data.startswith(png.SIGNATURE) for r in out.collect())
+    files = readable_images(spark.read.parquet(f"{root}/scan_files.parquet"))
+    assert pixels(I.unpack_images(out), "file_id") == pixels(
+        I.preprocess_images(files, 32, augment=True, seed=5), "file_id")
