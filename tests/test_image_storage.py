@@ -70,3 +70,14 @@ def test_preprocessed_images_are_packed_without_loss(spark, root, tmp_path):
     files = readable_images(spark.read.parquet(f"{root}/scan_files.parquet"))
     assert pixels(I.unpack_images(out), "file_id") == pixels(
         I.preprocess_images(files, 32, augment=True, seed=5), "file_id")
+
+
+@pytest.mark.parametrize("prepare", [pipelines.prepare_dataset])
+def test_prepared_images_are_packed_without_loss(spark, root, tmp_path, prepare):
+    prepare(spark, root, seed=5, size=32, out_dir=str(tmp_path / "out")).count()
+    stored = spark.read.parquet(str(tmp_path / "out/images"))
+    assert all(r.image.data.startswith(png.SIGNATURE) for r in stored.collect())
+    files = readable_images(spark.read.parquet(f"{root}/scan_files.parquet")).selectExpr("concat(file_id, '.png') filename", "image")
+    plain = pixels(I.preprocess_images(files, 32, seed=5, key="filename"), "filename")
+    found = pixels(I.unpack_images(stored.where("NOT augmented")), "filename")
+    assert found and found.items() <= plain.items()
