@@ -82,3 +82,16 @@ def test_a_rate_stops_with_its_last_run():
     flat = [(0.9, 0.5)] * 4
     assert trains_on(flat[:3], 10, 2) and not trains_on(flat, 10, 2) and trains_on(flat, 10, None) and not trains_on(flat, 4, None)
     assert trains_on([(0.4, 0.5)] * 9, 10, 0)  # saved but never promoted: every epoch beats the best of zero
+
+
+def test_training_rows_are_packed_into_few_blocks(spark, monkeypatch):
+    from thorax.operators import models as operators
+    rng = np.random.default_rng(8)
+    x, y = rng.normal(size=(50, 3)), np.arange(50) % 2
+    data = spark.createDataFrame([(v.tolist(), int(k), i < 35) for i, (v, k) in enumerate(zip(x, y))],
+                                 "x array<double>, y int, train boolean").coalesce(1)
+    monkeypatch.setattr(operators, "BLOCK_ROWS", 20)
+    blocks = operators.packed_rows(data, 3).collect()
+    assert [len(b.y) // 8 for b in blocks] == [20, 20, 10]
+    for name, kind, want in (("x", np.float64, x.ravel()), ("y", np.float64, y), ("train", bool, np.arange(50) < 35)):
+        assert np.array_equal(np.frombuffer(b"".join(b[name] for b in blocks), kind), want)

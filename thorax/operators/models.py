@@ -256,21 +256,55 @@ def _sums(xs, y, train, weights, bias):
                  correct[~train].sum(), r.sum(), r @ xs[train]]
 
 
-def _rows(batch, dim: int, x: str = "x"):
-    return (np.asarray(batch.column(x).flatten(), dtype=np.float64).reshape(-1, dim),
-            np.asarray(batch.column("y"), dtype=np.float64), np.asarray(batch.column("train")).astype(bool))
+# Rows that are packed together: 8,192 vectors of 32 values take 2 MB.
+BLOCK_ROWS = 1 << 13
 
 
-def _partial_stats(models: list[tuple[list[list[float]], list[float]]], dim: int, x: str = "x"):
+def packed_rows(data: DataFrame, dim: int) -> DataFrame:
+    """Rows of ``x`` (array of ``dim`` doubles), ``y`` and ``train`` as blocks of up to
+    ``BLOCK_ROWS``, each column in one binary.
+
+    Training reads all rows once an epoch. Python takes a block as it is, whereas
+    arrays would be converted value by value every time."""
+    from thorax.session import ship_package
+
+    ship_package(data.sparkSession)
+
+    def pack(batches):
+        import pyarrow as pa
+
+        waiting: list[tuple[np.ndarray, ...]] = []
+
+        def block():
+            columns = [np.concatenate(c).tobytes() for c in zip(*waiting)]
+            return pa.RecordBatch.from_arrays([pa.array([c], pa.binary()) for c in columns], ["x", "y", "train"])
+
+        for batch in batches:
+            for at in range(0, batch.num_rows, BLOCK_ROWS):
+                part = batch.slice(at, BLOCK_ROWS)
+                if waiting and sum(len(y) for _, y, _ in waiting) + part.num_rows > BLOCK_ROWS:
+                    yield block()
+                    waiting = []
+                waiting.append((np.asarray(part.column("x").flatten(), dtype=np.float64).reshape(-1, dim),
+                                np.asarray(part.column("y"), dtype=np.float64), np.asarray(part.column("train")).astype(bool)))
+        if waiting:
+            yield block()
+
+    return data.select("x", "y", "train").mapInArrow(pack, "x binary, y binary, train binary")
+
+
+def _partial_stats(models: list[tuple[list[list[float]], list[float]]], dim: int):
     """Per partition and model: the sums over all its rows."""
     def run(batches):
         import pyarrow as pa
 
         sums = np.zeros((len(models), 7 + dim))
         for batch in batches:
-            rows = _rows(batch, dim, x)
-            sums += [_sums(*rows, *model) for model in models]
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(sums.size, dtype=np.int32)), pa.array(sums.ravel())], ["i", "v"])
+            for x, y, train in zip(*batch.columns):
+                xs = np.frombuffer(x.as_buffer(), np.float64).reshape(-1, dim)
+                labels, chosen = np.frombuffer(y.as_buffer(), np.float64), np.frombuffer(train.as_buffer(), bool)
+                sums += [_sums(xs, labels, chosen, *model) for model in models]
+        yield pa.RecordBatch.from_arrays([pa.array([sums.ravel()], pa.list_(pa.float64()))], ["sums"])
 
     return run
 
@@ -278,23 +312,21 @@ def _partial_stats(models: list[tuple[list[list[float]], list[float]]], dim: int
 STAT_NAMES = ("n_tr", "loss_tr", "acc_tr", "n_te", "loss_te", "acc_te", "g_b")
 
 
-def _many_stats(data: DataFrame, models: Sequence[LinearModel], dim: int, x: str = "x") -> list[dict]:
-    """One job for all models: each partition reduces its rows with NumPy (a
-    matrix product for the gradient) to a few sums per model, emitted as
-    (index, value) rows, and Spark adds them up per index; only the final sums
-    reach the driver."""
-    from thorax.session import ship_package
-
-    ship_package(data.sparkSession)
-    partials = data.select(x, "y", "train").mapInArrow(
-        _partial_stats([(m.weights, m.bias) for m in models], dim, x), "i int, v double")
-    sums = {r["i"]: r["v"] for r in partials.groupBy("i").agg(F.sum("v").alias("v")).collect()}
+def _many_stats(blocks: DataFrame, models: Sequence[LinearModel], dim: int) -> list[dict]:
+    """One job for all models over :func:`packed_rows`: each partition reduces its
+    rows with NumPy (a matrix product for the gradient) to a few sums per model.
+    Only these reach the driver, which adds them up: a shuffle of so few values
+    would take longer than a pass over the rows."""
+    partials = blocks.mapInArrow(_partial_stats([(m.weights, m.bias) for m in models], dim), "sums array<double>")
     names = list(STAT_NAMES) + [f"g{j}" for j in range(dim)]
-    return [{n: sums.get(k * len(names) + i, 0.0) for i, n in enumerate(names)} for k in range(len(models))]
+    sums = np.zeros(len(models) * len(names))
+    for part in partials.collect():
+        sums += part["sums"]
+    return [dict(zip(names, own)) for own in sums.reshape(len(models), -1).tolist()]
 
 
-def _epoch_stats(data: DataFrame, model: LinearModel, dim: int, x: str = "x") -> dict:
-    return _many_stats(data, [model], dim, x)[0]
+def _epoch_stats(blocks: DataFrame, model: LinearModel, dim: int) -> dict:
+    return _many_stats(blocks, [model], dim)[0]
 
 
 def train_softmax(data: DataFrame, epochs: int, lr: float, patience: int | None, dim: int = 32,
@@ -305,7 +337,7 @@ def train_softmax(data: DataFrame, epochs: int, lr: float, patience: int | None,
     :mod:`thorax.operators.checkpoints` applied after every epoch.
 
     ``data`` holds ``x`` (array of ``dim`` doubles), ``y`` and ``train``
-    (boolean: training row, else validation); persist it first. Each
+    (boolean: training row, else validation); it is read once. Each
     training pass also measures the previous epoch's weights on validation
     rows, so an epoch costs one job. Training metrics are measured during
     the pass (before the step), validation metrics after it.
@@ -313,15 +345,25 @@ def train_softmax(data: DataFrame, epochs: int, lr: float, patience: int | None,
     """
     if state is None:
         state = TrainState(weights=[[0.0] * dim, [0.0] * dim], bias=[0.0, 0.0])
-    pending: EpochRecord | None = None
-    start = len(state.records)
-    if start >= epochs:
+    if len(state.records) >= epochs:
         return state
-    for epoch in range(start + 1, epochs + 2):
+    blocks = packed_rows(data, dim).persist()
+    try:
+        _train_epochs(blocks, state, epochs, lr, patience, dim, on_epoch)
+    finally:
+        blocks.unpersist()
+    return state
+
+
+def _train_epochs(blocks: DataFrame, state: TrainState, epochs: int, lr: float, patience: int | None, dim: int,
+                  on_epoch: Callable[[TrainState], None] | None) -> None:
+    """Take the steps of :func:`train_softmax` that ``state`` still lacks."""
+    pending: EpochRecord | None = None
+    for epoch in range(len(state.records) + 1, epochs + 2):
         if state.stopped:
             break
         model = LinearModel(state.weights, state.bias)
-        stats = _epoch_stats(data, model, dim)
+        stats = _epoch_stats(blocks, model, dim)
         if pending is not None:
             _finish_epoch(state, pending, stats, patience)
             if on_epoch:
@@ -336,7 +378,6 @@ def train_softmax(data: DataFrame, epochs: int, lr: float, patience: int | None,
         state.weights = [[w + lr * gj for w, gj in zip(state.weights[0], g)],
                          [w - lr * gj for w, gj in zip(state.weights[1], g)]]
         state.bias = [state.bias[0] + lr * gb, state.bias[1] - lr * gb]
-    return state
 
 
 def _finish_epoch(state: TrainState, rec: EpochRecord, stats: dict, patience: int | None) -> None:
@@ -408,8 +449,19 @@ def train_rates(data: DataFrame, runs: dict[float, list[tuple[int, int | None]]]
     next weights. ``steps`` are entries of an earlier call to go on from; ``on_step``
     gets each new one."""
     steps = list(steps)
+    blocks = packed_rows(data, dim).persist()
+    try:
+        _train_steps(blocks, runs, steps, dim, on_step)
+    finally:
+        blocks.unpersist()
+    return steps
+
+
+def _train_steps(blocks: DataFrame, runs: dict[float, list[tuple[int, int | None]]], steps: list[list[dict]], dim: int,
+                 on_step: Callable[[int, list[dict]], None] | None) -> None:
+    """Add the steps of :func:`train_rates` that ``steps`` still lacks."""
     while step := next_step(steps[-1] if steps else None, runs, epochs_of(steps), dim):
-        found = _many_stats(data, [LinearModel(s["weights"], s["bias"]) for s in step], dim)
+        found = _many_stats(blocks, [LinearModel(s["weights"], s["bias"]) for s in step], dim)
         for s, stats in zip(step, found):
             n, m = stats["n_tr"] or None, stats["n_te"] or None
             s.update({"train_loss": n and stats["loss_tr"] / n, "train_acc": n and stats["acc_tr"] / n,
@@ -421,4 +473,3 @@ def train_rates(data: DataFrame, runs: dict[float, list[tuple[int, int | None]]]
         steps.append(step)
         if on_step:
             on_step(len(steps) - 1, step)
-    return steps
