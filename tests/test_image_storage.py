@@ -3,12 +3,14 @@
 import glob
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 from thorax.functions import png
 from thorax.operators import images as I
 from thorax.plans import images, pipelines
+from thorax.sinks import files as W
 from thorax.sources.images import readable_images
 
 
@@ -81,3 +83,22 @@ def test_prepared_images_are_packed_without_loss(spark, root, tmp_path, prepare)
     plain = pixels(I.preprocess_images(files, 32, seed=5, key="filename"), "filename")
     found = pixels(I.unpack_images(stored.where("NOT augmented")), "filename")
     assert found and found.items() <= plain.items()
+
+
+def test_images_are_written_as_they_come(spark, tmp_path):
+    """The last row tells whether the folder of the first one was there before it."""
+    out = str(tmp_path / "images")
+
+    def rows(_):
+        for i in range(60):
+            yield pd.DataFrame({"variant": ["raw"], "split": ["ab"[i % 2]], "filename": [str(i)], "image": [bytes(1 << 20)]})
+        early = bool(glob.glob(f"{out}/**/split=a", recursive=True))
+        yield pd.DataFrame({"variant": ["raw"], "split": ["c"], "filename": [f"early: {early}"], "image": [b""]})
+
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", "0")
+    W.write_images(spark.range(1).coalesce(1).mapInPandas(rows, "variant string, split string, filename string, image binary"), out)
+    back = spark.read.parquet(out)
+    assert back.where("split = 'c'").first().filename == "early: True"
+    assert {(r.split, r.filename) for r in back.where("split <> 'c'").select("split", "filename").collect()} == {
+        ("ab"[i % 2], str(i)) for i in range(60)}
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", "0") == before
