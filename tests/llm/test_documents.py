@@ -5,6 +5,7 @@ import random
 import re
 import zlib
 
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -257,3 +258,27 @@ def test_quality_rules_separate_held_out_documents(spark, empty):
     assert len(scores) == 302 and all(0 <= s <= 1 for s in scores.values())
     assert quality.fit_rules(docs, labels.limit(0), "good").rules == []
     assert quality.score_quality(empty, model).count() == 0
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    from thorax.session import TEXT_BATCH_BYTES
+    docs = spark.range(60).selectExpr("id AS doc_id", "repeat('word ', 100000) AS text").coalesce(1)
+    assert simhash.fingerprints(docs).count() == 60
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"bytes": [batch.nbytes]})
+
+    found = [r.bytes for r in docs.mapInArrow(sizes, "bytes bigint").collect()]
+    assert sum(found) > 60 * 500_000 and max(found) < TEXT_BATCH_BYTES + 1_000_000
+
+
+def test_packing_leaves_no_encoder_in_a_worker(docs):
+    assert packing.pack(docs.coalesce(1)).count()
+
+    def encoders(batches):
+        import gc
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"n": [sum(type(o).__name__ == "Encoder" for o in gc.get_objects())]})
+
+    assert {r.n for r in docs.mapInArrow(encoders, "n bigint").collect()} == {0}

@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thorax.session import ship_package, stored
+from thorax.session import cap_text_batches, ship_package, stored
 
 BLOCK_WORDS = 1 << 19
 WINDOWS_AT_ONCE = 100_000
@@ -44,6 +44,7 @@ def positional_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     a posting costs four bytes.
     """
     ship_package(docs.sparkSession)
+    cap_text_batches(docs.sparkSession)
 
     def block_row(number: int, ids: list, lengths: list[int], words: list[bytes]) -> pa.RecordBatch:
         numbers: defaultdict = defaultdict(count().__next__)

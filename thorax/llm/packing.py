@@ -9,7 +9,6 @@ import sys
 from array import array
 from collections import deque
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from thorax.session import ship_package
+from thorax.session import cap_text_batches, ship_package
 
 # Pre-tokenisation pattern of the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -82,9 +81,9 @@ class Encoder:
         return packed(self.plain.encode_ordinary(first)) + b"".join(map(self.words.__getitem__, rest))
 
 
-@cache
 def encoder_of(rank_file: str) -> Encoder:
-    """One encoder per worker process, so that its word cache outlives a task."""
+    """An encoder for one task. Worker processes go on to other jobs, which would
+    miss the memory of an encoder kept there; a new one loads in a quarter of a second."""
     return Encoder(rank_file)
 
 
@@ -145,6 +144,7 @@ def pack(docs: DataFrame, rank_file: str | None = None, max_tokens: int = 2048,
     """
     path = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     ship_package(docs.sparkSession)
+    cap_text_batches(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(path)

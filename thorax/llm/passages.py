@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thorax.functions.joins import broadcast_if_small
-from thorax.session import ship_package, stored
+from thorax.session import cap_text_batches, ship_package, stored
 
 SEED_WORDS = 4
 WINDOW = 8
@@ -466,6 +466,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_similarity: floa
     """
     session = docs.sparkSession
     ship_package(session)
+    cap_text_batches(session)
     texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     characters = texts.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -533,6 +534,7 @@ def without_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id
     is left are dropped; all others keep their columns and order of words.
     """
     ship_package(docs.sparkSession)
+    cap_text_batches(docs.sparkSession)
     spans = passages.groupBy(F.col("doc_id").alias("__id")).agg(F.collect_set(F.struct("start", "end")).alias("__spans"))
     joined = docs.join(spans, docs[id_col] == spans["__id"], "left")
 

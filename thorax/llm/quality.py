@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thorax.session import ship_package, stored
+from thorax.session import cap_text_batches, ship_package, stored
 
 Condition = tuple[int, bool, float]  # statistic, whether it must lie above, threshold
 CHARACTER_KINDS = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"#$%&*+/<=>@[\\]^_`{|}~", b"0123456789", b".,;:", b"!?", b"\n"]
@@ -71,6 +71,7 @@ def fit_rules(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str =
     label 1, and 0.5 without any label.
     """
     ship_package(docs.sparkSession)
+    cap_text_batches(docs.sparkSession)
     drawn = (labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
              .select(id_col, F.col(label_col).cast("double").alias("label"))
              .orderBy(F.xxhash64(id_col), "label").limit(max_rows))
@@ -97,6 +98,7 @@ def score_quality(docs: DataFrame, model: RuleModel, text_col: str = "text", out
     texts are scored like any other.
     """
     ship_package(docs.sparkSession)
+    cap_text_batches(docs.sparkSession)
     stats = "__stats"
     logit = F.lit(model.bias)
     for rule, weight in model.rules:

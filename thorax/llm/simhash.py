@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thorax.llm.components import connected_components
-from thorax.session import ship_package, stored
+from thorax.session import cap_text_batches, ship_package, stored
 
 HASH_SEED = 42
 SHINGLES_AT_ONCE = 1 << 16
@@ -43,6 +43,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                  shingle_words: int = 3) -> DataFrame:
     """``id_col, fingerprint`` (signed 64-bit) of every row of ``docs``."""
     ship_package(docs.sparkSession)
+    cap_text_batches(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
